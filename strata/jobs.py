@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import gold
+from strata.operators import scan
+from strata.plans import analytics, audit, gold, history, privacy
 from strata.plans.model import LakehouseModel
 from strata.session import ensure_utc
+from strata.sources.landing import read_table
+from strata.sources.schemas import ENTITIES
 
 
 def model(spark: SparkSession, source_dir: str, cutoff: str | None = None) -> LakehouseModel:
@@ -122,3 +125,139 @@ def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.report_customers(model(spark, source_dir).gold_customer_metrics)
+
+
+# --- analytics ---------------------------------------------------------------
+
+def daily_sales_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.daily_sales_by_region(model(spark, source_dir).fact_orders)
+
+
+def category_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.category_daily_revenue(model(spark, source_dir).fact_order_items)
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    return analytics.top_products_per_category(model(spark, source_dir).gold_product_performance, k)
+
+
+def approx_daily_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_daily_customers(model(spark, source_dir).fact_orders)
+
+
+def approx_product_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_product_buyers(model(spark, source_dir).fact_order_items)
+
+
+# Files landed up to this instant form the "before" state of a restatement.
+DEFAULT_RESTATEMENT_CUTOFF = "2026-07-01T00:00:00Z"
+
+
+def late_data_restatement(
+    spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_RESTATEMENT_CUTOFF
+) -> DataFrame:
+    before = model(spark, source_dir, cutoff).gold_daily_sales
+    after = model(spark, source_dir).gold_daily_sales
+    return analytics.late_data_restatement(before, after)
+
+
+def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.customer_history_scd2(model(spark, source_dir).silver_customers)
+
+
+def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.product_price_changes(model(spark, source_dir).silver_products_versioned)
+
+
+def mask_customer_pii(spark: SparkSession, source_dir: str) -> DataFrame:
+    return privacy.mask_customer_pii(model(spark, source_dir).dim_customer)
+
+
+# --- audits ------------------------------------------------------------------
+
+def malformed_landing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.malformed_landing_lines(model(spark, source_dir).landing)
+
+
+def source_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.source_file_audit(model(spark, source_dir).landing)
+
+
+def rescued_field_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model(spark, source_dir)
+    return audit.rescued_field_profile({e: m.bronze_full(e) for e in ENTITIES})
+
+
+def active_flag_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.active_flag_values(model(spark, source_dir).landing["products"])
+
+
+def duplicate_key_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model(spark, source_dir)
+    return audit.duplicate_key_groups({e: m.bronze(e) for e in ENTITIES})
+
+
+def order_validity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.order_validity(model(spark, source_dir).bronze("orders"))
+
+
+def line_total_check(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    return audit.line_total_check(model(spark, source_dir).bronze("order_items"), strict)
+
+
+def duplicate_order_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.duplicate_order_events(model(spark, source_dir).bronze_full("orders"))
+
+
+def order_status_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.order_status_conflicts(model(spark, source_dir).labelled("orders"))
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.late_arrivals(model(spark, source_dir).labelled("orders"))
+
+
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model(spark, source_dir)
+    return audit.quarantine_summary(
+        {
+            "customers": m.quarantine_customers,
+            "products": m.quarantine_products,
+            "orders": m.quarantine_orders,
+        }
+    )
+
+
+def dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model(spark, source_dir)
+    return audit.dangling_references(m.silver_orders, m.silver_order_items, m.dim_customer, m.dim_product)
+
+
+def order_header_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model(spark, source_dir)
+    return audit.order_header_line_reconciliation(m.silver_orders, m.silver_order_items)
+
+
+def expectation_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model(spark, source_dir)
+    return audit.expectation_metrics({e: m.labelled(e) for e in ENTITIES})
+
+
+def layer_row_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model(spark, source_dir)
+    return audit.layer_row_balance(
+        m.landing, {e: m.labelled(e) for e in ENTITIES}, {e: m.silver(e) for e in ENTITIES}
+    )
+
+
+def event_log_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing day (one refresh each) and entity: lines read, bronze rows
+    written, rows rejected, duplicates dropped and silver rows written."""
+    m = model(spark, source_dir)
+    return audit.refresh_metrics(
+        m.landing, {e: m.labelled(e) for e in ENTITIES}, {e: m.winners(e) for e in ENTITIES}
+    )
+
+
+def scan_secret_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scan.scan_secret_patterns(read_table(spark, source_dir, "repo_files"))

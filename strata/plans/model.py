@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import bronze as bronze_plan
+from strata.operators.dedup import first_per_key
 from strata.plans import gold, silver
 from strata.sources.landing import landed_until, read_landing
 from strata.sources.schemas import ENTITIES, feed
@@ -80,6 +81,11 @@ class LakehouseModel:
     def silver(self, entity: str) -> DataFrame:
         return getattr(self, f"silver_{entity}")
 
+    def winners(self, entity: str) -> DataFrame:
+        """Silver rows of an entity before projection, with ``_arrival``."""
+        kept = silver.valid_for_silver(entity, self.labelled(entity))
+        return first_per_key(kept, silver.SILVER_KEYS[entity])
+
     @cached_property
     def quarantine_customers(self) -> DataFrame:
         return silver.quarantine_customers(self.bronze_full("customers"))
