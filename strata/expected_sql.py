@@ -403,3 +403,320 @@ REPORT_CUSTOMERS_SQL = with_steps(
     "SELECT customer_id, full_name, order_count, lifetime_value FROM gold_customer_metrics "
     "ORDER BY lifetime_value DESC",
 )
+
+
+# --- breakdowns, rankings, history --------------------------------------------
+
+DAILY_SALES_BY_REGION_SQL = with_steps(
+    ["fact_orders"],
+    "SELECT order_date, customer_region, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, "
+    "CAST(count(DISTINCT customer_id) AS BIGINT) AS customer_count, "
+    "CAST(sum(order_total) AS DECIMAL(38,2)) AS revenue "
+    "FROM fact_orders WHERE status <> 'CANCELLED' GROUP BY order_date, customer_region",
+)
+
+CATEGORY_DAILY_REVENUE_SQL = with_steps(
+    ["fact_order_items"],
+    "SELECT order_date, category, CAST(sum(quantity) AS BIGINT) AS units_sold, "
+    "CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, "
+    "CAST(sum(line_total) AS DECIMAL(38,2)) AS revenue "
+    "FROM fact_order_items WHERE status <> 'CANCELLED' GROUP BY order_date, category",
+)
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = with_steps(
+    ["gold_product_performance"],
+    "SELECT category, CAST(rank AS INTEGER) AS rank, product_id, product_name, revenue FROM ("
+    "SELECT *, ROW_NUMBER() OVER (PARTITION BY category ORDER BY revenue DESC, product_id) AS rank "
+    "FROM gold_product_performance) WHERE rank <= 3",
+)
+
+CUSTOMER_HISTORY_SCD2_SQL = with_steps(
+    ["silver_customers"],
+    "SELECT customer_id, concat_ws(' ', first_name, last_name) AS full_name, email, city, state, region, "
+    "updated_at AS valid_from, "
+    "lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to, "
+    "lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) IS NULL AS is_current "
+    "FROM silver_customers WHERE updated_at IS NOT NULL",
+)
+
+PRODUCT_PRICE_CHANGES_SQL = with_steps(
+    ["silver_products_versioned"],
+    "SELECT product_id, changed_at, old_price, new_price FROM ("
+    "SELECT product_id, updated_at AS changed_at, "
+    "lag(unit_price) OVER w AS old_price, unit_price AS new_price, "
+    "ROW_NUMBER() OVER w AS n "
+    "FROM silver_products_versioned WHERE updated_at IS NOT NULL "
+    "WINDOW w AS (PARTITION BY product_id ORDER BY updated_at)) "
+    "WHERE n > 1 AND old_price IS DISTINCT FROM new_price",
+)
+
+
+def _daily_sales_until(cutoff: str | None, alias: str) -> str:
+    """Daily sales over landing rows landed at or before ``cutoff`` (all if None)."""
+    body = with_steps(["gold_daily_sales"], "SELECT * FROM gold_daily_sales")
+    if cutoff is None:
+        return body
+    for e in FEEDS:
+        body = body.replace(
+            f"FROM landing_{e} WHERE",
+            f"FROM (SELECT * FROM landing_{e} WHERE landed_at <= TIMESTAMPTZ '{cutoff}') WHERE",
+        )
+    return body
+
+
+LATE_DATA_RESTATEMENT_SQL = (
+    "WITH b AS (" + _daily_sales_until("2026-07-01 00:00:00+00", "b") + "), "
+    "a AS (" + _daily_sales_until(None, "a") + ") "
+    "SELECT CASE WHEN b.order_count IS NOT NULL THEN b.order_date ELSE a.order_date END AS order_date, "
+    "b.order_count AS order_count_before, a.order_count AS order_count_after, "
+    "b.revenue AS revenue_before, a.revenue AS revenue_after "
+    "FROM b FULL OUTER JOIN a ON b.order_date IS NOT DISTINCT FROM a.order_date "
+    "WHERE b.order_count IS NULL OR a.order_count IS NULL "
+    "OR b.order_count <> a.order_count OR b.customer_count <> a.customer_count "
+    "OR b.revenue <> a.revenue OR b.average_order_value <> a.average_order_value"
+)
+
+
+# --- feed and layer audits ---------------------------------------------------
+
+def _each_feed(template: str) -> str:
+    return " UNION ALL ".join(template.format(e=e) for e in FEEDS)
+
+
+MALFORMED_LANDING_LINES_SQL = _each_feed(
+    "SELECT '{e}' AS entity, file_path, line_no, landed_at, raw_line FROM landing_{e} "
+    "WHERE NOT regexp_matches(raw_line, '^\\s*$') AND NOT (coalesce(json_valid(raw_line), false) "
+    "AND json_type(CASE WHEN json_valid(raw_line) THEN raw_line ELSE '0' END) = 'OBJECT')"
+)
+
+SOURCE_FILE_AUDIT_SQL = "WITH " + ",\n".join(_CTES[f"bronze_{e}"] for e in FEEDS) + "\n" + _each_feed(
+    "SELECT '{e}' AS entity, l.file_path, max(l.landed_at) AS landed_at, "
+    "CAST(count(*) AS BIGINT) AS line_count, "
+    "CAST(count(*) FILTER (WHERE regexp_matches(l.raw_line, '^\\s*$')) AS BIGINT) AS blank_lines, "
+    "CAST(count(*) FILTER (WHERE b.line_no IS NOT NULL AND NOT b.is_obj) AS BIGINT) AS malformed_lines, "
+    "CAST(count(*) FILTER (WHERE b.is_obj AND len(b.rescued_keys) > 0) AS BIGINT) AS rescued_records "
+    "FROM landing_{e} l LEFT JOIN bronze_{e} b ON l.file_path = b.file_path AND l.line_no = b.line_no "
+    "GROUP BY l.file_path"
+)
+
+RESCUED_FIELD_PROFILE_SQL = "WITH " + ",\n".join(_CTES[f"bronze_{e}"] for e in FEEDS) + "\n" + " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, field, CASE WHEN field IN ({', '.join(repr(n) for n in f.names)}) "
+    f"THEN 'ill_typed' ELSE 'undeclared' END AS kind, CAST(count(*) AS BIGINT) AS record_count "
+    f"FROM (SELECT unnest(rescued_keys) AS field FROM bronze_{e} WHERE is_obj) GROUP BY field"
+    for e, f in FEEDS.items()
+)
+
+ACTIVE_FLAG_VALUES_SQL = (
+    "SELECT raw_value, CASE WHEN lower(trim(raw_value)) IN ('true','1','yes','y','active') THEN true "
+    "WHEN lower(trim(raw_value)) IN ('false','0','no','n','inactive') THEN false END AS normalized, "
+    "CAST(count(*) AS BIGINT) AS line_count FROM ("
+    "SELECT CASE json_type(j, '$.active') WHEN 'VARCHAR' THEN json_extract_string(j, '$.active') "
+    "WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.active')::VARCHAR END AS raw_value "
+    "FROM (SELECT raw_line AS j FROM landing_products WHERE coalesce(json_valid(raw_line), false) "
+    "AND json_type(CASE WHEN json_valid(raw_line) THEN raw_line ELSE '0' END) = 'OBJECT')) "
+    "GROUP BY raw_value"
+)
+
+DUPLICATE_KEY_GROUPS_SQL = "WITH " + ",\n".join(_CTES[f"bronze_{e}"] for e in FEEDS) + "\n" + " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, '{f.key}' AS key_column, CAST(count(*) AS BIGINT) AS duplicate_groups, "
+    f"CAST(coalesce(sum(n), 0) AS BIGINT) AS duplicate_rows FROM ("
+    f"SELECT {f.key}, count(*) AS n FROM bronze_{e} WHERE {f.key} IS NOT NULL GROUP BY {f.key} HAVING count(*) > 1)"
+    for e, f in FEEDS.items()
+)
+
+ORDER_VALIDITY_SQL = with_steps(
+    ["bronze_orders"],
+    "SELECT order_id, customer_id, status, order_total, coalesce(order_id IS NOT NULL "
+    "AND customer_id IS NOT NULL AND upper(status) IN ('PROCESSING','SHIPPED','DELIVERED','CANCELLED') "
+    "AND order_total IS NOT NULL AND order_total >= 0, false) AS is_valid FROM bronze_orders",
+)
+
+LINE_TOTAL_CHECK_SQL = with_steps(
+    ["bronze_order_items"],
+    "SELECT order_item_id, quantity, unit_price, line_total, computed_line_total, "
+    f"computed_line_total = {_money('line_total')} AS matches FROM ("
+    "SELECT *, CASE WHEN quantity > 0 AND price IS NOT NULL AND price >= 0 "
+    "THEN TRY_CAST(quantity * price AS DECIMAL(18,2)) END AS computed_line_total FROM ("
+    f"SELECT *, {_money('unit_price')} AS price FROM bronze_order_items))",
+)
+
+DUPLICATE_ORDER_EVENTS_SQL = with_steps(
+    ["bronze_orders"],
+    "SELECT order_id, CAST(count(*) AS BIGINT) AS record_count, "
+    "CAST(count(DISTINCT _source_file) AS BIGINT) AS file_count, "
+    "CAST(count(DISTINCT status) AS BIGINT) AS status_count, "
+    "min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at FROM ("
+    "SELECT trim(order_id) AS order_id, _source_file, upper(trim(status)) AS status, landed_at "
+    "FROM bronze_orders) WHERE order_id IS NOT NULL AND length(order_id) > 0 "
+    "GROUP BY order_id HAVING count(*) > 1",
+)
+
+ORDER_STATUS_CONFLICTS_SQL = with_steps(
+    ["std_orders"],
+    "SELECT order_id, arg_min(status, (landed_at, file_path, line_no)) AS kept_status, "
+    "arg_max(status, (landed_at, file_path, line_no)) AS latest_status, "
+    "CAST(count(*) AS BIGINT) AS record_count, CAST(count(DISTINCT status) AS BIGINT) AS status_count "
+    "FROM std_orders WHERE _validation_error IS NULL GROUP BY order_id HAVING count(DISTINCT status) > 1",
+)
+
+LATE_ARRIVALS_SQL = with_steps(
+    ["silver_orders"],
+    "SELECT order_id, order_date, landed_at AT TIME ZONE 'UTC' AS landed_at, "
+    "CAST(CAST(landed_at AT TIME ZONE 'UTC' AS DATE) - order_date AS INTEGER) AS days_late "
+    "FROM silver_orders WHERE order_date IS NOT NULL "
+    "AND CAST(landed_at AT TIME ZONE 'UTC' AS DATE) - order_date > 2",
+)
+
+QUARANTINE_SUMMARY_SQL = with_steps(
+    ["std_customers", "std_products", "std_orders"],
+    " UNION ALL ".join(
+        f"SELECT '{e}' AS entity, _validation_error AS validation_error, CAST(count(*) AS BIGINT) AS record_count, "
+        f"CAST(count(DISTINCT _source_file) AS BIGINT) AS file_count FROM std_{e} "
+        f"WHERE _validation_error IS NOT NULL GROUP BY _validation_error"
+        for e in ("customers", "products", "orders")
+    ),
+)
+
+DANGLING_REFERENCES_SQL = with_steps(
+    ["silver_orders", "silver_order_items", "dim_customer", "dim_product"],
+    "SELECT 'order_customer' AS relation, o.order_id AS child_id, o.customer_id AS missing_key "
+    "FROM silver_orders o WHERE NOT EXISTS (SELECT 1 FROM dim_customer c WHERE c.customer_id = o.customer_id) "
+    "UNION ALL SELECT 'item_order', i.order_item_id, i.order_id FROM silver_order_items i "
+    "WHERE NOT EXISTS (SELECT 1 FROM silver_orders o WHERE o.order_id = i.order_id) "
+    "UNION ALL SELECT 'item_product', i.order_item_id, i.product_id FROM silver_order_items i "
+    "WHERE NOT EXISTS (SELECT 1 FROM dim_product p WHERE p.product_id = i.product_id)",
+)
+
+ORDER_HEADER_LINE_RECONCILIATION_SQL = with_steps(
+    ["silver_orders", "silver_order_items"],
+    "SELECT o.order_id, o.order_total, CAST(coalesce(l.line_count, 0) AS BIGINT) AS line_count, "
+    "l.lines_total, CAST(o.order_total - l.lines_total AS DECIMAL(38,2)) AS difference "
+    "FROM silver_orders o LEFT JOIN (SELECT order_id, count(*) AS line_count, "
+    "CAST(sum(line_total) AS DECIMAL(38,2)) AS lines_total FROM silver_order_items GROUP BY order_id) l "
+    "ON o.order_id = l.order_id WHERE l.lines_total IS NULL OR o.order_total <> l.lines_total",
+)
+
+
+def _rule_rows(entity: str, rules: tuple[str, ...]) -> str:
+    parts = []
+    for i, rule in enumerate(rules):
+        earlier = " OR ".join(f"_validation_error = '{r}'" for r in rules[:i]) or "false"
+        parts.append(
+            f"SELECT '{entity}' AS entity, '{rule}' AS rule, "
+            f"CAST(count(*) FILTER (WHERE NOT coalesce({earlier}, false)) AS BIGINT) AS evaluated, "
+            f"CAST(count(*) FILTER (WHERE _validation_error = '{rule}') AS BIGINT) AS failed FROM std_{entity}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+EXPECTATION_METRICS_SQL = with_steps(
+    ["std_customers", "std_products", "std_orders"],
+    " UNION ALL ".join(
+        [
+            _rule_rows("customers", ("missing_customer_id",)),
+            _rule_rows(
+                "products",
+                ("missing_product_id", "missing_product_name", "missing_or_invalid_unit_price",
+                 "negative_unit_price", "invalid_active_value"),
+            ),
+            "SELECT 'products', 'valid_product', CAST(count(*) AS BIGINT), "
+            "CAST(count(*) FILTER (WHERE NOT coalesce(product_id IS NOT NULL AND trim(product_id) <> '' "
+            "AND product_name IS NOT NULL AND trim(product_name) <> '' AND unit_price IS NOT NULL "
+            "AND unit_price >= 0, false)) AS BIGINT) FROM std_products WHERE _validation_error IS NULL",
+            _rule_rows(
+                "orders",
+                ("missing_order_id", "missing_customer_id", "invalid_status",
+                 "missing_or_invalid_order_total", "negative_order_total"),
+            ),
+        ]
+    ),
+)
+
+LAYER_ROW_BALANCE_SQL = with_steps(
+    ["std_customers", "std_products", "std_orders", "std_order_items", "silver_customers",
+     "silver_products", "silver_orders", "silver_order_items"],
+    " UNION ALL ".join(
+        f"SELECT '{e}' AS entity, l.n AS landing_lines, l.blank AS blank_lines, s.n AS bronze_rows, "
+        f"s.rejected AS rejected_rows, s.n - s.rejected AS valid_rows, v.n AS silver_rows, "
+        f"s.n - s.rejected - v.n AS duplicates_dropped FROM "
+        f"(SELECT CAST(count(*) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE regexp_matches(raw_line, '^\\s*$')) AS BIGINT) AS blank FROM landing_{e}) l, "
+        f"(SELECT CAST(count(*) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE {rej}) AS BIGINT) AS rejected FROM std_{e}) s, "
+        f"(SELECT CAST(count(*) AS BIGINT) AS n FROM silver_{e}) v"
+        for e, rej in (
+            ("customers", "_validation_error IS NOT NULL"),
+            ("products", "_validation_error IS NOT NULL"),
+            ("orders", "_validation_error IS NOT NULL"),
+            ("order_items", "_dropped"),
+        )
+    ),
+)
+
+SCAN_SECRET_PATTERNS_SQL = (
+    "SELECT file_path, label FROM ("
+    "SELECT file_path, unnest(list_filter(["
+    "CASE WHEN regexp_matches(file_path, '/subscriptions/[0-9a-fA-F-]{20,}') "
+    "OR regexp_matches(content, '/subscriptions/[0-9a-fA-F-]{20,}') THEN 'subscription_resource_id' END, "
+    "CASE WHEN regexp_matches(file_path, '\\bdapi[a-zA-Z0-9]{20,}\\b') "
+    "OR regexp_matches(content, '\\bdapi[a-zA-Z0-9]{20,}\\b') THEN 'access_token' END, "
+    "CASE WHEN regexp_matches(file_path, '(?:\\?|&)sig=[^\\s''\"]+', 'i') "
+    "OR regexp_matches(content, '(?:\\?|&)sig=[^\\s''\"]+', 'i') THEN 'signed_url_signature' END, "
+    "CASE WHEN regexp_matches(file_path, 'AZURE_CLIENT_SECRET\\s*=\\s*[^<\\s][^\\s]*', 'i') "
+    "OR regexp_matches(content, 'AZURE_CLIENT_SECRET\\s*=\\s*[^<\\s][^\\s]*', 'i') THEN 'client_secret_assignment' END"
+    "], lambda x: x IS NOT NULL)) AS label FROM repo_files WHERE content IS NOT NULL "
+    "AND file_path NOT IN ('.env.example', 'scripts/check_repository_safety.py', 'docs/deployment.md', 'SECURITY.md'))"
+)
+
+LAND_JSON_BATCHES_SQL = _each_feed(
+    "SELECT '{e}' AS entity, file_path, max(landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS line_count, "
+    "CAST(sum(octet_length(raw_line::BLOB) + 1) AS BIGINT) AS bytes FROM landing_{e} GROUP BY file_path"
+)
+
+# Row counts of the 18 stored tables, as a refresh over all landing data leaves them.
+_COUNTED = [f"bronze_{e}" for e in FEEDS] + [
+    "silver_customers", "silver_products", "silver_orders", "silver_order_items",
+    "std_customers", "std_products", "std_orders", "dim_customer", "dim_product", "fact_orders",
+    "fact_order_items", "gold_daily_sales", "gold_customer_metrics", "gold_product_performance",
+]
+_TABLE_COUNTS = " UNION ALL ".join(
+    [f"SELECT 'bronze_{e}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM bronze_{e}" for e in FEEDS]
+    + [f"SELECT '{t}', CAST(count(*) AS BIGINT) FROM {t}" for t in (
+        "silver_customers", "silver_products", "silver_orders", "silver_order_items")]
+    + [f"SELECT 'quarantine_{e}', CAST(count(*) AS BIGINT) FROM std_{e} WHERE _validation_error IS NOT NULL"
+       for e in ("customers", "products", "orders")]
+    + [f"SELECT '{t}', CAST(count(*) AS BIGINT) FROM {t}" for t in (
+        "dim_customer", "dim_product", "fact_orders", "fact_order_items", "gold_daily_sales",
+        "gold_customer_metrics", "gold_product_performance")]
+)
+LAKEHOUSE_ROW_COUNTS_SQL = with_steps(_COUNTED, _TABLE_COUNTS)
+
+_NON_EMPTY = ("silver_customers", "silver_products", "silver_orders", "silver_order_items", "gold_daily_sales")
+CHECK_NON_EMPTY_SQL = with_steps(
+    _COUNTED,
+    f"SELECT table_name, row_count, row_count > 0 AS passed FROM ({_TABLE_COUNTS}) "
+    f"WHERE table_name IN ({', '.join(repr(t) for t in _NON_EMPTY)})",
+)
+CHECK_QUARANTINE_COUNT_SQL = with_steps(
+    _COUNTED,
+    f"SELECT table_name, row_count, CAST(1 AS BIGINT) AS minimum, row_count >= 1 AS passed "
+    f"FROM ({_TABLE_COUNTS}) WHERE table_name IN ('quarantine_orders', 'quarantine_customers')",
+)
+CHECK_UNIQUE_KEY_SQL = with_steps(
+    ["silver_orders"],
+    "SELECT 'silver_orders' AS table_name, 'order_id' AS key_columns, "
+    "CAST(count(*) AS BIGINT) AS duplicate_groups, count(*) = 0 AS passed FROM ("
+    "SELECT order_id FROM silver_orders GROUP BY order_id HAVING count(*) > 1)",
+)
+CHECK_REQUIRED_TABLES_SQL = with_steps(
+    _COUNTED, f"SELECT table_name, true AS present FROM ({_TABLE_COUNTS})"
+)
+VALIDATE_LAKEHOUSE_SQL = with_steps(
+    _COUNTED,
+    f"SELECT 'table_exists' AS \"check\", table_name, CAST(1 AS BIGINT) AS observed, true AS passed "
+    f"FROM ({_TABLE_COUNTS}) "
+    f"UNION ALL SELECT 'non_empty', table_name, row_count, row_count > 0 FROM ({_TABLE_COUNTS}) "
+    f"WHERE table_name IN ({', '.join(repr(t) for t in _NON_EMPTY)}) "
+    f"UNION ALL SELECT 'quarantine_min_rows', table_name, row_count, row_count >= 1 FROM ({_TABLE_COUNTS}) "
+    f"WHERE table_name IN ('quarantine_orders', 'quarantine_customers') "
+    f"UNION ALL SELECT 'unique_key', 'silver_orders', CAST(count(*) AS BIGINT), count(*) = 0 FROM ("
+    f"SELECT order_id FROM silver_orders GROUP BY order_id HAVING count(*) > 1)",
+)

@@ -12,12 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import scan
+from strata.operators import checks, scan
 from strata.plans import analytics, audit, gold, history, privacy
 from strata.plans.model import LakehouseModel
 from strata.session import ensure_utc
+from strata.sources import files
 from strata.sources.landing import read_table
 from strata.sources.schemas import ENTITIES
+from strata.streaming import runs, tables
+from strata.streaming.workspace import Workspace
 
 
 def model(spark: SparkSession, source_dir: str, cutoff: str | None = None) -> LakehouseModel:
@@ -261,3 +264,62 @@ def event_log_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scan_secret_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     return scan.scan_secret_patterns(read_table(spark, source_dir, "repo_files"))
+
+
+# --- landing files and the stored lakehouse ----------------------------------
+
+def land_json_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land every landing file as JSON lines in a new landing folder under the
+    session's shared checkpoint folder; one row per file."""
+    ws = Workspace.create(spark)
+    return files.land_json_batches(runs.landing_tables(spark, source_dir), ws.landing_root)
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs.incremental_refresh(spark, source_dir)
+
+
+def restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs.restart_after_stop(spark, source_dir)
+
+
+def full_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs.full_rebuild(spark, source_dir)
+
+
+def dim_customer_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs.dim_customer_merge(spark, source_dir)
+
+
+def lakehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs.lakehouse_job(spark, source_dir)
+
+
+def validate_lakehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    return checks.validate_lakehouse(spark, lake.ws.database)
+
+
+def check_required_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    return checks.check_required_tables(spark, lake.ws.database)
+
+
+def check_non_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    return checks.check_non_empty(spark, lake.ws.database)
+
+
+def check_quarantine_count(spark: SparkSession, source_dir: str, minimum: int = 1) -> DataFrame:
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    return checks.check_quarantine_count(spark, lake.ws.database, minimum)
+
+
+def check_unique_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    return checks.check_unique_key(spark, lake.ws.database)
+
+
+def table_properties(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    return tables.table_properties(spark, lake.ws.database)

@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.values import utc_date
 from strata.operators import checks
 from strata.sources.files import land_json_batches
 from strata.sources.landing import read_landing
@@ -24,7 +25,7 @@ from strata.streaming.workspace import Workspace
 log = logging.getLogger(__name__)
 
 # Landing days per refresh when replaying a history of landing files.
-DEFAULT_DAYS_PER_REFRESH = 30
+DEFAULT_DAYS_PER_REFRESH = 120
 
 
 def landing_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -35,7 +36,7 @@ def landing_days(landing: dict[str, DataFrame]) -> list:
     """Distinct UTC landing days of all feeds, oldest first."""
     days = None
     for df in landing.values():
-        d = df.select(F.to_date(F.col("landed_at")).alias("day")).distinct()
+        d = df.select(utc_date(F.col("landed_at")).alias("day")).distinct()
         days = d if days is None else days.union(d)
     return [r["day"] for r in days.distinct().orderBy("day").collect()]
 
@@ -51,9 +52,15 @@ def waves(days: list, days_per_refresh: int) -> list[tuple]:
 
 
 def land_wave(landing: dict[str, DataFrame], ws: Workspace, first, last) -> DataFrame:
-    """Land the files whose landing day lies in [first, last]."""
-    day = F.to_date(F.col("landed_at"))
-    part = {e: df.filter((day >= F.lit(first)) & (day <= F.lit(last))) for e, df in landing.items()}
+    """Land the files whose landing day lies in [first, last] (UTC days).
+
+    The range is a plain comparison on ``landed_at``, so it reaches the
+    Parquet scan as a pushed filter.
+    """
+    start = F.lit(f"{first}T00:00:00Z").cast("timestamp")
+    end = F.lit(f"{last}T00:00:00Z").cast("timestamp") + F.expr("INTERVAL 1 DAY")
+    ts = F.col("landed_at")
+    part = {e: df.filter((ts >= start) & (ts < end)) for e, df in landing.items()}
     return land_json_batches(part, ws.landing_root)
 
 
