@@ -1,10 +1,11 @@
 """Decode JSON-lines records under a fixed schema while rescuing what does not fit.
 
-Each line is parsed once into a ``map<string, variant>``; the variant keeps
-the exact JSON type of every value, which is the type test for declared
-fields. The same map supplies the raw values of undeclared fields and of
-declared fields whose value had the wrong type, which are kept as a JSON
-object in ``_rescued_data`` instead of being dropped.
+Each line is parsed once into a ``map<string, variant>``, whose values keep
+their exact JSON type (the type test for declared fields), and once into a
+``map<string, string>``, which holds each value's JSON text. Undeclared
+fields, and declared fields whose value had the wrong type, are kept with
+their raw values as a JSON object in ``_rescued_data`` instead of being
+dropped.
 
 Rules for declared fields:
 
@@ -86,9 +87,11 @@ def decode_json_lines(
         if name in df.columns:
             raise ValueError(f"input already has a column named {name!r}")
 
-    with_map = df.withColumn(_JSON, json_object_map(F.col(line))).withColumn(
-        _JSON_TEXT, F.when(F.col(_JSON).isNotNull(), F.from_json(F.col(line), "map<string,string>"))
-    )
+    # Parse each line once. The parsed maps come out of a one-row generator,
+    # which filters on decoded fields cannot be pushed below; otherwise the
+    # optimizer would inline the parse into every predicate that uses a field.
+    parsed = F.struct(json_object_map(F.col(line)).alias(_JSON))
+    with_map = df.select("*", F.inline(F.array(parsed)))
 
     def field(name: str) -> Column:
         return F.try_element_at(F.col(_JSON), F.lit(name))
@@ -99,15 +102,7 @@ def decode_json_lines(
             F.coalesce(F.try_element_at(F.col(_JSON_TEXT), key), F.lit("null"))
         )
 
-    def typed(name: str, kind: str) -> Column:
-        if kind == "string":
-            v = field(name)
-            return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string")).when(
-                ~F.is_variant_null(v), F.try_element_at(F.col(_JSON_TEXT), F.lit(name))
-            )
-        return typed_value(field(name), kind)
-
-    decoded = with_map.select("*", *[typed(name, kind).alias(name) for name, kind in fields])
+    decoded = with_map.select("*", *[typed_value(field(name), kind).alias(name) for name, kind in fields])
 
     # Declared fields whose non-null JSON value could not be read as declared.
     ill_typed = F.array_compact(
@@ -127,7 +122,11 @@ def decode_json_lines(
         F.map_keys(F.col(_JSON)),
         lambda k: ~F.array_contains(declared, k) | F.array_contains(F.col(_RESCUED_DECLARED), k),
     )
-    with_keys = flagged.withColumn(RESCUED_KEYS, rescued_keys)
+    # The JSON text of values is needed only for lines with something to rescue.
+    with_keys = flagged.withColumn(RESCUED_KEYS, rescued_keys).withColumn(
+        _JSON_TEXT,
+        F.when(F.size(RESCUED_KEYS) > 0, F.from_json(F.col(line), "map<string,string>")),
+    )
     entries = F.transform(F.col(RESCUED_KEYS), lambda k: F.concat(_json_key(k), F.lit(":"), text_of(k)))
     rescued = F.when(F.col(_JSON).isNull(), F.col(line)).when(
         F.size(F.col(RESCUED_KEYS)) > 0,

@@ -26,10 +26,24 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
-    """The landing table of one feed."""
+    """The landing table of one feed, spread over the cluster's cores.
+
+    Decoding JSON costs far more per row than moving it, so a landing table
+    stored in fewer splits than the session has task slots is dealt out
+    round-robin first; a large table already has enough splits and is read
+    as it is, with no extra shuffle.
+    """
     if entity not in ENTITIES:
         raise ValueError(f"unknown entity {entity!r}")
-    return read_table(spark, source_dir, f"landing_{entity}")
+    return spread(read_table(spark, source_dir, f"landing_{entity}"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over all task slots when there are fewer splits."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def arrival_of_landing_row() -> Column:
