@@ -117,7 +117,7 @@ class Lakehouse:
             # Tables written by the file sink start as an empty folder, so
             # their readers follow the sink's commit log from the first batch.
             make_dirs(self.spark, path)
-        if not self.spark.catalog.tableExists(name, self.ws.database):
+        if not self.spark.catalog.tableExists(f"{self.ws.database}.{name}"):
             tables.register_table(self.spark, self.ws, df, name, path)
 
     def read(self, name: str) -> DataFrame:
@@ -245,7 +245,7 @@ class Lakehouse:
             self._lock.release()
 
     def _gold_present(self) -> bool:
-        return all(self.spark.catalog.tableExists(t, self.ws.database) for t in tables.GOLD_TABLES)
+        return all(self.spark.catalog.tableExists(f"{self.ws.database}.{t}") for t in tables.GOLD_TABLES)
 
     def rebuild_gold(self) -> None:
         """Recompute dimensions, facts and KPI tables from silver."""
@@ -269,7 +269,7 @@ class Lakehouse:
 
     def _merged_location(self) -> str | None:
         key = f"{self.ws.database}.{self.MERGED_DIMENSION}"
-        if not self.spark.catalog.tableExists(self.MERGED_DIMENSION, self.ws.database):
+        if not self.spark.catalog.tableExists(f"{self.ws.database}.{self.MERGED_DIMENSION}"):
             return None
         return key
 

@@ -62,7 +62,7 @@ def register_table(spark: SparkSession, ws: Workspace, df: DataFrame, name: str,
     """Register (or re-point) a Parquet table with its comment and quality."""
     spec = SPECS[name]
     qualified = f"`{ws.database}`.`{name}`"
-    if spark.catalog.tableExists(name, ws.database):
+    if spark.catalog.tableExists(f"{ws.database}.{name}"):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{_sql_text(location)}'")
         spark.catalog.refreshTable(f"{ws.database}.{name}")
         return
@@ -93,7 +93,7 @@ def table_properties(spark: SparkSession, database: str) -> DataFrame:
     """Name, quality property and comment of every lakehouse table present."""
     rows = []
     for spec in LAKEHOUSE_TABLES:
-        if not spark.catalog.tableExists(spec.name, database):
+        if not spark.catalog.tableExists(f"{database}.{spec.name}"):
             continue
         props = {
             r["key"]: r["value"]
