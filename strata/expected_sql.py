@@ -720,3 +720,22 @@ VALIDATE_LAKEHOUSE_SQL = with_steps(
     f"UNION ALL SELECT 'unique_key', 'silver_orders', CAST(count(*) AS BIGINT), count(*) = 0 FROM ("
     f"SELECT order_id FROM silver_orders GROUP BY order_id HAVING count(*) > 1)",
 )
+
+PAYMENT_METHOD_MIX_SQL = with_steps(
+    ["fact_orders"],
+    "SELECT order_date, payment_method, order_count, revenue, "
+    "CASE WHEN sum(revenue) OVER (PARTITION BY order_date) <> 0 THEN "
+    "CAST(round(revenue / sum(revenue) OVER (PARTITION BY order_date), 4) AS DECIMAL(5,4)) END AS revenue_share "
+    "FROM (SELECT order_date, payment_method, CAST(count(*) AS BIGINT) AS order_count, "
+    "CAST(sum(order_total) AS DECIMAL(38,2)) AS revenue FROM fact_orders WHERE status <> 'CANCELLED' "
+    "GROUP BY order_date, payment_method)",
+)
+
+CUSTOMER_REGION_MOVES_SQL = with_steps(
+    ["silver_customers"],
+    "SELECT customer_id, moved_at, old_region, new_region FROM ("
+    "SELECT customer_id, updated_at AS moved_at, lag(region) OVER w AS old_region, region AS new_region, "
+    "ROW_NUMBER() OVER w AS n FROM silver_customers WHERE updated_at IS NOT NULL "
+    "WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)) "
+    "WHERE n > 1 AND old_region IS DISTINCT FROM new_region",
+)

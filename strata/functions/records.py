@@ -102,7 +102,10 @@ def decode_json_lines(
             F.coalesce(F.try_element_at(F.col(_JSON_TEXT), key), F.lit("null"))
         )
 
-    decoded = with_map.select("*", *[typed_value(field(name), kind).alias(name) for name, kind in fields])
+    # Typed fields come out of a second one-row generator for the same reason:
+    # validation rules then read plain columns instead of re-decoding values.
+    typed = F.struct(*[typed_value(field(name), kind).alias(name) for name, kind in fields])
+    decoded = with_map.select("*", F.inline(F.array(typed)))
 
     # Declared fields whose non-null JSON value could not be read as declared.
     ill_typed = F.array_compact(

@@ -323,3 +323,11 @@ def check_unique_key(spark: SparkSession, source_dir: str) -> DataFrame:
 def table_properties(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = runs.refreshed_lakehouse(spark, source_dir)
     return tables.table_properties(spark, lake.ws.database)
+
+
+def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payment_method_mix(model(spark, source_dir).fact_orders)
+
+
+def customer_region_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.customer_region_moves(model(spark, source_dir).silver_customers)

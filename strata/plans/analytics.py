@@ -105,3 +105,19 @@ def late_data_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
         F.col("revenue_before").cast(SUM_TYPE),
         F.col("revenue_after").cast(SUM_TYPE),
     )
+
+
+def payment_method_mix(fact_orders: DataFrame) -> DataFrame:
+    """Per order day and payment method: orders, revenue and share of the day's
+    revenue, cancelled orders excluded. The day total is a window over the
+    (small) per-method aggregate, not over the orders."""
+    per_method = not_cancelled(fact_orders).groupBy("order_date", "payment_method").agg(
+        F.count("order_id").alias("order_count"),
+        exact_sum("order_total").alias("revenue"),
+    )
+    day_total = F.sum("revenue").over(Window.partitionBy("order_date"))
+    share = F.when(day_total != 0, F.round(F.col("revenue") / day_total, 4))
+    return per_method.select(
+        "order_date", "payment_method", "order_count", "revenue",
+        share.cast("decimal(5,4)").alias("revenue_share"),
+    )

@@ -42,3 +42,19 @@ def product_price_changes(silver_products_versioned: DataFrame) -> DataFrame:
     return paired.filter(
         F.col("has_previous") & ~F.col("old_price").eqNullSafe(F.col("new_price"))
     ).select("product_id", "changed_at", "old_price", "new_price")
+
+
+def customer_region_moves(silver_customers: DataFrame) -> DataFrame:
+    """Timed customer versions whose region differs from the previous version's."""
+    timed = silver_customers.filter(F.col("updated_at").isNotNull())
+    w = Window.partitionBy("customer_id").orderBy("updated_at")
+    paired = timed.select(
+        "customer_id",
+        F.col("updated_at").alias("moved_at"),
+        F.lag("region").over(w).alias("old_region"),
+        F.col("region").alias("new_region"),
+        (F.row_number().over(w) > 1).alias("has_previous"),
+    )
+    return paired.filter(
+        F.col("has_previous") & ~F.col("old_region").eqNullSafe(F.col("new_region"))
+    ).select("customer_id", "moved_at", "old_region", "new_region")

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -248,21 +249,45 @@ class Lakehouse:
         return all(self.spark.catalog.tableExists(f"{self.ws.database}.{t}") for t in tables.GOLD_TABLES)
 
     def rebuild_gold(self) -> None:
-        """Recompute dimensions, facts and KPI tables from silver."""
-        spark, ws = self.spark, self.ws
+        """Recompute dimensions, facts and KPI tables from silver.
+
+        Tables of one dependency level (dimensions, then facts, then KPIs) are
+        written concurrently, so their stages share the cluster.
+        """
         s_customers = self.read("silver_customers")
         s_products = self.read("silver_products")
         s_orders = self.read("silver_orders")
         s_items = self.read("silver_order_items")
-        tables.publish_version(spark, ws, gold.dim_customer(s_customers), "dim_customer")
-        tables.publish_version(spark, ws, gold.dim_product(s_products), "dim_product")
+        self._publish_level(
+            {
+                "dim_customer": lambda: gold.dim_customer(s_customers),
+                "dim_product": lambda: gold.dim_product(s_products),
+            }
+        )
         dim_c, dim_p = self.read("dim_customer"), self.read("dim_product")
-        tables.publish_version(spark, ws, gold.fact_orders(s_orders, dim_c), "fact_orders")
-        tables.publish_version(spark, ws, gold.fact_order_items(s_items, dim_p, s_orders), "fact_order_items")
+        self._publish_level(
+            {
+                "fact_orders": lambda: gold.fact_orders(s_orders, dim_c),
+                "fact_order_items": lambda: gold.fact_order_items(s_items, dim_p, s_orders),
+            }
+        )
         f_orders, f_items = self.read("fact_orders"), self.read("fact_order_items")
-        tables.publish_version(spark, ws, gold.gold_daily_sales(f_orders), "gold_daily_sales")
-        tables.publish_version(spark, ws, gold.gold_customer_metrics(f_orders, dim_c), "gold_customer_metrics")
-        tables.publish_version(spark, ws, gold.gold_product_performance(f_items), "gold_product_performance")
+        self._publish_level(
+            {
+                "gold_daily_sales": lambda: gold.gold_daily_sales(f_orders),
+                "gold_customer_metrics": lambda: gold.gold_customer_metrics(f_orders, dim_c),
+                "gold_product_performance": lambda: gold.gold_product_performance(f_items),
+            }
+        )
+
+    def _publish_level(self, builders: dict[str, Callable[[], DataFrame]]) -> None:
+        with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+            futures = [
+                pool.submit(tables.publish_version, self.spark, self.ws, build(), name)
+                for name, build in builders.items()
+            ]
+            for f in futures:
+                f.result()
 
     # --- merged customer dimension -----------------------------------------
     MERGED_DIMENSION = "dim_customer_merged"
