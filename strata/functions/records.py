@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from strata.functions.values import iso_instant
 
-_NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*)$"
-_INTEGRAL_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+# Variant type names of JSON numbers (decimals are DECIMAL(p,s)).
+_INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_FLOATING_TYPES = ("FLOAT", "DOUBLE")
 
 # Internal columns used while decoding.
 _JSON = "_json"
@@ -47,9 +48,10 @@ def typed_value(v: Column, kind: str) -> Column:
             t != "VOID", F.to_json(v)
         )
     if kind == "double":
-        return F.when(t.rlike(_NUMERIC_TYPES), F.try_variant_get(v, "$", "double"))
+        numeric = t.isin(*_INTEGRAL_TYPES, *_FLOATING_TYPES) | t.startswith("DECIMAL")
+        return F.when(numeric, F.try_variant_get(v, "$", "double"))
     if kind == "int":
-        return F.when(t.rlike(_INTEGRAL_TYPES), F.try_variant_get(v, "$", "int"))
+        return F.when(t.isin(*_INTEGRAL_TYPES), F.try_variant_get(v, "$", "int"))
     if kind == "boolean":
         return F.when(t == "BOOLEAN", F.variant_get(v, "$", "boolean"))
     if kind == "timestamp":
@@ -96,9 +98,16 @@ def decode_json_lines(
     def field(name: str) -> Column:
         return F.try_element_at(F.col(_JSON), F.lit(name))
 
+    def plain(key: Column) -> Column:
+        """The variant writes this value exactly as its JSON text: strings,
+        booleans, null and numbers other than decimals (whose trailing zeros
+        the variant drops)."""
+        t = F.schema_of_variant(F.try_element_at(F.col(_JSON), key))
+        return t.isin("STRING", "BOOLEAN", "VOID", *_INTEGRAL_TYPES, *_FLOATING_TYPES)
+
     def text_of(key: Column) -> Column:
         value = F.try_element_at(F.col(_JSON), key)
-        return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(
+        return F.when(plain(key), F.to_json(value)).otherwise(
             F.coalesce(F.try_element_at(F.col(_JSON_TEXT), key), F.lit("null"))
         )
 
@@ -121,14 +130,18 @@ def decode_json_lines(
     )
     declared = F.array(*[F.lit(name) for name in names])
     flagged = decoded.withColumn(_RESCUED_DECLARED, ill_typed)
-    rescued_keys = F.filter(
-        F.map_keys(F.col(_JSON)),
-        lambda k: ~F.array_contains(declared, k) | F.array_contains(F.col(_RESCUED_DECLARED), k),
+    # Keys in line order, minus declared fields that were read fine.
+    rescued_keys = F.array_except(
+        F.map_keys(F.col(_JSON)), F.array_except(declared, F.col(_RESCUED_DECLARED))
     )
-    # The JSON text of values is needed only for lines with something to rescue.
+    # The parser's JSON text of values is needed only for rescued decimals,
+    # arrays and objects; everything else is written from the variant.
     with_keys = flagged.withColumn(RESCUED_KEYS, rescued_keys).withColumn(
         _JSON_TEXT,
-        F.when(F.size(RESCUED_KEYS) > 0, F.from_json(F.col(line), "map<string,string>")),
+        F.when(
+            F.exists(RESCUED_KEYS, lambda k: ~plain(k)),
+            F.from_json(F.col(line), "map<string,string>"),
+        ),
     )
     entries = F.transform(F.col(RESCUED_KEYS), lambda k: F.concat(_json_key(k), F.lit(":"), text_of(k)))
     rescued = F.when(F.col(_JSON).isNull(), F.col(line)).when(

@@ -74,7 +74,7 @@ def iso_instant(text: Column | str) -> Column:
     Text without a zone is read as UTC whatever the session time zone is.
     """
     t = _col(text)
-    has_zone = t.rlike(r"(Z|[+-]\d{2}:\d{2})$")
+    has_zone = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
     zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(ISO_INSTANT_PATTERN), zoned.try_cast("timestamp"))
 
