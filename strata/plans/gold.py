@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.values import full_name
 from strata.operators.dedup import latest_per_key
+from strata.operators.joins import left_join_fill
 
 CANCELLED = "CANCELLED"
 SUM_TYPE = "decimal(38,2)"
@@ -128,16 +129,14 @@ def gold_customer_metrics(fact_orders_df: DataFrame, dim_customer_df: DataFrame)
         exact_sum("order_total").alias("lifetime_value"),
         F.max("order_date").alias("most_recent_order_date"),
     )
-    joined = dim_customer_df.select("customer_id", "full_name", "region").join(
-        metrics, "customer_id", "left"
+    joined = left_join_fill(
+        dim_customer_df.select("customer_id", "full_name", "region"),
+        metrics,
+        ["customer_id"],
+        {"order_count": 0, "lifetime_value": 0},
     )
     return joined.select(
-        "customer_id",
-        "full_name",
-        "region",
-        F.coalesce("order_count", F.lit(0).cast("bigint")).alias("order_count"),
-        F.coalesce("lifetime_value", F.lit(0).cast(SUM_TYPE)).alias("lifetime_value"),
-        "most_recent_order_date",
+        "customer_id", "full_name", "region", "order_count", "lifetime_value", "most_recent_order_date"
     )
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.dedup import first_per_key, latest_per_key
-from strata.operators.rules import rejected_rows
+from strata.operators.rules import rejected_rows, rule_counts
 from strata.plans import gold, silver
 from strata.plans.bronze import bronze_columns, decode_feed_lines
 from strata.session import ensure_utc
@@ -155,8 +155,15 @@ class Lakehouse:
             .start(self.ws.table_dir(name))
         )
 
+    def _standardized_view(self, entity: str) -> str:
+        """Register the standardized, labelled bronze stream as a temporary view
+        read by both the quarantine and the silver query of the feed."""
+        name = f"{self.ws.database}_{entity}_standardized"
+        silver.STANDARDIZERS[entity](self._bronze_stream(entity)).createOrReplaceTempView(name)
+        return name
+
     def _start_quarantine(self, entity: str) -> StreamingQuery:
-        labelled = silver.STANDARDIZERS[entity](self._bronze_stream(entity))
+        labelled = self.spark.table(self._standardized_view(entity))
         rejected = rejected_rows(labelled).select(*silver.QUARANTINE_COLUMNS[entity])
         name = f"quarantine_{entity}"
         return (
@@ -170,7 +177,7 @@ class Lakehouse:
     def _start_silver(self, entity: str) -> StreamingQuery:
         name = f"silver_{entity}"
         return (
-            self._bronze_stream(entity)
+            self.spark.table(self._standardized_view(entity))
             .writeStream.foreachBatch(self._silver_writer(entity))
             .option("checkpointLocation", self.ws.checkpoint(name))
             .queryName(f"{self.ws.database}.{name}")
@@ -184,10 +191,11 @@ class Lakehouse:
         name = f"silver_{entity}"
         path = self.ws.table_dir(name)
 
-        def write(batch: DataFrame, batch_id: int) -> None:
+        def write(labelled: DataFrame, batch_id: int) -> None:
             if self.fault is not None:
                 self.fault("silver_before_write", entity, batch_id)
-            labelled = silver.STANDARDIZERS[entity](batch)
+            labelled = labelled.persist()
+            self._log_rule_counts(labelled, entity, batch_id)
             firsts = first_per_key(silver.valid_for_silver(entity, labelled), keys)
             stored = self.read(name).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
             cond = None
@@ -201,11 +209,42 @@ class Lakehouse:
             if self.merge_customer_dimension and entity == "customers":
                 self._merge_customers(new.select(*columns))
                 new.unpersist()
+            labelled.unpersist()
             if self.fault is not None:
                 self.fault("silver_after_write", entity, batch_id)
 
         return write
 
+    EXPECTATION_LOG = "expectation_log"
+
+    def _log_rule_counts(self, labelled: DataFrame, entity: str, batch_id: int) -> None:
+        """Append the batch's rule counts (rows reaching each rule, rows failing
+        it first) to the expectation log, one row per rule."""
+        rules = silver.RULES[entity]
+        counts = rule_counts(labelled, rules, entity)
+        if entity == "products":
+            passed = labelled.filter(F.col("_validation_error").isNull())
+            counts = counts.unionByName(
+                passed.agg(
+                    F.lit(entity).alias("entity"),
+                    F.lit(silver.VALID_PRODUCT.name).alias("rule"),
+                    F.count(F.lit(1)).alias("evaluated"),
+                    F.count_if(~silver.VALID_PRODUCT.holds()).alias("failed"),
+                )
+            )
+        counts.select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.current_timestamp().alias("logged_at"),
+            "entity", "rule", "evaluated", "failed",
+        ).write.mode("append").parquet(f"{self.ws.table_dir(self.EXPECTATION_LOG)}/{entity}")
+
+    def expectation_log(self) -> DataFrame:
+        """Rule counts of every silver micro-batch so far (one folder per feed,
+        since the feeds' micro-batches append concurrently)."""
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(
+            self.ws.table_dir(self.EXPECTATION_LOG)
+        )
+
     # --- refresh -----------------------------------------------------------
     def _run(self, queries: list[StreamingQuery], result: RefreshResult) -> None:
         errors = []

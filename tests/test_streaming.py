@@ -32,6 +32,9 @@ def test_refresh_per_batch_restates_and_reruns_add_nothing(spark):
     assert before == {t: expected.table(t).count() for t in TABLE_NAMES}
     result = lake.refresh()
     assert not result.changed and counts(lake) == before
+    log = {(r["entity"], r["rule"]): r for r in lake.expectation_log().groupBy("entity", "rule").sum("evaluated", "failed").withColumnsRenamed({"sum(evaluated)": "evaluated", "sum(failed)": "failed"}).collect()}
+    assert log[("orders", "missing_customer_id")]["failed"] == 1
+    assert log[("orders", "missing_order_id")]["evaluated"] == 8
     land_json_batches(seed.landing_tables(spark, batches=(3,)), ws.landing_root)
     lake.refresh()
     metrics = {r["customer_id"]: r for r in lake.read("gold_customer_metrics").collect()}
