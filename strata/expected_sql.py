@@ -668,7 +668,7 @@ SCAN_SECRET_PATTERNS_SQL = (
 
 LAND_JSON_BATCHES_SQL = _each_feed(
     "SELECT '{e}' AS entity, file_path, max(landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS line_count, "
-    "CAST(sum(octet_length(raw_line::BLOB) + 1) AS BIGINT) AS bytes FROM landing_{e} GROUP BY file_path"
+    "CAST(sum(strlen(raw_line) + 1) AS BIGINT) AS bytes FROM landing_{e} GROUP BY file_path"
 )
 
 # Row counts of the 18 stored tables, as a refresh over all landing data leaves them.

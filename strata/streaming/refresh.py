@@ -202,13 +202,13 @@ class Lakehouse:
             for k in keys:
                 c = firsts[k].eqNullSafe(stored[f"_stored_{k}"])
                 cond = c if cond is None else cond & c
-            new = firsts.join(stored, cond, "left_anti")
+            new = firsts.join(stored, cond, "left_anti").select(*columns)
             if self.merge_customer_dimension and entity == "customers":
-                new = new.persist()
-            new.select(*columns).write.mode("append").parquet(path)
-            if self.merge_customer_dimension and entity == "customers":
-                self._merge_customers(new.select(*columns))
-                new.unpersist()
+                # Merge before the append: afterwards the anti-join would find
+                # these rows stored. A replay re-merges the same versions,
+                # which changes nothing, since an equal version keeps the row.
+                self._merge_customers(new)
+            new.write.mode("append").parquet(path)
             labelled.unpersist()
             if self.fault is not None:
                 self.fault("silver_after_write", entity, batch_id)

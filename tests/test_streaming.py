@@ -70,3 +70,14 @@ def test_full_rebuild_matches_batch_model(spark, sf0001):
     got = {r["table_name"]: r["row_count"] for r in runs.full_rebuild(spark, sf0001).collect()}
     m = LakehouseModel.from_source(spark, sf0001)
     assert got == {t: m.table(t).count() for t in TABLE_NAMES}
+
+
+def test_merged_customer_dimension_equals_rebuilt_one(spark):
+    ws = Workspace.create(spark)
+    lake = Lakehouse(spark, ws, merge_customer_dimension=True)
+    for batch in (1, 2, 3):
+        land_json_batches(seed.landing_tables(spark, batches=(batch,)), ws.landing_root)
+        lake.refresh()
+    merged = spark.table(f"{ws.database}.{Lakehouse.MERGED_DIMENSION}")
+    rebuilt = LakehouseModel(seed.landing_tables(spark)).dim_customer
+    assert sorted(merged.collect()) == sorted(rebuilt.collect())
