@@ -451,7 +451,7 @@ PRODUCT_PRICE_CHANGES_SQL = with_steps(
 )
 
 
-def _daily_sales_until(cutoff: str | None, alias: str) -> str:
+def _daily_sales_until(cutoff: str | None) -> str:
     """Daily sales over landing rows landed at or before ``cutoff`` (all if None)."""
     body = with_steps(["gold_daily_sales"], "SELECT * FROM gold_daily_sales")
     if cutoff is None:
@@ -465,8 +465,8 @@ def _daily_sales_until(cutoff: str | None, alias: str) -> str:
 
 
 LATE_DATA_RESTATEMENT_SQL = (
-    "WITH b AS (" + _daily_sales_until("2026-07-01 00:00:00+00", "b") + "), "
-    "a AS (" + _daily_sales_until(None, "a") + ") "
+    "WITH b AS (" + _daily_sales_until("2026-07-01 00:00:00+00") + "), "
+    "a AS (" + _daily_sales_until(None) + ") "
     "SELECT CASE WHEN b.order_count IS NOT NULL THEN b.order_date ELSE a.order_date END AS order_date, "
     "b.order_count AS order_count_before, a.order_count AS order_count_after, "
     "b.revenue AS revenue_before, a.revenue AS revenue_after "

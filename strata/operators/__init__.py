@@ -1,0 +1 @@
+"""Generic DataFrame operators: rules, dedup, joins, checks and the credential scan."""

@@ -1,0 +1 @@
+"""The retail lakehouse tables, reports, analytics and audits as DataFrame functions."""

@@ -1,0 +1 @@
+"""Feed schemas, landing tables and JSON-lines landing files."""

@@ -27,7 +27,6 @@ from strata.sources.schemas import ENTITIES
 # means executors need nothing installed beyond PySpark, pandas and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LANDED_FILE_SCHEMA = "entity string, file_path string, landed_at timestamp, line_count bigint, bytes bigint"
 _WRITE_RESULT_SCHEMA = "file_path string, written boolean"
 
 
@@ -111,6 +110,23 @@ def _file_writer(root: str):
     return write
 
 
+def write_landing_files(
+    landing: dict[str, DataFrame], landing_root: str, files_per_task: int = 64
+) -> int:
+    """Write the landing files not yet present under ``landing_root``; the
+    number of files written."""
+    lines = landing_lines(landing)
+    n_files = landed_files(lines).count()
+    tasks = max(1, -(-n_files // files_per_task))
+    written = (
+        lines.repartition(tasks, "file_path")
+        .sortWithinPartitions("file_path", "line_no")
+        .select("file_path", "landed_at", "raw_line")
+        .mapInPandas(_file_writer(landing_root), _WRITE_RESULT_SCHEMA)
+    )
+    return written.filter(F.col("written")).count()
+
+
 def land_json_batches(
     landing: dict[str, DataFrame],
     landing_root: str,
@@ -123,18 +139,8 @@ def land_json_batches(
     nothing and returns the same rows. Run it once per landing wave, in
     arrival order, to make files available as they would arrive.
     """
-    lines = landing_lines(landing)
-    files = landed_files(lines)
-    n_files = files.count()
-    tasks = max(1, -(-n_files // files_per_task))
-    written = (
-        lines.repartition(tasks, "file_path")
-        .sortWithinPartitions("file_path", "line_no")
-        .select("file_path", "landed_at", "raw_line")
-        .mapInPandas(_file_writer(landing_root), _WRITE_RESULT_SCHEMA)
-    )
-    # Run the writes now; the returned rows describe the files either way.
-    written.count()
+    write_landing_files(landing, landing_root, files_per_task)
+    files = landed_files(landing_lines(landing))
     return files.select("entity", "file_path", "landed_at", "line_count", "bytes")
 
 

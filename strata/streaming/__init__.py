@@ -1,0 +1 @@
+"""Stored lakehouse: workspace layout, table registration, incremental refresh and runs."""

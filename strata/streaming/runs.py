@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.values import utc_date
 from strata.operators import checks
-from strata.sources.files import land_json_batches
+from strata.sources.files import land_json_batches, write_landing_files
 from strata.sources.landing import read_landing
 from strata.sources.schemas import ENTITIES
 from strata.streaming.refresh import Lakehouse, refresh_lock
@@ -171,11 +171,12 @@ def refreshed_lakehouse(spark: SparkSession, source_dir: str) -> Lakehouse:
     key = (spark.sparkContext.applicationId, source_dir)
     with refresh_lock():
         lake = _SHARED.get(key)
-        if lake is None:
+        fresh = lake is None
+        if fresh:
             lake = Lakehouse(spark, Workspace.create(spark))
-            _SHARED[key] = lake
-        land_json_batches(landing_tables(spark, source_dir), lake.ws.landing_root)
-        lake.refresh()
+        if write_landing_files(landing_tables(spark, source_dir), lake.ws.landing_root) or fresh:
+            lake.refresh()
+        _SHARED[key] = lake
         return lake
 
 
