@@ -33,6 +33,7 @@ _FLOATING_TYPES = ("FLOAT", "DOUBLE")
 
 # Internal columns used while decoding.
 _JSON = "_json"
+_JSON_VALUES = "_json_values"
 _RESCUED_DECLARED = "_rescued_declared"
 _JSON_TEXT = "_json_text"
 # Published alongside the decoded fields for audits of the feeds.
@@ -59,12 +60,23 @@ def typed_value(v: Column, kind: str) -> Column:
     raise ValueError(f"unsupported declared type {kind!r}")
 
 
+def json_values(line: Column, value_type: str = "variant") -> Column:
+    """The line parsed as the elements of ``[line]``: exactly one map when the
+    line is a single JSON object, anything else otherwise. One parse tells
+    both whether the line is one object and what it holds."""
+    wrapped = F.concat(F.lit("["), line, F.lit("]"))
+    return F.from_json(wrapped, f"array<map<string,{value_type}>>")
+
+
+def single_object(values: Column) -> Column:
+    """The object of a :func:`json_values` result, or NULL if it was not one."""
+    return F.when(F.size(values) == 1, F.element_at(values, 1))
+
+
 def json_object_map(line: Column, value_type: str = "variant") -> Column:
     """The line as a map of its top-level fields, or NULL unless the whole line
     is exactly one JSON object (white space around it allowed)."""
-    parsed = F.from_json(line, f"map<string,{value_type}>")
-    single = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
-    return F.when(single, parsed)
+    return single_object(json_values(line, value_type))
 
 
 def _json_key(k: Column) -> Column:
@@ -92,8 +104,10 @@ def decode_json_lines(
     # Parse each line once. The parsed maps come out of a one-row generator,
     # which filters on decoded fields cannot be pushed below; otherwise the
     # optimizer would inline the parse into every predicate that uses a field.
-    parsed = F.struct(json_object_map(F.col(line)).alias(_JSON))
-    with_map = df.select("*", F.inline(F.array(parsed)))
+    parsed = F.struct(json_values(F.col(line)).alias(_JSON_VALUES))
+    with_map = df.select("*", F.inline(F.array(parsed))).withColumn(
+        _JSON, single_object(F.col(_JSON_VALUES))
+    )
 
     def field(name: str) -> Column:
         return F.try_element_at(F.col(_JSON), F.lit(name))
