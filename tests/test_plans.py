@@ -34,3 +34,13 @@ def test_cutoff_filter_reaches_the_scan(spark, sf0001):
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = plan_text(jobs.malformed_landing_lines(spark, sf0001))
     assert "ReadSchema: struct<file_path:string,line_no:int,landed_at:timestamp,raw_line:string>" in plan
+
+
+def test_windows_are_always_partitioned(spark, sf0001):
+    import re
+
+    for name in ("customer_history_scd2", "product_price_changes", "top_products_per_category",
+                 "customer_region_moves", "payment_method_mix"):
+        plan = plan_text(getattr(jobs, name)(spark, sf0001))
+        assert "Window [" in plan or "WindowGroupLimit" in plan
+        assert not re.search(r"Window \[.*\], \[\], \[", plan), f"{name} has a window without partition key"
