@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from contextlib import contextmanager
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -143,6 +144,34 @@ class Lakehouse:
         )
 
     # --- the three streaming queries per feed -----------------------------
+    LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
+    @contextmanager
+    def _listing_on_driver(self):
+        """List local landing folders on the driver instead of with a Spark job.
+
+        The landing folder holds one sub-folder per day, so the file source
+        would otherwise start a parallel listing job on every trigger; for a
+        local or cluster file system a driver-side listing is far cheaper.
+        Object stores keep the session's setting. The file source's
+        listing reads the session's setting, so it is changed for the bronze
+        stage of a refresh and restored afterwards; it changes how files are
+        listed, never which.
+        """
+        root = self.ws.landing_root
+        if "://" in root and not root.startswith(("file:", "hdfs:")):
+            yield
+            return
+        previous = self.spark.conf.get(self.LISTING_THRESHOLD, None)
+        self.spark.conf.set(self.LISTING_THRESHOLD, "100000")
+        try:
+            yield
+        finally:
+            if previous is None:
+                self.spark.conf.unset(self.LISTING_THRESHOLD)
+            else:
+                self.spark.conf.set(self.LISTING_THRESHOLD, previous)
+
     def _start_bronze(self, entity: str) -> StreamingQuery:
         lines = read_feed_stream(self.spark, self.ws.landing_dir(entity), self.max_files_per_trigger)
         bronze = self._decode(lines, entity)
@@ -272,7 +301,8 @@ class Lakehouse:
             raise RefreshInProgress(self.ws.root)
         try:
             result = RefreshResult()
-            self._run([self._start_bronze(e) for e in ENTITIES], result)
+            with self._listing_on_driver():
+                self._run([self._start_bronze(e) for e in ENTITIES], result)
             downstream = [self._start_silver(e) for e in ENTITIES]
             downstream += [self._start_quarantine(e) for e in ENTITIES if e in silver.QUARANTINE_COLUMNS]
             self._run(downstream, result)
