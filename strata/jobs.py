@@ -248,9 +248,7 @@ def expectation_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def layer_row_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     m = model(spark, source_dir)
-    return audit.layer_row_balance(
-        m.landing, {e: m.labelled(e) for e in ENTITIES}, {e: m.silver(e) for e in ENTITIES}
-    )
+    return audit.layer_row_balance(m.landing, {e: m.labelled(e) for e in ENTITIES})
 
 
 def event_log_metrics(spark: SparkSession, source_dir: str) -> DataFrame:

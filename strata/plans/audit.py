@@ -333,15 +333,22 @@ BALANCE_METRICS = (
 def layer_row_balance(
     landing: dict[str, DataFrame],
     labelled: dict[str, DataFrame],
-    silver_tables: dict[str, DataFrame],
+    silver_tables: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Row counts per layer and entity, with the duplicates dedup removed."""
+    """Row counts per layer and entity, with the duplicates dedup removed.
+
+    Silver keeps one row per distinct key of the valid rows, so its size is
+    counted in the same pass over the labelled rows as the rule outcomes (as
+    distinct key structs, which keeps keys with NULL parts as one group).
+    ``silver_tables``, when given, are counted instead, e.g. stored tables.
+    """
     frames = []
     for entity in ENTITIES:
         lab = labelled[entity]
         rejected = F.col(VALIDATION_ERROR).isNotNull()
         if entity == "products":
             rejected = rejected | ~silver.VALID_PRODUCT.holds()
+        keys = F.struct(*[F.col(k) for k in silver.SILVER_KEYS[entity]])
         frames.append(
             _metrics(
                 landing[entity],
@@ -360,10 +367,12 @@ def layer_row_balance(
                     "bronze_rows": F.count(F.lit(1)),
                     "rejected_rows": F.count_if(rejected),
                     "valid_rows": F.count_if(~rejected),
+                    **({} if silver_tables else {"silver_rows": F.countDistinct(F.when(~rejected, keys))}),
                 },
             )
         )
-        frames.append(_metrics(silver_tables[entity], entity, {"silver_rows": F.count(F.lit(1))}))
+        if silver_tables:
+            frames.append(_metrics(silver_tables[entity], entity, {"silver_rows": F.count(F.lit(1))}))
     wide = _long_to_wide(_union(frames), BALANCE_METRICS)
     return wide.select(
         "entity",
