@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.membership import bitmap_of, held
 from strata.llm.text import mix, span_hashes, split_words, text_slices
 
 UNITS = (
@@ -31,8 +32,7 @@ _DIGIT, _UPPER, _STOP = (np.zeros(256, dtype=bool) for _ in range(3))
 _DIGIT[48:58] = _UPPER[65:91] = True
 _STOP[[10, 33, 46, 58, 63]] = True
 
-#: Bits of the filter that tells which windows any question has. Its size is fixed:
-#: more questions let more other windows through to the exact join, none gets lost.
+#: Bits of the bitmap that tells which windows any question may have.
 FILTER_BITS = 24
 
 WINDOW = "copy long, at int, window long, values binary, n_windows int"
@@ -76,7 +76,6 @@ def _windows(rows: DataFrame, key: str, size: int, wanted: bytes | None) -> Data
     shared = rows.sparkSession.sparkContext.broadcast(wanted)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if shared.value is None else np.frombuffer(shared.value, dtype=np.uint8)
         for batch in batches:
             for start, data, bounds in text_slices(batch.column(2)):
                 words, values, first = template_words(data, bounds)
@@ -84,10 +83,9 @@ def _windows(rows: DataFrame, key: str, size: int, wanted: bytes | None) -> Data
                 at = np.arange(len(words))
                 fits = np.flatnonzero(at + size <= first[1:][text])
                 hashes = span_hashes(words, fits, fits + size)
-                if bits is not None:
-                    slot = hashes & np.uint64((1 << FILTER_BITS) - 1)
-                    held = (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    fits, hashes = fits[held], hashes[held]
+                if shared.value is not None:
+                    asked = held(shared.value, hashes)
+                    fits, hashes = fits[asked], hashes[asked]
                 own = text[fits]
                 taken = [batch.column(i).take(pa.array(own + start)) for i in (0, 1)]
                 slots = [values[i : i + size].tobytes() for i in fits]
@@ -118,16 +116,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverage:
     than ``window`` template words, leak nothing.
     """
     questions = _windows(benchmark, "item_id", window, None)
-    slot = F.col("window").bitwiseAND((1 << FILTER_BITS) - 1)
-    blocks = (
-        questions.select(slot.alias("slot"))
-        .groupBy(F.shiftright("slot", 15).alias("block"))
-        .agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND(32767)).alias("bits"))
-    )
-    wanted = bytearray(1 << (FILTER_BITS - 3))
-    for block, bits in blocks.collect():
-        wanted[block * 4096 : (block + 1) * 4096] = bits
-    found = _windows(docs, "doc_id", window, bytes(wanted)).drop("n_windows").distinct()
+    wanted = bitmap_of(questions, "window", FILTER_BITS)
+    found = _windows(docs, "doc_id", window, wanted).drop("n_windows").distinct()
     asked = questions.select(
         "item_id", "window", "n_windows", F.col("at").alias("item_at"), F.col("values").alias("item_values")
     )
