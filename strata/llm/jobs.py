@@ -62,7 +62,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every passage of 35 words that stands anywhere else too, and digest what is left."""
     kept = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), window=35)
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    words = F.regexp_replace(F.regexp_replace("kept", r"[ \t-\r]+", " "), "^ | $", "")
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

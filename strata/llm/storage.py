@@ -3,22 +3,35 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the session's checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, which a cluster's executors share.
 
-    The folder is the one that ``spark.checkpoint.dir`` names, which a cluster's
-    executors share. Only a local session may go without that setting.
+    Only a local session may go without that setting.
     """
-    context = rows.sparkSession.sparkContext
+    context = spark.sparkContext
+    folder = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="strata-checkpoints-")
     if context.getCheckpointDir() is None:
-        folder = context.getConf().get("spark.checkpoint.dir")
-        if folder is None:
-            if not context.master.startswith("local["):
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="strata-checkpoints-")
         context.setCheckpointDir(folder)
+    return folder
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them in the shared folder while they are used."""
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a Parquet table of its own in the shared folder, and read it back."""
+    path = f"{shared_folder(rows.sparkSession)}/tables/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)

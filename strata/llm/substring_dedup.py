@@ -174,14 +174,29 @@ def _recurring(shard: pa.Table, window: int) -> pa.Table:
     return taken.append_column("end", pa.array(lasts.astype(np.int32)))
 
 
+def _without(text: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int]:
+    """The text without the words in ``spans``, and how many those are."""
+    starts = split_words(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)])).starts.tolist()
+    starts.append(len(text))
+    parts, at, removed = [], 0, 0
+    for span in sorted(spans, key=lambda span: span["first"]):
+        first = max(at, span["first"])
+        if span["end"] > first:
+            parts.append(text[starts[at] if at else 0 : starts[first]])
+            removed += span["end"] - first
+            at = span["end"]
+    return b"".join([*parts, text[starts[at] :]]), removed
+
+
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove every word that lies in a run of ``window`` words found anywhere else too.
 
     Words are runs of characters other than ASCII white space, compared as they
     stand. All copies of a passage go, the first included. Returns the columns
-    of ``docs`` with ``n_words``, ``n_removed`` and ``kept``, the remaining words
-    joined by single spaces; own columns of these names are replaced. Null and
-    empty texts have no words. Every row of ``docs`` gives one row.
+    of ``docs`` with ``n_words``, ``n_removed`` and ``kept``, the text without
+    these words and the white space after them; own columns of these names are
+    replaced. Null and empty texts have no words. Every row of ``docs`` gives
+    one row.
     """
     spans = repeated_spans(docs, window)
     # The spans of one text are no more than its words.
@@ -192,12 +207,11 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         for texts, found in columns:
             rows = []
             for text, places in zip(texts, found, strict=True):
-                words = (text.as_py() or "").encode().split()
-                kept = np.ones(len(words), dtype=bool)
-                for place in places.as_py() or ():
-                    kept[place["first"] : place["end"]] = False
-                left = [word for word, stays in zip(words, kept.tolist(), strict=True) if stays]
-                rows.append({"n_words": len(words), "n_removed": len(words) - len(left), "kept": b" ".join(left).decode()})
+                text = (text.as_py() or "").encode()
+                count, removed = len(text.split()), 0
+                if places.is_valid:
+                    text, removed = _without(text, places.as_py())
+                rows.append({"n_words": count, "n_removed": removed, "kept": text.decode()})
             yield pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))
 
     cut.__annotations__ = {"columns": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
