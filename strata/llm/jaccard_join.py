@@ -2,10 +2,10 @@
 
 Sets are equal or similar. Equal ones are one node from the start. Similar ones
 must share one of the first few shingles in an order that all sets follow, with
-the corpus's most frequent shingles last. Sets are first compared with two
-leaders of each shared shingle, which joins large families of near copies by a
-number of pairs that grows with their members. What is left between different
-groups is searched with signature trees, so no link is missed.
+the corpus's most frequent shingles last. Each set is first compared with one
+leader, which joins large families of near copies by no more pairs than they
+have members. What is left between different groups is searched with signature
+trees, so no link is missed.
 """
 
 from __future__ import annotations
@@ -125,12 +125,11 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
         return hashes[order][chosen].view(np.int64), set_ids(hashes, first)[text][chosen], sizes[text][chosen]
 
     schema = "shingle long, set long, size long"
-    own = F.struct("set", "size")
     shared = stored(
         _read(texts, shingle, firsts, schema)
         .groupBy("shingle")
-        .agg(F.min(own).alias("low"), F.max(own).alias("high"))
-        .where("low.set != high.set")
+        .agg(F.min("set").alias("low"), F.max("set").alias("high"))
+        .where("low != high")
     )
     wanted = docs.sparkSession.sparkContext.broadcast(bitmap_of(shared, "shingle"))
 
@@ -143,11 +142,11 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
         _read(texts, shingle, meeting, schema).distinct().join(shared.select("shingle"), "shingle", "left_semi")
     )
 
-    led = rows.join(shared, "shingle").select("set", "size", F.explode(F.array("low", "high")).alias("leader"))
-    close = (100 * F.col("size") >= percent * F.col("leader.size")) & (100 * F.col("leader.size") >= percent * F.col("size"))
-    pairs = led.where(close & (F.col("set") != F.col("leader.set"))).select(
-        F.least("set", "leader.set").alias("a"), F.greatest("set", "leader.set").alias("b")
-    )
+    # Each set is first compared with one leader, the one it shares most shingles with.
+    led = rows.join(shared, "shingle").select("set", F.explode(F.array("low", "high")).alias("leader"))
+    led = led.where("set != leader").groupBy("set", "leader").count()
+    led = led.groupBy("set").agg(F.max(F.struct("count", "leader"))["leader"].alias("leader"))
+    pairs = led.select(F.least("set", "leader").alias("a"), F.greatest("set", "leader").alias("b"))
     roots = connected_components(_verified(texts, sets, pairs.distinct(), shingle, percent))
 
     grouped = rows.join(roots, rows["set"] == roots["node"], "left")
@@ -207,7 +206,7 @@ def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int,
         return own[kept], [hashes[first[i] : first[i + 1]].view(np.int64) for i in kept]
 
     full = _read(texts, shingle, whole, "set long, shingles array<long>")
-    full = stored(full.groupBy("set").agg(F.first("shingles").alias("shingles")))
+    full = full.groupBy("set").agg(F.first("shingles").alias("shingles"))
     side = lambda name: full.select(F.col("set").alias(name), F.col("shingles").alias(f"{name}_shingles"))
     overlap = F.size(F.array_intersect("a_shingles", "b_shingles"))
     union = F.size("a_shingles") + F.size("b_shingles") - overlap
