@@ -30,6 +30,8 @@ FREQUENT = 10_000
 #: Rows of shared shingles that one task searches at a time.
 SHARD_ROWS = 100_000
 
+#: 64-bit words of the bitmaps in signature trees. Single sets also have a wider bitmap,
+#: of four bits or more for each shingle, which folds to this one.
 SIGNATURE_WORDS = 8
 
 
@@ -73,6 +75,30 @@ def _read(docs: DataFrame, size: int, rows: Callable, schema: str) -> DataFrame:
     return docs.select("text").mapInArrow(read, schema)
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    width = 64 * SIGNATURE_WORDS
+    while width < 4 * len(shingles):
+        width *= 2
+    marks = np.zeros(width, dtype=bool)
+    marks[(shingles >> np.uint64(20)) % np.uint64(width)] = True
+    return np.packbits(marks, bitorder="little").view(np.uint64)
+
+
+def _folded(bitmap: np.ndarray, words: int) -> np.ndarray:
+    return np.bitwise_or.reduce(bitmap.reshape(-1, words), axis=0)
+
+
+def _may_be_similar(a: dict, b: dict, percent: int) -> bool:
+    """Whether two sets' bitmaps leave room for the similarity. An unshared bit is an unshared shingle."""
+    left, right = (np.frombuffer(side["wide"], dtype=np.uint64) for side in (a, b))
+    words = min(len(left), len(right))
+    left, right = _folded(left, words), _folded(right, words)
+    most = min(
+        a["size"] - int(np.bitwise_count(left & ~right).sum()), b["size"] - int(np.bitwise_count(right & ~left).sum())
+    )
+    return (100 + percent) * most >= percent * (a["size"] + b["size"])
+
+
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id``, the text's set and its size, and the set's bitmap."""
 
@@ -81,17 +107,16 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
             for start, data, bounds in text_slices(batch.column(1)):
                 hashes, first = shingle_sets(data, bounds, size)
                 count = len(bounds) - 1
-                text = np.repeat(np.arange(count), np.diff(first))
-                marks = np.zeros((count, 64 * SIGNATURE_WORDS), dtype=bool)
-                marks[text, (hashes >> np.uint64(20)) % np.uint64(64 * SIGNATURE_WORDS)] = True
-                bits = [row.tobytes() for row in np.packbits(marks, axis=1, bitorder="little")]
+                wide = [_bitmap(hashes[first[i] : first[i + 1]]) for i in range(count)]
+                bits = [_folded(part, SIGNATURE_WORDS).tobytes() for part in wide]
+                columns = set_ids(hashes, first), np.diff(first), bits, [part.tobytes() for part in wide]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, count), *map(pa.array, (set_ids(hashes, first), np.diff(first), bits))],
-                    ["doc_id", "set", "size", "bits"],
+                    [batch.column(0).slice(start, count), *map(pa.array, columns)],
+                    ["doc_id", "set", "size", "bits", "wide"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, set long, size long, bits binary")
+    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, set long, size long, bits binary, wide binary")
 
 
 def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -105,7 +130,8 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     """
     texts = docs.select("text")
     members = stored(_signatures(docs, shingle))
-    sets = stored(members.where("size > 0").groupBy("set").agg(F.first("size").alias("size"), F.first("bits").alias("bits")))
+    sets = members.where("size > 0").groupBy("set").agg(*(F.first(name).alias(name) for name in ("size", "bits", "wide")))
+    sets = stored(sets)
 
     def often(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
         # The order begins with small hashes, so that only these need to be told apart.
@@ -154,7 +180,7 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     several = grouped.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     apart = stored(grouped.join(several.select("shingle"), "shingle", "left_semi"))
     shards = 1 + apart.count() // SHARD_ROWS
-    searched = apart.join(sets, "set").groupBy(F.pmod("shingle", F.lit(shards)).alias("shard"))
+    searched = apart.join(sets.drop("wide"), "set").groupBy(F.pmod("shingle", F.lit(shards)).alias("shard"))
 
     def search(shard: pa.Table) -> pa.Table:
         column = lambda name: shard[name].to_numpy()
@@ -180,21 +206,13 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
 
 def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs of sets that are really similar: first by their bitmaps, then by their shingles."""
-    bits = lambda side: sets.select(F.col("set").alias(side), F.struct("size", "bits").alias(f"{side}_set"))
+    bits = lambda side: sets.select(F.col("set").alias(side), F.struct("size", "wide").alias(f"{side}_set"))
 
     def may(sides: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sides:
-            (a_size, a), (b_size, b) = (
-                (
-                    batch.column(name).field("size").to_numpy(),
-                    np.frombuffer(b"".join(batch.column(name).field("bits").to_pylist()), dtype=np.uint64).reshape(-1, SIGNATURE_WORDS),
-                )
-                for name in ("a_set", "b_set")
-            )
-            count = lambda words: np.bitwise_count(words).sum(axis=1, dtype=np.int64)
-            most = np.minimum(a_size - count(a & ~b), b_size - count(b & ~a))
-            enough = (100 + percent) * most >= percent * (a_size + b_size)
-            yield batch.select(["a", "b"]).filter(pa.array(enough))
+            both = zip(batch.column("a_set").to_pylist(), batch.column("b_set").to_pylist(), strict=True)
+            kept = pa.array([_may_be_similar(a, b, percent) for a, b in both], pa.bool_())
+            yield batch.select(["a", "b"]).filter(kept)
 
     likely = stored(pairs.join(bits("a"), "a").join(bits("b"), "b").mapInArrow(may, "a long, b long"))
     ids = likely.select(F.explode(F.array("a", "b")).alias("set"))
