@@ -69,7 +69,8 @@ def _read(docs: DataFrame, size: int, rows: Callable, schema: str) -> DataFrame:
         for batch in batches:
             for start, data, bounds in text_slices(batch.column(0)):
                 columns = rows(*shingle_sets(data, bounds, size))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names)
+                columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in columns]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     names = [part.split()[0] for part in schema.split(", ")]
     return docs.select("text").mapInArrow(read, schema)
@@ -218,10 +219,11 @@ def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int,
     ids = likely.select(F.explode(F.array("a", "b")).alias("set"))
     wanted = texts.sparkSession.sparkContext.broadcast(bitmap_of(ids, "set"))
 
-    def whole(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    def whole(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         own = set_ids(hashes, first)
         kept = np.flatnonzero(held(wanted.value, own) & (np.diff(first) > 0))
-        return own[kept], [hashes[first[i] : first[i + 1]].view(np.int64) for i in kept]
+        parts = [hashes[first[i] : first[i + 1]].view(np.int64) for i in kept]
+        return own[kept], pa.array(parts, pa.list_(pa.int64()))
 
     full = _read(texts, shingle, whole, "set long, shingles array<long>")
     full = full.groupBy("set").agg(F.first("shingles").alias("shingles"))

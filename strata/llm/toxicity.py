@@ -136,21 +136,24 @@ def _weigh(texts: list[str | None], toxic: list[bool], rows: list[int]) -> dict[
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope (never negative) and bias of a lightly smoothed one-variable logistic fit."""
+    """Slope (never negative, drawn towards a half) and bias of a one-variable logistic fit."""
     slope, bias = 0.5, -2.0
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(slope * x + bias, -30, 30)))
         spread = chance * (1 - chance) + 1e-6
         rest = chance - y
-        gradient = np.array([rest @ x + 0.1 * slope, rest.sum()])
+        gradient = np.array([rest @ x + 0.1 * (slope - 0.5), rest.sum()])
         curve = np.array([[spread @ (x * x) + 0.1, spread @ x], [spread @ x, spread.sum() + 0.1]])
         step = np.clip(np.linalg.solve(curve, gradient), -1, 1)
         slope, bias = slope - step[0], bias - step[1]
     return max(0.0, float(slope)), float(bias)
 
 
-def fit_on_texts(texts: list[str | None], toxic: list[bool]) -> ToxicityModel:
-    """Fit on a few thousand texts. The odds come from texts that the weights have not seen."""
+def fit_on_texts(texts: list[str | None], toxic: list[bool], share: float | None = None) -> ToxicityModel:
+    """Fit on a few thousand texts, where ``share`` of all labelled texts are toxic.
+
+    The odds of a label come from texts that the weights have not seen.
+    """
     halves = [[i for i in range(len(texts)) if i % 2 == part] for part in (0, 1)]
     surprise = np.zeros(len(texts))
     for seen, unseen in (halves, halves[::-1]):
@@ -162,6 +165,9 @@ def fit_on_texts(texts: list[str | None], toxic: list[bool]) -> ToxicityModel:
     model.calibrate([text for text, label in zip(texts, toxic, strict=True) if not label])
     if 0 < sum(toxic) < len(toxic):
         model.slope, model.bias = _logistic(surprise, np.array(toxic, dtype=float))
+        if share is not None and 0 < share < 1:
+            # The sample holds more toxic texts than the corpus.
+            model.bias += math.log(share / (1 - share)) - math.log(sum(toxic) / (len(toxic) - sum(toxic)))
     return model
 
 
@@ -172,10 +178,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = 2000)
     labels and ids are left out; with no labelled text, every score is low.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null")
-    known = sample_per_label(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id", "toxic", rows_per_label)
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = known.agg(F.avg("toxic")).first()[0]
+    known = sample_per_label(known, "doc_id", "toxic", rows_per_label)
     # The labels are a bounded sample, so that sending them to every task is safe.
     rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").orderBy("doc_id").select("text", "toxic").toArrow()
-    return fit_on_texts(rows["text"].to_pylist(), [x == 1 for x in rows["toxic"].to_pylist()])
+    return fit_on_texts(rows["text"].to_pylist(), [x == 1 for x in rows["toxic"].to_pylist()], share)
 
 
 def toxic_passages(text: Column, model: ToxicityModel) -> Column:
