@@ -535,9 +535,9 @@ LINE_TOTAL_CHECK_SQL = with_steps(
     ["bronze_order_items"],
     "SELECT order_item_id, quantity, unit_price, line_total, computed_line_total, "
     f"computed_line_total = {_money('line_total')} AS matches FROM ("
-    "SELECT *, CASE WHEN quantity > 0 AND price IS NOT NULL AND price >= 0 "
-    "THEN TRY_CAST(quantity * price AS DECIMAL(18,2)) END AS computed_line_total FROM ("
-    f"SELECT *, {_money('unit_price')} AS price FROM bronze_order_items))",
+    "SELECT *, CASE WHEN quantity > 0 AND unit_price >= 0 "
+    "THEN TRY_CAST(CAST(quantity AS DECIMAL(10,0)) * price AS DECIMAL(18,2)) END AS computed_line_total FROM ("
+    "SELECT *, TRY_CAST(TRY_CAST(unit_price AS VARCHAR) AS DECIMAL(27,10)) AS price FROM bronze_order_items))",
 )
 
 DUPLICATE_ORDER_EVENTS_SQL = with_steps(

@@ -33,6 +33,7 @@ _FLOATING_TYPES = ("FLOAT", "DOUBLE")
 
 # Internal columns used while decoding.
 _JSON = "_json"
+_END = "_end_of_line"
 _JSON_VALUES = "_json_values"
 _RESCUED_DECLARED = "_rescued_declared"
 _JSON_TEXT = "_json_text"
@@ -61,16 +62,21 @@ def typed_value(v: Column, kind: str) -> Column:
 
 
 def json_values(line: Column, value_type: str = "variant") -> Column:
-    """The line parsed as the elements of ``[line]``: exactly one map when the
-    line is a single JSON object, anything else otherwise. One parse tells
-    both whether the line is one object and what it holds."""
-    wrapped = F.concat(F.lit("["), line, F.lit("]"))
-    return F.from_json(wrapped, f"array<map<string,{value_type}>>")
+    """The line parsed as the elements of an array that ends with a marker.
+
+    A line that closes the array itself hides the marker, so that text after
+    an object is noticed. One parse tells both whether the line is one object
+    and what it holds.
+    """
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END}":null}}]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(wrapped, f"array<map<string,{value_type}>>", strict)
 
 
 def single_object(values: Column) -> Column:
     """The object of a :func:`json_values` result, or NULL if it was not one."""
-    return F.when(F.size(values) == 1, F.element_at(values, 1))
+    marked = (F.size(values) == 2) & F.map_contains_key(F.try_element_at(values, F.lit(2)), _END)
+    return F.when(marked, F.try_element_at(values, F.lit(1)))
 
 
 def json_object_map(line: Column, value_type: str = "variant") -> Column:

@@ -91,9 +91,11 @@ def full_name(first: Column | str, last: Column | str) -> Column:
 
 
 def line_amount(quantity: Column | str, unit_price: Column | str) -> Column:
-    """Quantity times two-place unit price, as money; NULL when either is
-    missing, the quantity is not above zero or the price is negative."""
-    q = _col(quantity)
-    p = money(unit_price)
-    valid = q.isNotNull() & (q > 0) & p.isNotNull() & (p >= 0)
-    return F.when(valid, (q.cast("decimal(10,0)") * p).try_cast(MONEY_TYPE))
+    """Quantity times unit price in its shortest decimal form, rounded half up once.
+
+    NULL when either is missing, the quantity is not above zero, the price is
+    negative, or the amount has more than sixteen integer digits.
+    """
+    q, price = _col(quantity), _col(unit_price)
+    exact = q.cast("decimal(10,0)") * price.try_cast("decimal(27,10)")
+    return F.when((q > 0) & (price >= 0), exact.try_cast(MONEY_TYPE))

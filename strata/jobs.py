@@ -10,6 +10,8 @@ lakehouse incrementally keep their files under the session's
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import checks, scan
@@ -172,8 +174,9 @@ def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.product_price_changes(model(spark, source_dir).silver_products_versioned)
 
 
-def mask_customer_pii(spark: SparkSession, source_dir: str) -> DataFrame:
-    return privacy.mask_customer_pii(model(spark, source_dir).dim_customer)
+def mask_customer_pii(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
+    """Masked customers. Give a secret ``salt`` to compare hashes between runs; else each run has its own."""
+    return privacy.mask_customer_pii(model(spark, source_dir).dim_customer, salt or secrets.token_hex(32))
 
 
 # --- audits ------------------------------------------------------------------

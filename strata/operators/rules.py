@@ -7,7 +7,7 @@ one bad record gets exactly one reason.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,13 +54,13 @@ def rejected_rows(labelled: DataFrame, quarantined_at: Column | None = None) ->
 
 @dataclass(frozen=True)
 class Expectation:
-    """A named SQL predicate rows must satisfy; a NULL result is a failure."""
+    """A named condition rows must satisfy; a NULL result is a failure."""
 
     name: str
-    condition: str
+    condition: Callable[[], Column]
 
     def holds(self) -> Column:
-        return F.coalesce(F.expr(self.condition), F.lit(False))
+        return F.coalesce(self.condition(), F.lit(False))
 
 
 def expect_or_drop(df: DataFrame, expectation: Expectation) -> DataFrame:

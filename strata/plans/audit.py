@@ -165,15 +165,15 @@ def order_validity(bronze_orders: DataFrame) -> DataFrame:
 
 
 def line_total_check(bronze_order_items: DataFrame, strict: bool = False) -> DataFrame:
-    """Recompute each raw line total as quantity times two-place price and
+    """Recompute each raw line total as quantity times unit price and
     compare it with the sent total; with ``strict`` a bad line fails the job."""
     computed = line_amount("quantity", "unit_price")
     if strict:
         bad = (
             F.col("quantity").isNull()
             | (F.col("quantity") <= 0)
-            | money("unit_price").isNull()
-            | (money("unit_price") < 0)
+            | F.col("unit_price").isNull()
+            | (F.col("unit_price") < 0)
         )
         computed = F.when(
             bad,

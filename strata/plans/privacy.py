@@ -54,8 +54,13 @@ def email_hash(email: Column, salt: str) -> Column:
     return F.when(email.isNotNull(), F.sha2(F.concat(F.lit(salt), F.lower(F.trim(email))), 256))
 
 
-def mask_customer_pii(dim_customer: DataFrame, salt: str = "") -> DataFrame:
-    """The customer dimension with names and emails masked, one row per customer."""
+def mask_customer_pii(dim_customer: DataFrame, salt: str) -> DataFrame:
+    """The customer dimension with names and emails masked, one row per customer.
+
+    The salt must be secret: without one, a list of addresses reverses the hashes.
+    """
+    if not salt.strip():
+        raise ValueError("masking needs a secret salt")
     email = F.col("email")
     return dim_customer.select(
         "customer_id",

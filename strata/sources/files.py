@@ -96,7 +96,9 @@ def _file_writer(root: str):
                         results.append((path, False))
                     else:
                         filesystem.create_dir(final.rsplit("/", 1)[0], recursive=True)
-                        tmp = f"{final}.{uuid.uuid4().hex}.tmp"
+                        # Spark's readers skip names that begin with an underscore.
+                        folder, name = final.rsplit("/", 1)
+                        tmp = f"{folder}/_{name}.{uuid.uuid4().hex}"
                         current = (path, filesystem.open_output_stream(tmp), tmp, final, group["landed_at"].iloc[0])
                         results.append((path, True))
                 stream = current[1]

@@ -25,7 +25,7 @@ from strata.streaming.workspace import Workspace
 log = logging.getLogger(__name__)
 
 # Landing days per refresh when replaying a history of landing files.
-DEFAULT_DAYS_PER_REFRESH = 120
+DEFAULT_DAYS_PER_REFRESH = 1
 
 
 def landing_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -103,7 +103,11 @@ def _crash_then_resume(lake: Lakehouse) -> None:
     try:
         lake.refresh()
     except Exception as exc:
+        if SimulatedCrash.__name__ not in str(exc):
+            raise
         log.info("refresh stopped part-way: %s", exc)
+    else:
+        raise AssertionError("the refresh was meant to stop part-way")
     finally:
         lake.fault = None
     lake.refresh()

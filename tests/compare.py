@@ -37,7 +37,7 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
-        return str(v.quantize(decimal.Decimal("0.01"))) if v == v.to_integral_value() or True else v
+        return str(v.normalize() + 0)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

@@ -1,7 +1,7 @@
 """A small retail scenario in three landing batches, built as landing tables.
 
-Customers, products, orders and lines are made up for the tests; the expected
-results are derived by hand in the tests that use them.
+All records are made up for the tests: a customer who moves, an order sent twice,
+a late one, a cancelled one, and records without an id.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_LANDED = {
-    1: dt.datetime(2026, 1, 17, 2, 0, tzinfo=dt.timezone.utc),
-    2: dt.datetime(2026, 2, 13, 2, 0, tzinfo=dt.timezone.utc),
-    3: dt.datetime(2026, 3, 2, 2, 0, tzinfo=dt.timezone.utc),
+    1: dt.datetime(2026, 3, 4, 2, 0, tzinfo=dt.timezone.utc),
+    2: dt.datetime(2026, 4, 7, 2, 0, tzinfo=dt.timezone.utc),
+    3: dt.datetime(2026, 5, 3, 2, 0, tzinfo=dt.timezone.utc),
 }
 
 
@@ -46,60 +46,43 @@ def _item(iid, oid, pid, price):
 
 
 SEED = {
+    # K-1 moves from Tucson to Reno; one record has no id.
     "customers": {
         1: [
-            _customer("C001", "Denver", "CO", "West", "01-03"),
-            _customer("C002", "Austin", "TX", "South", "01-05"),
-            _customer("C003", "Seattle", "WA", "West", "01-06"),
-            _customer(None, "Unknown", "XX", "Unknown", "01-06", email="not-an-email"),
-        ],
-        2: [
-            _customer("C002", "Dallas", "TX", "South", "02-10"),
-            _customer("C004", "Chicago", "IL", "Midwest", "02-01"),
-            _customer("C005", "Boston", "MA", "Northeast", "02-04"),
+            _customer("K-1", "Tucson", "AZ", "West", "02-20"),
+            _customer("K-2", "Macon", "GA", "South", "02-21"),
+            _customer(None, "Nowhere", "XX", "South", "02-22"),
         ],
+        2: [_customer("K-1", "Reno", "NV", "West", "04-01"), _customer("K-3", "Akron", "OH", "Midwest", "04-02")],
         3: [],
     },
     "products": {
-        1: [
-            _product("P100", "Footwear", 129.99),
-            _product("P101", "Accessories", 34.50),
-            _product("P102", "Climbing", 29.95),
-            _product("P103", "Outerwear", 179.00),
-        ],
-        2: [_product("P104", "Accessories", 49.99), _product("P105", "Packs", 109.00)],
+        1: [_product("T-1", "Lighting", 12.00), _product("T-2", "Furniture", 80.25)],
+        2: [_product("T-3", "Furniture", 45.10)],
         3: [],
     },
+    # N-2 is cancelled, N-3 is sent twice, N-4 arrives a month late, N-9 has no customer.
     "orders": {
         1: [
-            _order("O1001", "C001", "01-10", "SHIPPED", 164.49),
-            _order("O1002", "C002", "01-12", "DELIVERED", 209.95),
-            _order("O1003", "C003", "01-15", "CANCELLED", 29.95),
-            _order("BAD001", None, "01-16", "UNKNOWN", -50.00),
+            _order("N-1", "K-1", "03-02", "DELIVERED", 104.25),
+            _order("N-2", "K-2", "03-02", "CANCELLED", 12.00),
+            _order("N-9", None, "03-03", "SHIPPED", 5.00),
         ],
         2: [
-            _order("O1004", "C002", "02-11", "SHIPPED", 49.99),
-            _order("O1004", "C002", "02-11", "SHIPPED", 49.99),
-            _order("O1005", "C004", "02-12", "PROCESSING", 138.95),
-            _order("O1006", "C005", "01-20", "DELIVERED", 179.00),
+            _order("N-3", "K-3", "04-05", "SHIPPED", 45.10),
+            _order("N-3", "K-3", "04-05", "SHIPPED", 45.10),
+            _order("N-4", "K-1", "03-02", "PROCESSING", 25.75),
         ],
-        3: [_order("O1007", "C001", "03-01", "DELIVERED", 34.50)],
+        3: [_order("N-5", "K-2", "05-01", "SHIPPED", 80.25)],
     },
     "order_items": {
         1: [
-            _item("OI001", "O1001", "P100", 129.99),
-            _item("OI002", "O1001", "P101", 34.50),
-            _item("OI003", "O1002", "P103", 179.00),
-            _item("OI004", "O1002", "P102", 29.95),
-            _item("OI005", "O1003", "P102", 29.95),
-        ],
-        2: [
-            _item("OI006", "O1004", "P104", 49.99),
-            _item("OI007", "O1005", "P105", 109.00),
-            _item("OI008", "O1005", "P102", 29.95),
-            _item("OI009", "O1006", "P103", 179.00),
+            _item("L-1", "N-1", "T-1", 24.00),
+            _item("L-2", "N-1", "T-2", 80.25),
+            _item("L-3", "N-2", "T-1", 12.00),
         ],
-        3: [_item("OI010", "O1007", "P101", 34.50)],
+        2: [_item("L-4", "N-3", "T-3", 45.10), _item("L-5", "N-4", "T-1", 25.75)],
+        3: [_item("L-6", "N-5", "T-2", 80.25)],
     },
 }
 

@@ -56,6 +56,7 @@ def test_rescued_data_holds_undeclared_and_ill_typed_raw_values(spark):
 
 def test_lines_that_are_not_one_object_are_rescued_whole(spark):
     lines = ['{"s":"trunc', "export interrupted", '[{"s":"x"}]', '"x"', "42", '{"s":"x"}{"s":"y"}']
+    lines += ["{'s':'x'}", '{"d":NaN}', '{"s":"x"}]', '{"s":"x"}] junk', '{"s":"x"},{"s":"y"}', '{"s":"x"},{"s":"y"}]']
     rows = decode(spark, lines)
     for n, line in enumerate(lines):
         assert rows[n][JSON_OBJECT_FLAG] is False

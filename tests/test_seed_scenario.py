@@ -6,7 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 import seed
+from strata.operators.rules import expect_or_drop
 from strata.plans.model import LakehouseModel
+from strata.plans.silver import VALID_PRODUCT
 
 D = Decimal
 
@@ -15,48 +17,42 @@ def daily(model):
     return {r["order_date"]: tuple(r)[1:] for r in model.gold_daily_sales.collect()}
 
 
+def customers(model):
+    rows = model.gold_customer_metrics.collect()
+    return {r["customer_id"]: (r["order_count"], r["lifetime_value"], r["most_recent_order_date"]) for r in rows}
+
+
+def products(model):
+    rows = model.gold_product_performance.collect()
+    return {r["product_id"]: (r["units_sold"], r["order_count"], r["revenue"]) for r in rows}
+
+
 def test_batches_one_and_two(spark):
     m = LakehouseModel(seed.landing_tables(spark, batches=(1, 2)))
-    assert m.bronze("customers").count() == 7
-    assert m.silver_customers.count() == 6
-    assert m.quarantine_customers.count() == 1
-    assert m.bronze("orders").count() == 8
-    assert m.silver_orders.count() == 6
+    assert (m.bronze("customers").count(), m.silver_customers.count(), m.quarantine_customers.count()) == (5, 4, 1)
+    assert (m.bronze("orders").count(), m.silver_orders.count(), m.silver_order_items.count()) == (6, 4, 5)
     assert [r[0] for r in m.quarantine_orders.select("_validation_error").collect()] == ["missing_customer_id"]
-    assert m.silver_order_items.count() == 9
-    dims = {r["customer_id"]: r for r in m.dim_customer.collect()}
-    assert len(dims) == 5 and dims["C002"]["city"] == "Dallas"
-
+    assert {r["customer_id"]: r["city"] for r in m.dim_customer.collect()} == {"K-1": "Reno", "K-2": "Macon", "K-3": "Akron"}
     assert daily(m) == {
-        dt.date(2026, 1, 10): (1, 1, D("164.49"), D("164.49")),
-        dt.date(2026, 1, 12): (1, 1, D("209.95"), D("209.95")),
-        dt.date(2026, 1, 20): (1, 1, D("179.00"), D("179.00")),
-        dt.date(2026, 2, 11): (1, 1, D("49.99"), D("49.99")),
-        dt.date(2026, 2, 12): (1, 1, D("138.95"), D("138.95")),
-    }
-    metrics = {r["customer_id"]: (r["order_count"], r["lifetime_value"], r["most_recent_order_date"]) for r in m.gold_customer_metrics.collect()}
-    assert metrics == {
-        "C001": (1, D("164.49"), dt.date(2026, 1, 10)),
-        "C002": (2, D("259.94"), dt.date(2026, 2, 11)),
-        "C003": (0, D("0.00"), None),
-        "C004": (1, D("138.95"), dt.date(2026, 2, 12)),
-        "C005": (1, D("179.00"), dt.date(2026, 1, 20)),
+        dt.date(2026, 3, 2): (2, 1, D("130.00"), D("65.00")),
+        dt.date(2026, 4, 5): (1, 1, D("45.10"), D("45.10")),
     }
-    perf = {r["product_id"]: (r["units_sold"], r["order_count"], r["revenue"]) for r in m.gold_product_performance.collect()}
-    assert perf == {
-        "P100": (1, 1, D("129.99")),
-        "P101": (1, 1, D("34.50")),
-        "P102": (2, 2, D("59.90")),
-        "P103": (2, 2, D("358.00")),
-        "P104": (1, 1, D("49.99")),
-        "P105": (1, 1, D("109.00")),
+    assert customers(m) == {
+        "K-1": (2, D("130.00"), dt.date(2026, 3, 2)),
+        "K-2": (0, D("0.00"), None),
+        "K-3": (1, D("45.10"), dt.date(2026, 4, 5)),
     }
+    assert products(m) == {"T-1": (2, 2, D("49.75")), "T-2": (1, 1, D("80.25")), "T-3": (1, 1, D("45.10"))}
 
 
-def test_third_batch_adds_a_day_and_moves_a_customer(spark):
+def test_third_batch_adds_a_day(spark):
     m = LakehouseModel(seed.landing_tables(spark, batches=(1, 2, 3)))
-    assert daily(m)[dt.date(2026, 3, 1)] == (1, 1, D("34.50"), D("34.50"))
-    metrics = {r["customer_id"]: (r["order_count"], r["lifetime_value"], r["most_recent_order_date"]) for r in m.gold_customer_metrics.collect()}
-    assert metrics["C001"] == (2, D("198.99"), dt.date(2026, 3, 1))
-    perf = {r["product_id"]: (r["units_sold"], r["order_count"], r["revenue"]) for r in m.gold_product_performance.collect()}
-    assert perf["P101"] == (2, 2, D("69.00"))
+    assert daily(m)[dt.date(2026, 5, 1)] == (1, 1, D("80.25"), D("80.25"))
+    assert customers(m)["K-2"] == (1, D("80.25"), dt.date(2026, 5, 1))
+    assert products(m)["T-2"] == (2, 2, D("160.50"))
+
+
+def test_expectation_drops_products_that_break_it(spark):
+    rows = [("T-1", "Lamp", 1.0), ("T-2", " ", 1.0), (None, "Desk", 1.0), ("T-4", "Chair", -1.0), ("T-5", "Rug", None)]
+    table = spark.createDataFrame(rows, "product_id string, product_name string, unit_price double")
+    assert [r["product_id"] for r in expect_or_drop(table, VALID_PRODUCT).collect()] == ["T-1"]

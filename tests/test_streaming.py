@@ -26,7 +26,7 @@ def test_refresh_per_batch_restates_and_reruns_add_nothing(spark):
         land_json_batches(seed.landing_tables(spark, batches=(batch,)), ws.landing_root)
         lake.refresh()
     daily = {r["order_date"]: r["revenue"] for r in lake.read("gold_daily_sales").collect()}
-    assert daily[dt.date(2026, 1, 20)] == Decimal("179.00")  # the late order restated its day
+    assert daily[dt.date(2026, 3, 2)] == Decimal("130.00")  # the late order restated its day
     before = counts(lake)
     expected = LakehouseModel(seed.landing_tables(spark, batches=(1, 2)))
     assert before == {t: expected.table(t).count() for t in TABLE_NAMES}
@@ -34,11 +34,11 @@ def test_refresh_per_batch_restates_and_reruns_add_nothing(spark):
     assert not result.changed and counts(lake) == before
     log = {(r["entity"], r["rule"]): r for r in lake.expectation_log().groupBy("entity", "rule").sum("evaluated", "failed").withColumnsRenamed({"sum(evaluated)": "evaluated", "sum(failed)": "failed"}).collect()}
     assert log[("orders", "missing_customer_id")]["failed"] == 1
-    assert log[("orders", "missing_order_id")]["evaluated"] == 8
+    assert log[("orders", "missing_order_id")]["evaluated"] == 6
     land_json_batches(seed.landing_tables(spark, batches=(3,)), ws.landing_root)
     lake.refresh()
     metrics = {r["customer_id"]: r for r in lake.read("gold_customer_metrics").collect()}
-    assert (metrics["C001"]["order_count"], metrics["C001"]["lifetime_value"]) == (2, Decimal("198.99"))
+    assert (metrics["K-2"]["order_count"], metrics["K-2"]["lifetime_value"]) == (1, Decimal("80.25"))
 
 
 def test_restart_after_a_crash_gives_the_same_tables(spark):
@@ -51,7 +51,7 @@ def test_restart_after_a_crash_gives_the_same_tables(spark):
     expected = LakehouseModel(seed.landing_tables(spark))
     assert counts(lake) == {t: expected.table(t).count() for t in TABLE_NAMES}
     silver = {r["order_id"]: r["_source_file"] for r in lake.read("silver_orders").collect()}
-    assert silver["O1004"].endswith("dt=2026-02-12/orders_000.json")
+    assert silver["N-3"].endswith("dt=2026-04-06/orders_000.json")
 
 
 def test_landing_files_are_byte_exact_and_never_rewritten(spark, tmp_path):
@@ -59,13 +59,24 @@ def test_landing_files_are_byte_exact_and_never_rewritten(spark, tmp_path):
     first = sorted(land_json_batches(landing, str(tmp_path)).collect())
     again = sorted(land_json_batches(landing, str(tmp_path)).collect())
     assert first == again
-    path = tmp_path / "landing/orders/dt=2026-01-16/orders_000.json"
+    path = tmp_path / "landing/orders/dt=2026-03-03/orders_000.json"
     lines = [r[3] for r in seed.landing_rows("orders", seed.SEED["orders"], (1,))]
     assert path.read_bytes() == "".join(line + "\n" for line in lines).encode("utf-8")
     row = [r for r in first if r["file_path"].startswith("landing/orders/")][0]
     assert row["bytes"] == os.path.getsize(path) and row["line_count"] == len(lines)
 
 
+def test_unfinished_landing_files_are_not_read(spark):
+    ws = Workspace.create(spark)
+    land_json_batches(seed.landing_tables(spark, batches=(1,)), ws.landing_root)
+    folder = f"{ws.landing_dir('orders')}/dt=2026-03-03".removeprefix("file:")
+    with open(f"{folder}/_orders_000.json.0a1b", "w") as left_over:
+        left_over.write('{"order_id":"N-1"')
+    lake = Lakehouse(spark, ws)
+    lake.refresh()
+    assert lake.read("bronze_orders").count() == 3
+
+
 def test_full_rebuild_matches_batch_model(spark, sf0001):
     got = {r["table_name"]: r["row_count"] for r in runs.full_rebuild(spark, sf0001).collect()}
     m = LakehouseModel.from_source(spark, sf0001)

@@ -80,6 +80,6 @@ def test_full_name_skips_nulls_only(spark):
 
 
 def test_line_amount(spark):
-    rows = [(3, 12.25), (0, 5.0), (-1, 5.0), (2, -0.01), (None, 1.0), (2, None), (1, 1e17)]
+    rows = [(3, 12.25), (0, 5.0), (-1, 5.0), (2, -0.01), (None, 1.0), (2, None), (1, 1e17), (2, 0.995), (1, -0.004)]
     got = [r[0] for r in spark.createDataFrame(rows, "q int, p double").select(line_amount("q", "p")).collect()]
-    assert got == [Decimal("36.75"), None, None, None, None, None, None]
+    assert got == [Decimal("36.75"), None, None, None, None, None, None, Decimal("1.99"), None]
