@@ -724,11 +724,13 @@ VALIDATE_LAKEHOUSE_SQL = with_steps(
 PAYMENT_METHOD_MIX_SQL = with_steps(
     ["fact_orders"],
     "SELECT order_date, payment_method, order_count, revenue, "
-    "CASE WHEN sum(revenue) OVER (PARTITION BY order_date) <> 0 THEN "
-    "CAST(round(revenue / sum(revenue) OVER (PARTITION BY order_date), 4) AS DECIMAL(5,4)) END AS revenue_share "
+    # In whole cents, so that halves round up exactly.
+    "CASE WHEN total <> 0 THEN CAST(((20000 * cents + total) // (2 * total)) / 10000 AS DECIMAL(5,4)) END AS revenue_share "
+    "FROM (SELECT *, CAST(revenue * 100 AS BIGINT) AS cents, "
+    "CAST(sum(revenue) OVER (PARTITION BY order_date) * 100 AS BIGINT) AS total "
     "FROM (SELECT order_date, payment_method, CAST(count(*) AS BIGINT) AS order_count, "
     "CAST(sum(order_total) AS DECIMAL(38,2)) AS revenue FROM fact_orders WHERE status <> 'CANCELLED' "
-    "GROUP BY order_date, payment_method)",
+    "GROUP BY order_date, payment_method))",
 )
 
 CUSTOMER_REGION_MOVES_SQL = with_steps(

@@ -116,7 +116,9 @@ def payment_method_mix(fact_orders: DataFrame) -> DataFrame:
         exact_sum("order_total").alias("revenue"),
     )
     day_total = F.sum("revenue").over(Window.partitionBy("order_date"))
-    share = F.when(day_total != 0, F.round(F.col("revenue") / day_total, 4))
+    # The narrower type leaves the quotient enough places to be rounded only once.
+    narrow = lambda amount: amount.try_cast("decimal(20,2)")
+    share = F.when(day_total != 0, F.round(narrow(F.col("revenue")) / narrow(day_total), 4))
     return per_method.select(
         "order_date", "payment_method", "order_count", "revenue",
         share.cast("decimal(5,4)").alias("revenue_share"),
