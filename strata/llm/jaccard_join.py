@@ -2,7 +2,8 @@
 
 Sets are equal or similar. Equal ones are one node from the start. Similar ones
 must share one of the first few shingles in an order that all sets follow, with
-the corpus's most frequent shingles last. Each set is first compared with one
+shingles of three texts or more last, so that passages that many texts quote do
+not make these meet. Each set is first compared with one
 leader, which joins large families of near copies by no more pairs than they
 have members. What is left between different groups is searched with signature
 trees, so no link is missed.
@@ -23,9 +24,9 @@ from strata.llm.signature_tree import possible_pairs
 from strata.llm.storage import stored
 from strata.llm.text import span_hashes, split_words, text_slices
 
-#: How many frequent shingles go to the end of the order. Any choice gives the same
-#: groups; without the commonest, fewer unrelated texts meet.
-FREQUENT = 10_000
+#: Shingles with hashes below this are counted. Orders begin with small hashes, so that
+#: these are nearly all that a set is searched by.
+COUNTED = np.uint64(1 << 62)
 
 #: Rows of shared shingles that one task searches at a time.
 SHARD_ROWS = 100_000
@@ -134,44 +135,35 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     sets = members.where("size > 0").groupBy("set").agg(*(F.first(name).alias(name) for name in ("size", "bits", "wide")))
     sets = stored(sets)
 
-    def often(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-        # The order begins with small hashes, so that only these need to be told apart.
-        found, counts = np.unique(hashes[hashes < np.uint64(1 << 62)], return_counts=True)
-        return found[counts > 2].view(np.int64), counts[counts > 2]
+    def early(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found, counts = np.unique(hashes[hashes < COUNTED], return_counts=True)
+        return found.view(np.int64), counts
 
-    frequent = _read(texts, shingle, often, "shingle long, count long").groupBy("shingle").agg(F.sum("count").alias("count"))
-    frequent = frequent.orderBy(F.desc("count"), "shingle").limit(FREQUENT).select("shingle").toArrow()["shingle"]
-    last = docs.sparkSession.sparkContext.broadcast(np.sort(frequent.to_numpy().view(np.uint64)))
+    repeated = _read(texts, shingle, early, "shingle long, count long").groupBy("shingle").agg(F.sum("count").alias("count"))
+    repeated = stored(repeated.where("count > 1"))
+    context = docs.sparkSession.sparkContext
+    twice = context.broadcast(bitmap_of(repeated, "shingle"))
+    often = context.broadcast(bitmap_of(repeated.where("count > 2"), "shingle"))
 
     def firsts(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sizes = np.diff(first)
         text = np.repeat(np.arange(len(sizes)), sizes)
-        order = np.lexsort((np.isin(hashes, last.value), text))  # stable: hashes stay in ascending order
+        order = np.lexsort((held(often.value, hashes), text))  # stable: hashes stay in ascending order
         place = np.arange(len(hashes)) - first[:-1][text]
         chosen = place < (sizes - _least_overlap(sizes, percent) + 1)[text]
-        return hashes[order][chosen].view(np.int64), set_ids(hashes, first)[text][chosen], sizes[text][chosen]
-
-    schema = "shingle long, set long, size long"
-    shared = stored(
-        _read(texts, shingle, firsts, schema)
-        .groupBy("shingle")
-        .agg(F.min("set").alias("low"), F.max("set").alias("high"))
-        .where("low != high")
-    )
-    wanted = docs.sparkSession.sparkContext.broadcast(bitmap_of(shared, "shingle"))
-
-    def meeting(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-        rows = firsts(hashes, first)
-        kept = held(wanted.value, rows[0])
-        return [column[kept] for column in rows]
-
-    rows = stored(
-        _read(texts, shingle, meeting, schema).distinct().join(shared.select("shingle"), "shingle", "left_semi")
-    )
-
-    # Each set is first compared with one leader, the one it shares most shingles with.
-    led = rows.join(shared, "shingle").select("set", F.explode(F.array("low", "high")).alias("leader"))
-    led = led.where("set != leader").groupBy("set", "leader").count()
+        found, text = hashes[order][chosen], text[chosen]
+        kept = (found >= COUNTED) | held(twice.value, found)
+        return found[kept].view(np.int64), set_ids(hashes, first)[text[kept]], sizes[text[kept]]
+
+    rows = stored(_read(texts, shingle, firsts, "shingle long, set long, size long").distinct())
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    rows = stored(rows.join(shared, "shingle"))
+
+    # Each set is first compared with one leader, the one it shares most shingles with. A shingle's
+    # leader is the set that meets most others: among copies with edits of their own, the original.
+    weights = rows.groupBy("set").agg(F.sum("sets").alias("weight"))
+    leaders = rows.join(weights, "set").groupBy("shingle").agg(F.max(F.struct("weight", "set"))["set"].alias("leader"))
+    led = rows.join(leaders, "shingle").where("set != leader").groupBy("set", "leader").count()
     led = led.groupBy("set").agg(F.max(F.struct("count", "leader"))["leader"].alias("leader"))
     pairs = led.select(F.least("set", "leader").alias("a"), F.greatest("set", "leader").alias("b"))
     roots = connected_components(_verified(texts, sets, pairs.distinct(), shingle, percent))
