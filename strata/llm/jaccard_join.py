@@ -33,7 +33,7 @@ SHARD_ROWS = 100_000
 
 #: 64-bit words of the bitmaps in signature trees. Single sets also have a wider bitmap,
 #: of four bits or more for each shingle, which folds to this one.
-SIGNATURE_WORDS = 8
+SIGNATURE_WORDS = 32
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,12 +173,18 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     several = grouped.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     apart = stored(grouped.join(several.select("shingle"), "shingle", "left_semi"))
     shards = 1 + apart.count() // SHARD_ROWS
-    searched = apart.join(sets.drop("wide"), "set").groupBy(F.pmod("shingle", F.lit(shards)).alias("shard"))
+    # A set comes to a shard once, with all its shingles there, so that its bitmap is not repeated.
+    searched = apart.groupBy(F.pmod("shingle", F.lit(shards)).alias("shard"), "set").agg(
+        F.collect_list("shingle").alias("shingles"), F.first("root").alias("root")
+    )
+    searched = searched.join(sets.drop("wide"), "set").groupBy("shard")
 
     def search(shard: pa.Table) -> pa.Table:
-        column = lambda name: shard[name].to_numpy()
+        shingles = shard["shingles"].combine_chunks()
+        row = np.repeat(np.arange(len(shard)), shingles.value_lengths().to_numpy())
+        column = lambda name: shard[name].to_numpy()[row]
         bits = np.frombuffer(b"".join(shard["bits"].to_pylist()), dtype=np.uint64).reshape(-1, SIGNATURE_WORDS)
-        a, b = possible_pairs(column("shingle"), column("size"), bits, column("root"), percent)
+        a, b = possible_pairs(shingles.flatten().to_numpy(), column("size"), bits[row], column("root"), percent)
         both = np.sort(np.stack([column("set")[a], column("set")[b]], axis=1), axis=1)
         both = np.unique(both, axis=0) if len(both) else both
         return pa.table({"a": both[:, 0], "b": both[:, 1]})

@@ -14,8 +14,9 @@ import numpy as np
 
 FANOUT = 8
 
-#: Node pairs looked at together; the others wait, which bounds the memory.
-_PAIRS = 200_000
+#: Node pairs looked at together; the others wait. Each pair can bring FANOUT**2 pairs
+#: of the next height, so that this bounds the memory.
+_PAIRS = 10_000
 
 
 @dataclass
