@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from strata.llm import lm_score
 from strata.llm.language_id import fit_language_model, predict_language
 from strata.llm.lm_score import score_texts
 from strata.llm.toxicity import fit_on_texts, fit_toxicity, maximal_segments, toxic_passages
@@ -64,6 +66,33 @@ def test_base_scores_are_smoothed_counts(documents, letters):
         assert math.isclose(row.base_score, wanted, rel_tol=1e-9) and row.score <= 0
 
 
+@pytest.mark.parametrize("share", [1e-6, 0.02, 2.0])
+def test_scores_use_every_pair_of_words(documents, letters, monkeypatch, share):
+    monkeypatch.setattr(lm_score, "KNOWN_SHARE", share)
+    monkeypatch.setattr(lm_score, "ARC_SHARE", share)
+    rows = list(enumerate(letters(60, 30, "abfghijk"))) + [(900, None), (902, "Unseen WORDS a b"), (902, "Unseen WORDS a b")]
+    training = rows[:50] + [(70, "seen once only")]
+    tokens = lambda text: (text or "").lower().split() + [" end"]
+    counts = Counter(token for _, text in training for token in tokens(text))
+    pairs = Counter(pair for _, text in training for pair in zip(tokens(text), tokens(text)[1:]))
+    size = sum(counts.values()) + len(counts) + 1
+    root = lambda word: (counts[word] + 1) / size
+
+    def chance(before, word):
+        after = [pair[1] for pair in pairs if pair[0] == before]
+        if not after:
+            return root(word)
+        if word in after:
+            return (pairs[before, word] - 0.5) / counts[before]
+        return 0.5 * len(after) / counts[before] / (1 - sum(map(root, after))) * root(word)
+
+    rows.append((70, "seen once only"))
+    for row in score_texts(documents(rows), documents(training)).collect():
+        words = tokens(dict(rows)[row.doc_id])
+        wanted = sum(math.log10(chance(*pair)) for pair in zip([None, *words], words))
+        assert math.isclose(row.score, wanted, rel_tol=1e-9)
+
+
 def test_rules_and_model_judge_urls(spark):
     urls = [
         (1, "https://A.Example.ORG/en/2?x"), (2, "http://example.org/es/1"), (3, "http://b.com/de/1"), (4, "http://b.com/fr/#a"),
