@@ -3,7 +3,8 @@
 Texts are read as templates: numbers, names and units become typed
 placeholders. Windows of a few template words are joined by hash. A question
 counts as leaked when a text covers enough of its windows word for word, or when
-the values in the placeholders changed consistently, each value to one other.
+the values in the placeholders changed consistently, each value to one other. As
+a text may hold several variants of a question, matches are also tested by place.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.membership import bitmap_of, held
@@ -35,6 +36,8 @@ _STOP[[10, 33, 46, 58, 63]] = True
 #: Bits of the bitmap that tells which windows any question may have.
 FILTER_BITS = 24
 
+SPAN = ["covered", "exact", "first_word", "last_word"]
+
 WINDOW = "copy long, at int, window long, values binary, n_windows int"
 
 
@@ -129,21 +132,41 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverage:
     )
     pairs = F.filter(pairs, lambda pair: pair["asked"] != F.lit(bytes(8)))
     same = F.when(F.col("values") == F.col("item_values"), F.col("item_at"))
-    matched = (
-        found.join(asked, "window")
-        .groupBy("doc_id", "copy", "item_id")
+    matched = found.join(asked, "window").withColumns({"same": same, "pairs": pairs, "place": F.col("at") - F.col("item_at")})
+
+    # Words put into a variant move the rest of it, so its matches lie in one or more places near each other.
+    # Variants lie a question's length apart. Narrow groups keep these apart, wide ones hold changed variants whole.
+    question = Window.partitionBy("doc_id", "copy", "item_id")
+    gap = F.col("place") - F.lag("place", 1).over(question.orderBy("place"))
+    matched = matched.withColumn("gap", F.coalesce(gap, F.lit(0)))
+    widths = [F.lit(0), F.lit(window // 2), F.floor(F.col("n_windows") / 2)]
+    group = lambda width: F.sum((F.col("gap") > width).cast("long")).over(question.orderBy("place"))
+    groups = F.array(*map(group, widths), F.lit(0).cast("long"))
+    variants = (
+        matched.withColumn("groups", groups)
+        .select("*", F.posexplode("groups").alias("width", "group"))
+        .groupBy("doc_id", "copy", "item_id", "width", "group")
         .agg(
             (F.count_distinct("item_at") / F.max("n_windows")).alias("covered"),
-            (F.count_distinct(same) / F.max("n_windows")).alias("exact"),
-            F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
+            (F.count_distinct("same") / F.max("n_windows")).alias("exact"),
+            F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
             F.min("at").alias("first_word"),
             (F.max("at") + window - 1).alias("last_word"),
         )
     )
-    different = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda pair: pair[side])))
-    consistent = (different("asked") == F.size("pairs")) & (different("found") == F.size("pairs"))
+    # Different values may have become equal, but no value may have become two.
+    consistent = F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["asked"]))) == F.size("pairs")
     leaked = (F.col("exact") >= coverage) | ((F.col("covered") >= coverage) & consistent)
-    return matched.where(leaked).drop("pairs")
+    # The last width holds all matches of the text.
+    return (
+        variants.groupBy("doc_id", "copy", "item_id")
+        .agg(
+            F.max(leaked).alias("leaked"),
+            *(F.max(F.when(F.col("width") == len(widths), F.col(name))).alias(name) for name in SPAN),
+        )
+        .where("leaked")
+        .drop("leaked")
+    )
 
 
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:

@@ -87,3 +87,20 @@ def test_leaks_with_other_values(documents, spark):
     left = without_leaks(docs, leaks)
     assert left.columns == docs.columns and left.count() == docs.count() - 2
     assert find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_leaks_of_several_variants(documents, spark):
+    # A made-up question. The texts hold two variants, one with values that became equal, and two with words put in.
+    ask = "a shop sells {0} red pens and {1} blue pens{2} each day, are {0} red or {1} blue pens more after {0} days?"
+    items = spark.createDataFrame([(1, ask.format(3, 5, ""))], "item_id long, text string")
+    more = " to the many people who came by"
+    docs = documents(
+        [
+            (1, f"First: {ask.format(4, 9, '')} Second: {ask.format(6, 2, '')}"),
+            (2, ask.format(4, 4, "")),
+            (3, f"First: {ask.format(4, 9, more)} Second: {ask.format(6, 2, more)}"),
+            (4, "a shop sells nothing"),
+        ]
+    )
+    found = find_leaks(docs, items).collect()
+    assert sorted(row.doc_id for row in found) == [1, 2, 3]
