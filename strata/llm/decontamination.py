@@ -5,11 +5,15 @@ placeholders. Windows of a few template words are joined by hash. A question
 counts as leaked when a text covers enough of its windows word for word, or when
 the values in the placeholders changed consistently, each value to one other. As
 a text may hold several variants of a question, matches are also tested by place.
+
+A capital at the start of a sentence may begin a name or any other word, so windows
+with such words are read in both ways.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +42,27 @@ FILTER_BITS = 24
 
 SPAN = ["covered", "exact", "first_word", "last_word"]
 
-WINDOW = "copy long, at int, window long, values binary, n_windows int"
+WINDOW = "copy long, at int, window long, values binary, inside boolean, n_windows int"
+
+
+class Template(NamedTuple):
+    """One reading of some texts: hashes of the template's words, and of the values in placeholders (else 0).
+
+    ``at`` numbers the words alike in all readings, ``first`` is each text's first
+    word, and ``own`` tells which words no earlier reading has. ``inside`` marks
+    names that may be the end of a longer one.
+    """
+
+    words: np.ndarray
+    values: np.ndarray
+    at: np.ndarray
+    first: np.ndarray
+    own: np.ndarray
+    inside: np.ndarray
 
 
-def template_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the template's words, of the values in placeholders (else 0), and each text's first word."""
+def templates(data: np.ndarray, bounds: np.ndarray) -> list[Template]:
+    """Read words that open a sentence as plain words, as names, and as the begin of longer names."""
     plain = _WORD[data]
     words = split_words(plain, bounds)
     before = lambda marks: np.concatenate([[0], np.cumsum(marks[data])])
@@ -51,19 +71,37 @@ def template_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     last_end = np.concatenate([[0], words.ends[:-1]])
     opening = stops[words.starts] > stops[last_end]
     opening[words.first[:-1][words.first[:-1] < len(opening)]] = True
-    name = _UPPER[data[words.starts]] & ~opening & ~number if len(words.starts) else number
+    capital = _UPPER[data[words.starts]] & ~number if len(words.starts) else number
+    name = capital & ~opening
     after_number = np.concatenate([[False], number[:-1]])
     unit = after_number & np.isin(words.hashes, _UNIT_HASHES)
     kinds = np.select([number, name, unit], [NUMBER, NAME, UNIT], np.uint64(0))
     # A name of several words, or a number with a point, is one placeholder.
     text = words.texts()
     joined = (kinds[1:] != 0) & (kinds[1:] == kinds[:-1]) & (text[1:] == text[:-1])
-    begins = np.concatenate([[True], ~joined])[: len(kinds)]
-    ends = np.concatenate([~joined, [True]])[: len(kinds)]
-    values = span_hashes(words.hashes, np.flatnonzero(begins), np.flatnonzero(ends) + 1)
-    kinds, plain_words = kinds[begins], words.hashes[begins]
-    first = np.concatenate([[0], np.cumsum(begins)])[words.first]
-    return np.where(kinds != 0, kinds, plain_words), np.where(kinds != 0, values, np.uint64(0)), first
+    begins = np.flatnonzero(np.concatenate([[True], ~joined])[: len(kinds)])
+    ends = np.flatnonzero(np.concatenate([~joined, [True]])[: len(kinds)]) + 1
+    kinds, plain_words, text = kinds[begins], words.hashes[begins], text[begins]
+    texts = np.arange(len(bounds))
+
+    def template(kinds: np.ndarray, kept: np.ndarray, ends: np.ndarray, own: np.ndarray) -> Template:
+        kinds, values = kinds[kept], span_hashes(words.hashes, begins[kept], ends)
+        read = np.where(kinds != 0, kinds, plain_words[kept]), np.where(kinds != 0, values, np.uint64(0))
+        return Template(*read, kept, np.searchsorted(text[kept], texts), own[kept], goes_on[kept])
+
+    every = np.arange(len(kinds))
+    opens = (capital & opening)[begins] & (kinds == 0)
+    named = np.where(opens, NAME, kinds)
+    # Whether the word goes on with a name that the one before it began.
+    goes_on = np.zeros(len(kinds), dtype=bool)
+    goes_on[1:] = opens[:-1] & (kinds[1:] == NAME) & (text[1:] == text[:-1])
+    begun = np.append(goes_on[1:], False)[: len(kinds)]
+    kept = np.flatnonzero(~goes_on)
+    return [
+        template(kinds, every, ends, np.ones(len(kinds), dtype=bool)),
+        template(named, every, ends, opens),
+        template(named, kept, ends[kept + begun[kept]], begun),
+    ]
 
 
 def _hash_words(words: list[str]) -> np.ndarray:
@@ -81,27 +119,33 @@ def _windows(rows: DataFrame, key: str, size: int, wanted: bytes | None) -> Data
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, data, bounds in text_slices(batch.column(2)):
-                words, values, first = template_words(data, bounds)
-                text = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
-                at = np.arange(len(words))
-                fits = np.flatnonzero(at + size <= first[1:][text])
-                hashes = span_hashes(words, fits, fits + size)
-                if shared.value is not None:
-                    asked = held(shared.value, hashes)
-                    fits, hashes = fits[asked], hashes[asked]
-                own = text[fits]
-                taken = [batch.column(i).take(pa.array(own + start)) for i in (0, 1)]
-                slots = [values[i : i + size].tobytes() for i in fits]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *taken,
-                        pa.array((fits - first[own]).astype(np.int32)),
-                        pa.array(hashes.view(np.int64)),
-                        pa.array(slots, pa.binary()),
-                        pa.array(np.maximum(np.diff(first) - size + 1, 0)[own].astype(np.int32)),
-                    ],
-                    [key, "copy", "at", "window", "values", "n_windows"],
-                )
+                readings = templates(data, bounds)
+                n_windows = np.maximum(np.diff(readings[0].first) - size + 1, 0)
+                for words, values, at, first, own_words, inside in readings:
+                    text = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
+                    fits = np.flatnonzero(np.arange(len(words)) + size <= first[1:][text])
+                    # A window of placeholders alone would be found in any list of names.
+                    if own_words is not readings[0].own:
+                        has = lambda marks: np.diff(np.concatenate([[0], np.cumsum(marks)])[[fits, fits + size]], axis=0)[0] > 0
+                        fits = fits[has(own_words) & has(values == 0)]
+                    hashes = span_hashes(words, fits, fits + size)
+                    if shared.value is not None:
+                        asked = held(shared.value, hashes)
+                        fits, hashes = fits[asked], hashes[asked]
+                    own = text[fits]
+                    taken = [batch.column(i).take(pa.array(own + start)) for i in (0, 1)]
+                    slots = [values[i : i + size].tobytes() for i in fits]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            *taken,
+                            pa.array((at[fits] - readings[0].first[own]).astype(np.int32)),
+                            pa.array(hashes.view(np.int64)),
+                            pa.array(slots, pa.binary()),
+                            pa.array(inside[fits]),
+                            pa.array(n_windows[own].astype(np.int32)),
+                        ],
+                        [key, "copy", "at", "window", "values", "inside", "n_windows"],
+                    )
 
     kind = rows.schema[key].dataType.simpleString()
     return rows.select(key, F.xxhash64("text").alias("copy"), "text").mapInArrow(find, f"`{key}` {kind}, {WINDOW}")
@@ -122,15 +166,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverage:
     wanted = bitmap_of(questions, "window", FILTER_BITS)
     found = _windows(docs, "doc_id", window, wanted).drop("n_windows").distinct()
     asked = questions.select(
-        "item_id", "window", "n_windows", F.col("at").alias("item_at"), F.col("values").alias("item_values")
+        "item_id",
+        "window",
+        "n_windows",
+        *(F.col(name).alias(f"item_{name}") for name in ("at", "values", "inside")),
     )
     # Eight bytes for each word of the window: pairs of the question's and the text's values.
+    # A window that may begin inside a name does not have its whole value.
     part = lambda name, at: F.substring(F.col(name), at * 8 + 1, F.lit(8))
     pairs = F.transform(
         F.sequence(F.lit(0), F.lit(window - 1)),
         lambda at: F.struct(part("item_values", at).alias("asked"), part("values", at).alias("found")),
     )
-    pairs = F.filter(pairs, lambda pair: pair["asked"] != F.lit(bytes(8)))
+    partial = F.col("inside") | F.col("item_inside")
+    pairs = F.filter(pairs, lambda pair, at: (pair["asked"] != F.lit(bytes(8))) & ~((at == 0) & partial))
     same = F.when(F.col("values") == F.col("item_values"), F.col("item_at"))
     matched = found.join(asked, "window").withColumns({"same": same, "pairs": pairs, "place": F.col("at") - F.col("item_at")})
 

@@ -104,3 +104,18 @@ def test_leaks_of_several_variants(documents, spark):
     )
     found = find_leaks(docs, items).collect()
     assert sorted(row.doc_id for row in found) == [1, 2, 3]
+
+
+def test_leaks_with_other_names_at_the_start_of_sentences(documents, spark):
+    # A made-up question. Names in the last text are not changed consistently.
+    ask = "{0} has {2} apples. {1} gives {0} {3} more. How many apples does {4} have?"
+    items = spark.createDataFrame([(1, ask.format("Tom", "Ann", 3, 4, "Tom"))], "item_id long, text string")
+    docs = documents(
+        [
+            (1, ask.format("Bob", "Sue", 5, 9, "Bob")),
+            (2, ask.format("Bob Hill", "Sue", 5, 9, "Bob Hill")),
+            (3, ask.format("Tom", "Ann", 3, 4, "Tom")),
+            (4, ask.format("Bob", "Sue", 5, 9, "Kim")),
+        ]
+    )
+    assert sorted(row.doc_id for row in find_leaks(docs, items).collect()) == [1, 2, 3]
