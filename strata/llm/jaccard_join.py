@@ -24,11 +24,7 @@ from strata.llm.signature_tree import possible_pairs
 from strata.llm.storage import stored
 from strata.llm.text import span_hashes, split_words, text_slices
 
-#: Shingles with hashes below this are counted. Orders begin with small hashes, so that
-#: these are nearly all that a set is searched by.
-COUNTED = np.uint64(1 << 62)
-
-#: Rows of shared shingles that one task searches at a time.
+#: Rows of shared shingles in a block. A task searches one block, or one against another.
 SHARD_ROWS = 100_000
 
 #: 64-bit words of the bitmaps in signature trees. Single sets also have a wider bitmap,
@@ -135,11 +131,11 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     sets = members.where("size > 0").groupBy("set").agg(*(F.first(name).alias(name) for name in ("size", "bits", "wide")))
     sets = stored(sets)
 
-    def early(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found, counts = np.unique(hashes[hashes < COUNTED], return_counts=True)
+    def every(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found, counts = np.unique(hashes, return_counts=True)
         return found.view(np.int64), counts
 
-    repeated = _read(texts, shingle, early, "shingle long, count long").groupBy("shingle").agg(F.sum("count").alias("count"))
+    repeated = _read(texts, shingle, every, "shingle long, count long").groupBy("shingle").agg(F.sum("count").alias("count"))
     repeated = stored(repeated.where("count > 1"))
     context = docs.sparkSession.sparkContext
     twice = context.broadcast(bitmap_of(repeated, "shingle"))
@@ -152,7 +148,7 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
         place = np.arange(len(hashes)) - first[:-1][text]
         chosen = place < (sizes - _least_overlap(sizes, percent) + 1)[text]
         found, text = hashes[order][chosen], text[chosen]
-        kept = (found >= COUNTED) | held(twice.value, found)
+        kept = held(twice.value, found)
         return found[kept].view(np.int64), set_ids(hashes, first)[text[kept]], sizes[text[kept]]
 
     rows = stored(_read(texts, shingle, firsts, "shingle long, set long, size long").distinct())
@@ -172,19 +168,18 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     grouped = grouped.select("shingle", "set", F.coalesce("root", "set").alias("root"))
     several = grouped.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     apart = stored(grouped.join(several.select("shingle"), "shingle", "left_semi"))
-    shards = 1 + apart.count() // SHARD_ROWS
-    # A set comes to a shard once, with all its shingles there, so that its bitmap is not repeated.
-    searched = apart.groupBy(F.pmod("shingle", F.lit(shards)).alias("shard"), "set").agg(
-        F.collect_list("shingle").alias("shingles"), F.first("root").alias("root")
-    )
-    searched = searched.join(sets.drop("wide"), "set").groupBy("shard")
+    searched = _shards(apart.join(sets.select("set", "size"), "set"), percent)
+    searched = searched.join(sets.select("set", "size", "bits"), "set").groupBy("low_block", "high_block")
 
     def search(shard: pa.Table) -> pa.Table:
         shingles = shard["shingles"].combine_chunks()
         row = np.repeat(np.arange(len(shard)), shingles.value_lengths().to_numpy())
         column = lambda name: shard[name].to_numpy()[row]
         bits = np.frombuffer(b"".join(shard["bits"].to_pylist()), dtype=np.uint64).reshape(-1, SIGNATURE_WORDS)
-        a, b = possible_pairs(shingles.flatten().to_numpy(), column("size"), bits[row], column("root"), percent)
+        # Two blocks are searched against each other, one block against itself.
+        alone = column("low_block") == column("high_block")
+        sides = np.where(alone, np.arange(len(row)), column("block") == column("high_block"))
+        a, b = possible_pairs(shingles.flatten().to_numpy(), column("size"), bits[row], column("root"), sides, percent)
         both = np.sort(np.stack([column("set")[a], column("set")[b]], axis=1), axis=1)
         both = np.unique(both, axis=0) if len(both) else both
         return pa.table({"a": both[:, 0], "b": both[:, 1]})
@@ -203,6 +198,35 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     )
 
 
+def _shards(rows: DataFrame, percent: int) -> DataFrame:
+    """Deal sets with a common ``shingle`` to pairs of blocks, so that no shingle needs one task for all its sets.
+
+    Blocks follow the order of shingles and sizes. Most shingles lie in one block;
+    those of a longer one meet in pairs, except where sizes or groups rule out a link.
+    A set comes to a pair once, with all its shingles there, so that its bitmap is not repeated.
+    """
+    count = 1 + rows.count() // SHARD_ROWS
+    rows = stored(rows.repartitionByRange(count, "shingle", "size", "set").withColumn("block", F.spark_partition_id()))
+    parts = rows.groupBy("shingle", "block").agg(
+        F.struct(
+            F.min("size").alias("smallest"), F.max("size").alias("largest"), F.min("root").alias("first"), F.max("root").alias("last")
+        ).alias("part")
+    )
+    side = lambda name: parts.select("shingle", F.col("block").alias(f"{name}_block"), F.col("part").alias(name))
+    low, high = F.col("low"), F.col("high")
+    one_group = F.least(low["first"], high["first"]) == F.greatest(low["last"], high["last"])
+    pairs = side("low").join(side("high"), "shingle").where(
+        (F.col("low_block") <= F.col("high_block")) & (100 * low["largest"] >= percent * high["smallest"]) & ~one_group
+    )
+    blocks = F.array_distinct(F.array("low_block", "high_block"))
+    pairs = pairs.select("shingle", "low_block", "high_block", F.explode(blocks).alias("block"))
+    return (
+        rows.join(pairs, ["shingle", "block"])
+        .groupBy("low_block", "high_block", "block", "set")
+        .agg(F.collect_list("shingle").alias("shingles"), F.first("root").alias("root"))
+    )
+
+
 def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs of sets that are really similar: first by their bitmaps, then by their shingles."""
     bits = lambda side: sets.select(F.col("set").alias(side), F.struct("size", "wide").alias(f"{side}_set"))

@@ -30,6 +30,8 @@ class Level:
     largest: np.ndarray
     low_class: np.ndarray
     high_class: np.ndarray
+    low_side: np.ndarray
+    high_side: np.ndarray
     first: np.ndarray  # of the children, one level down
     end: np.ndarray
 
@@ -48,13 +50,15 @@ def _above(below: Level) -> Level:
         np.maximum.reduceat(below.largest, first),
         np.minimum.reduceat(below.low_class, first),
         np.maximum.reduceat(below.high_class, first),
+        np.minimum.reduceat(below.low_side, first),
+        np.maximum.reduceat(below.high_side, first),
         first,
         np.append(first[1:], count),
     )
 
 
 def _possible(level: Level, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether two sets below these nodes can be similar enough and of different classes."""
+    """Whether two sets below these nodes can be similar enough and of different classes and sides."""
     shared = np.bitwise_count(level.bits[a] & level.bits[b]).sum(axis=1, dtype=np.int64)
     most = np.minimum(
         level.largest[a] - np.maximum(level.fewest_bits[a] - shared, 0),
@@ -64,21 +68,22 @@ def _possible(level: Level, a: np.ndarray, b: np.ndarray, percent: int) -> np.nd
     enough = (100 + percent) * most >= percent * (level.smallest[a] + level.smallest[b])
     sizes = (100 * level.largest[a] >= percent * level.smallest[b]) & (100 * level.largest[b] >= percent * level.smallest[a])
     one_class = (np.minimum(level.low_class[a], level.low_class[b]) == np.maximum(level.high_class[a], level.high_class[b]))
-    return enough & sizes & ~one_class
+    one_side = np.minimum(level.low_side[a], level.low_side[b]) == np.maximum(level.high_side[a], level.high_side[b])
+    return enough & sizes & ~one_class & ~one_side
 
 
 def possible_pairs(
-    tree: np.ndarray, sizes: np.ndarray, bits: np.ndarray, classes: np.ndarray, percent: int
+    tree: np.ndarray, sizes: np.ndarray, bits: np.ndarray, classes: np.ndarray, sides: np.ndarray, percent: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of the same ``tree`` and different ``classes`` that may be similar.
+    """Pairs of rows of the same ``tree`` and different ``classes`` and ``sides`` that may be similar.
 
     No pair with a Jaccard similarity of ``percent`` or more is missed.
     """
     order = np.lexsort((sizes, tree))
-    tree, sizes, bits, classes = tree[order], sizes[order], bits[order], classes[order]
+    tree, sizes, bits, classes, sides = (part[order] for part in (tree, sizes, bits, classes, sides))
     own = np.arange(len(tree))
     counts = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
-    levels = [Level(tree, bits, counts, sizes, sizes, classes, classes, own, own + 1)]
+    levels = [Level(tree, bits, counts, sizes, sizes, classes, classes, sides, sides, own, own + 1)]
     while len(np.unique(levels[-1].tree)) < len(levels[-1].tree):
         levels.append(_above(levels[-1]))
     top = np.arange(len(levels[-1].tree))

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from strata.llm import substring_dedup
+from strata.llm import jaccard_join, substring_dedup
 from strata.llm.fm_index import FmIndex
 from strata.llm.jaccard_join import similar_groups
 from strata.llm.substring_dedup import remove_repeats
@@ -87,7 +87,9 @@ def linked_groups(rows, size, percent):
     return sorted([(row[0], len(own), least[g] if own else row[0]) for row, own, g in zip(rows, sets, groups, strict=True)], key=repr)
 
 
-def test_groups_are_those_of_brute_force(documents, letters):
+@pytest.mark.parametrize("block_rows", [100_000, 10])
+def test_groups_are_those_of_brute_force(documents, letters, monkeypatch, block_rows):
+    monkeypatch.setattr(jaccard_join, "SHARD_ROWS", block_rows)
     texts = letters(30, 60, "abfghijk")
     rows = []
     for at in range(200):
@@ -98,3 +100,15 @@ def test_groups_are_those_of_brute_force(documents, letters):
     rows += ODD_ROWS
     found = [tuple(row) for row in similar_groups(documents(rows), shingle=4, percent=85).collect()]
     assert sorted(found, key=repr) == linked_groups(rows, 4, 85)
+
+
+def test_sets_of_one_shingle_are_searched_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SHARD_ROWS", 100)
+    rows = spark.range(1000).selectExpr("7L as shingle", "id as set", "id as root", "10 + id % 50 as size")
+    dealt = jaccard_join._shards(rows, 80).collect()
+    tasks, sizes = {}, {key: 10 + key % 50 for key in range(1000)}
+    for row in dealt:
+        tasks.setdefault((row.low_block, row.high_block), set()).add(row.set)
+    assert max(map(len, tasks.values())) < 500
+    together = {(a, b) for sets in tasks.values() for a in sets for b in sets}
+    assert all((a, b) in together for a in sizes for b in sizes if 100 * min(sizes[a], sizes[b]) >= 80 * max(sizes[a], sizes[b]))
