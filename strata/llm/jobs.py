@@ -7,19 +7,26 @@ document, page or finding.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.byte_bpe import default_ranks, encode_texts
+from strata.llm.centroid_clustering import cluster_vectors
 from strata.llm.decontamination import find_leaks
 from strata.llm.jaccard_join import similar_groups
 from strata.llm.language_id import fit_language_model, predict_language
 from strata.llm.license_scan import scan_licenses, summarise_licenses
 from strata.llm.lm_score import score_texts
 from strata.llm.quality_rules import measure_quality
+from strata.llm.storage import shared_folder
 from strata.llm.substring_dedup import remove_repeats
+from strata.llm.token_counts import count_tokens
 from strata.llm.toxicity import fit_toxicity, toxic_passages
 from strata.llm.url_filter import judge_urls
+from strata.llm.whitening import whiten
 
 #: From this score on, a text counts as toxic.
 TOXIC_SCORE = 0.3
@@ -62,7 +69,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every passage of 35 words that stands anywhere else too, and digest what is left."""
     kept = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), window=35)
-    words = F.regexp_replace(F.regexp_replace("kept", r"[ \t-\r]+", " "), "^ | $", "")
+    words = F.trim(F.regexp_replace("kept", r"[ \t-\r]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
@@ -123,3 +130,34 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "class_distance",
         "word_distance",
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all embeddings around eight centroids, with each cluster's inertia and a digest of its centroid."""
+    found = cluster_vectors(_table(spark, folder, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    inertia = [found.inertia.get(cluster, 0) for cluster in range(len(digests))]
+    return found.rows.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        F.get(F.array(*map(F.lit, inertia)).cast("array<long>"), F.col("cluster")).alias("cluster_inertia"),
+        F.lit(sum(inertia)).cast("long").alias("inertia"),
+        F.get(F.array(*map(F.lit, digests)).cast("array<string>"), F.col("cluster")).alias("centroid_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Project all embeddings on their four strongest uncorrelated directions."""
+    return whiten(_table(spark, folder, "embeddings"))
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """Count every document's tokens, and mark those that a context of 2,048 tokens doesn't hold.
+
+    Counts are kept in the shared folder, so a later run encodes new texts only.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokenizer)
+    found = count_tokens(docs, path, f"{shared_folder(spark)}/token-counts")
+    return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
