@@ -29,8 +29,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: and on both sides of such a line break.
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=\S\n)(?=\S)")
 
-#: Encoded pieces that a task's process remembers; all are forgotten when it is full.
-REMEMBERED = 300_000
+#: Encoded pieces that a task's process remembers: those of late, and at most as many older
+#: ones. Pieces are short, so that both together take about 200 MB at most.
+REMEMBERED = 500_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -118,22 +119,25 @@ class ByteBpe:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _chunk(self, chunk: str) -> bytes:
         """The ids of a part of a text that the pattern cuts alike when it stands alone."""
-        pieces = self.pieces(chunk)
-        if len(pieces) > 1:
-            ids = b"".join([self.known.get(piece) or self._chunk(piece) for piece in pieces])
-        else:
-            ids = array("I", merge_piece(chunk.encode(), self.ranks)).tobytes()
+        ids = self.older.get(chunk)
+        if ids is None:
+            pieces = self.pieces(chunk)
+            if len(pieces) > 1:
+                ids = b"".join([self.known.get(piece) or self._chunk(piece) for piece in pieces])
+            else:
+                ids = array("I", merge_piece(chunk.encode(), self.ranks)).tobytes()
         if len(chunk) <= 64:
             if len(self.known) >= REMEMBERED:
-                self.known.clear()
+                self.older, self.known = self.known, {}
             self.known[chunk] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        known, chunk = self.known.get, self._chunk
+        known, chunk = self.known.get, self._chunk  # stays right, if slower, when the pieces grow old meanwhile
         return b"".join([known(part) or chunk(part) for part in _CUT.split(text) if part])
 
     def decode(self, ids: bytes) -> bytes:
