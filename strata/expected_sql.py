@@ -741,3 +741,69 @@ CUSTOMER_REGION_MOVES_SQL = with_steps(
     "WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)) "
     "WHERE n > 1 AND old_region IS DISTINCT FROM new_region",
 )
+
+FACT_ORDERS_AS_OF_SQL = with_steps(
+    ["silver_orders", "silver_customers"],
+    """SELECT o.order_id, o.customer_id, o.order_timestamp, o.status, o.order_total,
+  CASE WHEN c.customer_id IS NOT NULL THEN concat_ws(' ', c.first_name, c.last_name) END AS customer_name,
+  c.city AS customer_city, c.state AS customer_state, c.region AS customer_region, c.updated_at AS customer_valid_from
+FROM silver_orders o ASOF LEFT JOIN (SELECT * FROM silver_customers WHERE updated_at IS NOT NULL) c
+  ON o.customer_id = c.customer_id AND o.order_timestamp >= c.updated_at""",
+)
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = with_steps(
+    ["fact_order_items"],
+    """, baskets AS (SELECT DISTINCT order_id, product_id FROM fact_order_items WHERE status <> 'CANCELLED'),
+orders AS (SELECT product_id, COUNT(*) AS n FROM baskets GROUP BY 1)
+SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS order_count,
+  ANY_VALUE(x.n) AS orders_a, ANY_VALUE(y.n) AS orders_b,
+  COUNT(*) * (SELECT COUNT(DISTINCT order_id) FROM baskets)::DOUBLE / (ANY_VALUE(x.n) * ANY_VALUE(y.n)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN orders x ON x.product_id = a.product_id JOIN orders y ON y.product_id = b.product_id
+GROUP BY 1, 2""",
+)
+
+SALES_DASHBOARD_SQL = with_steps(
+    ["fact_order_items", "fact_orders"],
+    """SELECT date_trunc('month', i.order_date)::DATE AS order_month, o.customer_region, i.category,
+  GROUPING(date_trunc('month', i.order_date)::DATE) = 1 AS all_months, GROUPING(o.customer_region) = 1 AS all_regions,
+  GROUPING(i.category) = 1 AS all_categories, COUNT(DISTINCT i.order_id) AS order_count,
+  COUNT(DISTINCT i.customer_id) AS customer_count, SUM(i.quantity)::BIGINT AS units_sold,
+  SUM(i.line_total)::DECIMAL(38,2) AS revenue
+FROM fact_order_items i LEFT JOIN fact_orders o ON o.order_id = i.order_id WHERE i.status <> 'CANCELLED'
+GROUP BY CUBE (date_trunc('month', i.order_date)::DATE, o.customer_region, i.category)""",
+)
+
+ORDER_LIFECYCLE_SQL = with_steps(
+    ["std_orders"],
+    """, valid AS (SELECT * FROM std_orders WHERE _validation_error IS NULL),
+firsts AS (SELECT * FROM valid QUALIFY ROW_NUMBER() OVER (
+  PARTITION BY order_id, status ORDER BY landed_at, file_path, line_no) = 1)
+SELECT order_id,
+  (SELECT v.order_date FROM valid v WHERE v.order_id = f.order_id ORDER BY landed_at, file_path, line_no LIMIT 1) AS order_date,
+  LAST(status ORDER BY landed_at, file_path, line_no) AS current_status,
+  MIN(landed_at) FILTER (status = 'PROCESSING') AS processing_at, MIN(landed_at) FILTER (status = 'SHIPPED') AS shipped_at,
+  MIN(landed_at) FILTER (status = 'DELIVERED') AS delivered_at, MIN(landed_at) FILTER (status = 'CANCELLED') AS cancelled_at
+FROM firsts f GROUP BY order_id""",
+)
+
+CUSTOMER_COHORTS_SQL = with_steps(
+    ["fact_orders"],
+    """, kept AS (SELECT customer_id, date_trunc('month', order_date)::DATE AS month, order_total
+  FROM fact_orders WHERE status <> 'CANCELLED' AND order_date IS NOT NULL),
+first AS (SELECT customer_id, MIN(month) AS cohort_month FROM kept GROUP BY 1)
+SELECT f.cohort_month, date_diff('month', f.cohort_month, k.month)::INT AS months_since,
+  (SELECT COUNT(*) FROM first g WHERE g.cohort_month = f.cohort_month) AS cohort_customers,
+  COUNT(DISTINCT k.customer_id) AS active_customers, SUM(k.order_total)::DECIMAL(38,2) AS revenue
+FROM kept k JOIN first f USING (customer_id) GROUP BY 1, 2""",
+)
+
+RECOVER_RESCUED_FIELDS_SQL = with_steps(
+    ["std_orders"],
+    """, kept AS (SELECT * FROM std_orders WHERE _validation_error IS NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY landed_at, file_path, line_no) = 1)
+SELECT order_id, r ->> '$.channel' AS channel, r ->> '$.coupon_code' AS coupon_code,
+  CASE WHEN json_type(r, '$.shipping') = 'OBJECT' THEN r ->> '$.shipping.city' END AS shipping_city,
+  CASE WHEN json_type(r, '$.shipping') = 'OBJECT' THEN r ->> '$.shipping.zip' END AS shipping_zip
+FROM (SELECT order_id, _rescued_data::JSON AS r FROM kept)""",
+)

@@ -1,8 +1,9 @@
 """Decode JSON-lines records under a fixed schema while rescuing what does not fit.
 
-Each line is parsed once into a ``map<string, variant>``, whose values keep
-their exact JSON type (the type test for declared fields), and once into a
-``map<string, string>``, which holds each value's JSON text. Undeclared
+Each line is parsed into a ``map<string, variant>``, whose values keep their
+exact JSON type (the type test for declared fields). Where a value must be kept
+as text that a variant writes differently (``12.50``, ``1e3``, an object's
+order of fields), :func:`json_texts` cuts it out of the line. Undeclared
 fields, and declared fields whose value had the wrong type, are kept with
 their raw values as a JSON object in ``_rescued_data`` instead of being
 dropped.
@@ -42,16 +43,33 @@ JSON_OBJECT_FLAG = "_is_json_object"
 RESCUED_KEYS = "_rescued_keys"
 
 
-def typed_value(v: Column, kind: str) -> Column:
-    """Read one variant value as a declared type, or NULL if it does not fit."""
+# Stands before a number that was quoted to keep its digits; no text holds it.
+_WAS_NUMBER = "\uffff"
+_STRING_OR_NUMBER = r'''("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'''
+
+
+def json_texts(line: Column) -> Column:
+    """The top-level fields of a JSON object as a map of texts: strings as they
+    are, any other value as its JSON text, every number with the digits it was
+    sent with. NULL if the line is not an object."""
+    marked = F.regexp_replace(line, _STRING_OR_NUMBER, "$1\u0001$2\u0002")
+    for mark, quote in (("\u0001\u0002", ""), ("\u0001", f'"{_WAS_NUMBER}'), ("\u0002", '"')):
+        marked = F.replace(marked, F.lit(mark), F.lit(quote))
+    texts = F.from_json(marked, "map<string,string>")
+    nested, alone = f'"{_WAS_NUMBER}([^"]*)"', f"^{_WAS_NUMBER}"
+    return F.transform_values(texts, lambda _, v: F.regexp_replace(F.regexp_replace(v, nested, "$1"), alone, ""))
+
+
+def typed_value(v: Column, kind: str, text: Column) -> Column:
+    """Read one variant value as a declared type, or NULL if it does not fit.
+
+    ``text`` is the value's JSON text, for strings that were sent as something else.
+    """
     t = F.schema_of_variant(v)
     if kind == "string":
-        return F.when(t == "STRING", F.variant_get(v, "$", "string")).when(
-            t != "VOID", F.to_json(v)
-        )
+        return F.when(t == "STRING", F.variant_get(v, "$", "string")).when(t != "VOID", text)
     if kind == "double":
-        numeric = t.isin(*_INTEGRAL_TYPES, *_FLOATING_TYPES) | t.startswith("DECIMAL")
-        return F.when(numeric, F.try_variant_get(v, "$", "double"))
+        return F.when(_is_number(t), F.try_variant_get(v, "$", "double"))
     if kind == "int":
         return F.when(t.isin(*_INTEGRAL_TYPES), F.try_variant_get(v, "$", "int"))
     if kind == "boolean":
@@ -61,6 +79,10 @@ def typed_value(v: Column, kind: str) -> Column:
     raise ValueError(f"unsupported declared type {kind!r}")
 
 
+def _is_number(t: Column) -> Column:
+    return t.isin(*_INTEGRAL_TYPES, *_FLOATING_TYPES) | t.startswith("DECIMAL")
+
+
 def json_values(line: Column, value_type: str = "variant") -> Column:
     """The line parsed as the elements of an array that ends with a marker.
 
@@ -119,22 +141,29 @@ def decode_json_lines(
         return F.try_element_at(F.col(_JSON), F.lit(name))
 
     def plain(key: Column) -> Column:
-        """The variant writes this value exactly as its JSON text: strings,
-        booleans, null and numbers other than decimals (whose trailing zeros
-        the variant drops)."""
-        t = F.schema_of_variant(F.try_element_at(F.col(_JSON), key))
-        return t.isin("STRING", "BOOLEAN", "VOID", *_INTEGRAL_TYPES, *_FLOATING_TYPES)
+        """The variant writes this value exactly as it was sent."""
+        return F.schema_of_variant(F.try_element_at(F.col(_JSON), key)).isin("STRING", "BOOLEAN", "VOID", *_INTEGRAL_TYPES)
 
     def text_of(key: Column) -> Column:
         value = F.try_element_at(F.col(_JSON), key)
-        return F.when(plain(key), F.to_json(value)).otherwise(
-            F.coalesce(F.try_element_at(F.col(_JSON_TEXT), key), F.lit("null"))
-        )
+        return F.when(plain(key), F.to_json(value)).otherwise(F.try_element_at(F.col(_JSON_TEXT), key))
+
+    # Texts are cut out of the line only if a value needs them: one that is not
+    # written plainly and is not simply a number in a field of numbers.
+    doubles = F.array(*[F.lit(name) for name, kind in fields if kind == "double"]).cast("array<string>")
+
+    def needs_text(key: Column) -> Column:
+        number = _is_number(F.schema_of_variant(F.try_element_at(F.col(_JSON), key)))
+        return ~plain(key) & ~(F.array_contains(doubles, key) & number)
+
+    with_text = with_map.withColumn(
+        _JSON_TEXT, F.when(F.exists(F.map_keys(F.col(_JSON)), needs_text), json_texts(F.col(line)))
+    )
 
     # Typed fields come out of a second one-row generator for the same reason:
     # validation rules then read plain columns instead of re-decoding values.
-    typed = F.struct(*[typed_value(field(name), kind).alias(name) for name, kind in fields])
-    decoded = with_map.select("*", F.inline(F.array(typed)))
+    typed = F.struct(*[typed_value(field(name), kind, text_of(F.lit(name))).alias(name) for name, kind in fields])
+    decoded = with_text.select("*", F.inline(F.array(typed)))
 
     # Declared fields whose non-null JSON value could not be read as declared.
     ill_typed = F.array_compact(
@@ -154,15 +183,7 @@ def decode_json_lines(
     rescued_keys = F.array_except(
         F.map_keys(F.col(_JSON)), F.array_except(declared, F.col(_RESCUED_DECLARED))
     )
-    # The parser's JSON text of values is needed only for rescued decimals,
-    # arrays and objects; everything else is written from the variant.
-    with_keys = flagged.withColumn(RESCUED_KEYS, rescued_keys).withColumn(
-        _JSON_TEXT,
-        F.when(
-            F.exists(RESCUED_KEYS, lambda k: ~plain(k)),
-            F.from_json(F.col(line), "map<string,string>"),
-        ),
-    )
+    with_keys = flagged.withColumn(RESCUED_KEYS, rescued_keys)
     entries = F.transform(F.col(RESCUED_KEYS), lambda k: F.concat(_json_key(k), F.lit(":"), text_of(k)))
     rescued = F.when(F.col(_JSON).isNull(), F.col(line)).when(
         F.size(F.col(RESCUED_KEYS)) > 0,

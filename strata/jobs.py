@@ -2,10 +2,10 @@
 
 Every function takes a SparkSession and the folder holding the landing
 tables (``landing_customers.parquet`` and its siblings, plus
-``repo_files.parquet`` for the secret scan) and returns a DataFrame. Batch
-tables are derived from all landing data at once; jobs that maintain the
-lakehouse incrementally keep their files under the session's
-``spark.checkpoint.dir`` (see :mod:`strata.streaming.workspace`).
+``repo_files.parquet`` for the secret scan) and returns a DataFrame. Tables are
+read from a stored lakehouse under the session's ``spark.checkpoint.dir`` (see
+:mod:`strata.streaming.workspace`), which each call first refreshes with files
+that have landed since; audits of raw lines read the landing tables.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import checks, scan
-from strata.plans import analytics, audit, gold, history, privacy
+from strata.plans import analytics, audit, gold, history, insights, privacy, silver
 from strata.plans.model import LakehouseModel
 from strata.session import ensure_utc
 from strata.sources import files
@@ -25,6 +25,18 @@ from strata.streaming import runs, tables
 from strata.streaming.workspace import Workspace
 
 
+def stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A stored table of the lakehouse that this session keeps for ``source_dir``,
+    after a refresh with the files that landed since the last call."""
+    return runs.refreshed_lakehouse(spark, source_dir).read(name)
+
+
+def stored_labelled(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
+    """Stored bronze rows of a feed, standardized, with the first rule each fails."""
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    return silver.STANDARDIZERS[entity](lake.stored(f"bronze_{entity}"))
+
+
 def model(spark: SparkSession, source_dir: str, cutoff: str | None = None) -> LakehouseModel:
     ensure_utc(spark)
     return LakehouseModel.from_source(spark, source_dir, cutoff)
@@ -33,125 +45,125 @@ def model(spark: SparkSession, source_dir: str, cutoff: str | None = None) -> La
 # --- bronze ------------------------------------------------------------------
 
 def bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).bronze("customers")
+    return stored(spark, source_dir, "bronze_customers")
 
 
 def bronze_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).bronze("products")
+    return stored(spark, source_dir, "bronze_products")
 
 
 def bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).bronze("orders")
+    return stored(spark, source_dir, "bronze_orders")
 
 
 def bronze_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).bronze("order_items")
+    return stored(spark, source_dir, "bronze_order_items")
 
 
 # --- silver and quarantine ---------------------------------------------------
 
 def products_standardized(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).products_standardized
+    return silver.products_standardized(stored(spark, source_dir, "bronze_products"))
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).silver_customers
+    return stored(spark, source_dir, "silver_customers")
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).silver_products
+    return stored(spark, source_dir, "silver_products")
 
 
 def silver_products_versioned(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).silver_products_versioned
+    return stored(spark, source_dir, "silver_products_versioned")
 
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).silver_orders
+    return stored(spark, source_dir, "silver_orders")
 
 
 def silver_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).silver_order_items
+    return stored(spark, source_dir, "silver_order_items")
 
 
 def quarantine_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).quarantine_customers
+    return stored(spark, source_dir, "quarantine_customers")
 
 
 def quarantine_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).quarantine_products
+    return stored(spark, source_dir, "quarantine_products")
 
 
 def quarantine_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).quarantine_orders
+    return stored(spark, source_dir, "quarantine_orders")
 
 
 # --- gold --------------------------------------------------------------------
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).dim_customer
+    return stored(spark, source_dir, "dim_customer")
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).dim_product
+    return stored(spark, source_dir, "dim_product")
 
 
 def dim_product_versioned(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).dim_product_versioned
+    return stored(spark, source_dir, "dim_product_versioned")
 
 
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).fact_orders
+    return stored(spark, source_dir, "fact_orders")
 
 
 def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).fact_order_items
+    return stored(spark, source_dir, "fact_order_items")
 
 
 def gold_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).gold_daily_sales
+    return stored(spark, source_dir, "gold_daily_sales")
 
 
 def gold_customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).gold_customer_metrics
+    return stored(spark, source_dir, "gold_customer_metrics")
 
 
 def gold_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return model(spark, source_dir).gold_product_performance
+    return stored(spark, source_dir, "gold_product_performance")
 
 
 def report_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.report_daily_sales(model(spark, source_dir).gold_daily_sales)
+    return gold.report_daily_sales(stored(spark, source_dir, "gold_daily_sales"))
 
 
 def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.report_products(model(spark, source_dir).gold_product_performance)
+    return gold.report_products(stored(spark, source_dir, "gold_product_performance"))
 
 
 def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.report_customers(model(spark, source_dir).gold_customer_metrics)
+    return gold.report_customers(stored(spark, source_dir, "gold_customer_metrics"))
 
 
 # --- analytics ---------------------------------------------------------------
 
 def daily_sales_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.daily_sales_by_region(model(spark, source_dir).fact_orders)
+    return analytics.daily_sales_by_region(stored(spark, source_dir, "fact_orders"))
 
 
 def category_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.category_daily_revenue(model(spark, source_dir).fact_order_items)
+    return analytics.category_daily_revenue(stored(spark, source_dir, "fact_order_items"))
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
-    return analytics.top_products_per_category(model(spark, source_dir).gold_product_performance, k)
+    return analytics.top_products_per_category(stored(spark, source_dir, "gold_product_performance"), k)
 
 
 def approx_daily_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.approx_daily_customers(model(spark, source_dir).fact_orders)
+    return analytics.approx_daily_customers(stored(spark, source_dir, "fact_orders"))
 
 
 def approx_product_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.approx_product_buyers(model(spark, source_dir).fact_order_items)
+    return analytics.approx_product_buyers(stored(spark, source_dir, "fact_order_items"))
 
 
 # Files landed up to this instant form the "before" state of a restatement.
@@ -167,16 +179,16 @@ def late_data_restatement(
 
 
 def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    return history.customer_history_scd2(model(spark, source_dir).silver_customers)
+    return stored(spark, source_dir, "customer_history_scd2")
 
 
 def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return history.product_price_changes(model(spark, source_dir).silver_products_versioned)
+    return history.product_price_changes(stored(spark, source_dir, "silver_products_versioned"))
 
 
 def mask_customer_pii(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """Masked customers. Give a secret ``salt`` to compare hashes between runs; else each run has its own."""
-    return privacy.mask_customer_pii(model(spark, source_dir).dim_customer, salt or secrets.token_hex(32))
+    return privacy.mask_customer_pii(stored(spark, source_dir, "dim_customer"), salt or secrets.token_hex(32))
 
 
 # --- audits ------------------------------------------------------------------
@@ -199,16 +211,16 @@ def active_flag_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_key_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = model(spark, source_dir)
-    return audit.duplicate_key_groups({e: m.bronze(e) for e in ENTITIES})
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    return audit.duplicate_key_groups({e: lake.read(f"bronze_{e}") for e in ENTITIES})
 
 
 def order_validity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit.order_validity(model(spark, source_dir).bronze("orders"))
+    return audit.order_validity(stored(spark, source_dir, "bronze_orders"))
 
 
 def line_total_check(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
-    return audit.line_total_check(model(spark, source_dir).bronze("order_items"), strict)
+    return audit.line_total_check(stored(spark, source_dir, "bronze_order_items"), strict)
 
 
 def duplicate_order_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -216,51 +228,52 @@ def duplicate_order_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_status_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit.order_status_conflicts(model(spark, source_dir).labelled("orders"))
+    return audit.order_status_conflicts(stored_labelled(spark, source_dir, "orders"))
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit.late_arrivals(model(spark, source_dir).labelled("orders"))
+    return audit.late_arrivals(stored_labelled(spark, source_dir, "orders"))
 
 
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = model(spark, source_dir)
-    return audit.quarantine_summary(
-        {
-            "customers": m.quarantine_customers,
-            "products": m.quarantine_products,
-            "orders": m.quarantine_orders,
-        }
-    )
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    return audit.quarantine_summary({e: lake.read(f"quarantine_{e}") for e in ("customers", "products", "orders")})
 
 
 def dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = model(spark, source_dir)
-    return audit.dangling_references(m.silver_orders, m.silver_order_items, m.dim_customer, m.dim_product)
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    return audit.dangling_references(
+        *map(lake.read, ("silver_orders", "silver_order_items", "dim_customer", "dim_product"))
+    )
 
 
 def order_header_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = model(spark, source_dir)
-    return audit.order_header_line_reconciliation(m.silver_orders, m.silver_order_items)
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    return audit.order_header_line_reconciliation(lake.read("silver_orders"), lake.read("silver_order_items"))
 
 
 def expectation_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = model(spark, source_dir)
-    return audit.expectation_metrics({e: m.labelled(e) for e in ENTITIES})
+    """Per feed and rule, the rows that reached it and failed it first, as the refreshes logged them."""
+    return audit.logged_expectations(runs.refreshed_lakehouse(spark, source_dir).refresh_log())
 
 
 def layer_row_balance(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = model(spark, source_dir)
-    return audit.layer_row_balance(m.landing, {e: m.labelled(e) for e in ENTITIES})
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    return audit.layer_row_balance(
+        runs.landing_tables(spark, source_dir),
+        {e: silver.STANDARDIZERS[e](lake.stored(f"bronze_{e}")) for e in ENTITIES},
+        {e: lake.read(f"silver_{e}") for e in ENTITIES},
+    )
 
 
 def event_log_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per landing day (one refresh each) and entity: lines read, bronze rows
-    written, rows rejected, duplicates dropped and silver rows written."""
-    m = model(spark, source_dir)
-    return audit.refresh_metrics(
-        m.landing, {e: m.labelled(e) for e in ENTITIES}, {e: m.winners(e) for e in ENTITIES}
-    )
+    """Per refresh, table and rule: rows read, written, rejected by the rule and dropped as repeats."""
+    return audit.refresh_metrics(runs.refreshed_lakehouse(spark, source_dir).refresh_log())
+
+
+def refresh_event_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per streaming table and landing date, the rows read and written and the time taken, from the stored log."""
+    return runs.log_by_date(runs.refreshed_lakehouse(spark, source_dir).refresh_log())
 
 
 def scan_secret_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -297,8 +310,7 @@ def lakehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_lakehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    lake = runs.refreshed_lakehouse(spark, source_dir)
-    return checks.validate_lakehouse(spark, lake.ws.database)
+    return runs.validate(runs.refreshed_lakehouse(spark, source_dir))
 
 
 def check_required_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,8 +339,37 @@ def table_properties(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.payment_method_mix(model(spark, source_dir).fact_orders)
+    return analytics.payment_method_mix(stored(spark, source_dir, "fact_orders"))
 
 
 def customer_region_moves(spark: SparkSession, source_dir: str) -> DataFrame:
-    return history.customer_region_moves(model(spark, source_dir).silver_customers)
+    return history.customer_region_moves(stored(spark, source_dir, "silver_customers"))
+
+
+# --- insights ------------------------------------------------------------------
+
+def fact_orders_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    return insights.fact_orders_as_of(lake.read("silver_orders"), lake.read("customer_history_scd2"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.products_bought_together(stored(spark, source_dir, "fact_order_items"))
+
+
+def sales_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    return insights.sales_dashboard(lake.read("fact_order_items"), lake.read("fact_orders"))
+
+
+def order_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.order_lifecycle(stored_labelled(spark, source_dir, "orders"))
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.customer_cohorts(stored(spark, source_dir, "fact_orders"))
+
+
+def recover_rescued_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    return insights.recover_rescued_fields(lake.stored("silver_orders"), lake.stored("bronze_orders"))

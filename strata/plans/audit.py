@@ -21,7 +21,7 @@ from strata.functions.values import (
     utc_date,
 )
 from strata.operators.dedup import first_per_key
-from strata.operators.rules import VALIDATION_ERROR, rule_counts, valid_rows
+from strata.operators.rules import VALIDATION_ERROR, valid_rows
 from strata.plans import silver
 from strata.plans.gold import SUM_TYPE
 from strata.sources.landing import ARRIVAL
@@ -300,24 +300,21 @@ def order_header_line_reconciliation(silver_orders: DataFrame, silver_order_item
 
 # --- rule metrics and layer balance ------------------------------------------
 
-def expectation_metrics(labelled: dict[str, DataFrame]) -> DataFrame:
-    """Per entity and rule: rows that reached the rule and rows failing it first;
-    for products also the ``valid_product`` expectation on rule-passing rows."""
-    frames = [
-        rule_counts(labelled["customers"], silver.CUSTOMER_RULES, "customers"),
-        rule_counts(labelled["products"], silver.PRODUCT_RULES, "products"),
-        rule_counts(labelled["orders"], silver.ORDER_RULES, "orders"),
+def logged_expectations(refresh_log: DataFrame) -> DataFrame:
+    """Per entity and rule, over all refreshes: rows that reached the rule and rows
+    failing it first; for products also the ``valid_product`` expectation on rule-passing rows."""
+    rules = [
+        *[("customers", rule) for rule in silver.CUSTOMER_RULES],
+        *[("products", rule) for rule in (*silver.PRODUCT_RULES, silver.VALID_PRODUCT.name)],
+        *[("orders", rule) for rule in silver.ORDER_RULES],
     ]
-    passed = valid_rows(labelled["products"])
-    frames.append(
-        passed.agg(
-            F.lit("products").alias("entity"),
-            F.lit(silver.VALID_PRODUCT.name).alias("rule"),
-            F.count(F.lit(1)).alias("evaluated"),
-            F.count_if(~silver.VALID_PRODUCT.holds()).alias("failed"),
-        )
+    every = refresh_log.sparkSession.createDataFrame(rules, "entity string, rule string")
+    counted = (
+        refresh_log.select(F.regexp_extract("table_name", "^silver_(.*)$", 1).alias("entity"), F.inline("rules"))
+        .groupBy("entity", "rule")
+        .agg(F.sum("evaluated").alias("evaluated"), F.sum("failed").alias("failed"))
     )
-    return _union(frames)
+    return every.join(counted, ["entity", "rule"], "left").fillna(0, ["evaluated", "failed"])
 
 
 BALANCE_METRICS = (
@@ -331,48 +328,31 @@ BALANCE_METRICS = (
 
 
 def layer_row_balance(
-    landing: dict[str, DataFrame],
-    labelled: dict[str, DataFrame],
-    silver_tables: dict[str, DataFrame] | None = None,
+    landing: dict[str, DataFrame], labelled: dict[str, DataFrame], silver_tables: dict[str, DataFrame]
 ) -> DataFrame:
     """Row counts per layer and entity, with the duplicates dedup removed.
 
-    Silver keeps one row per distinct key of the valid rows, so its size is
-    counted in the same pass over the labelled rows as the rule outcomes (as
-    distinct key structs, which keeps keys with NULL parts as one group).
-    ``silver_tables``, when given, are counted instead, e.g. stored tables.
+    ``labelled`` are the stored bronze rows with their first failing rule, and
+    ``silver_tables`` the stored silver tables, so a record that went missing
+    between two layers shows.
     """
     frames = []
     for entity in ENTITIES:
-        lab = labelled[entity]
         rejected = F.col(VALIDATION_ERROR).isNotNull()
         if entity == "products":
             rejected = rejected | ~silver.VALID_PRODUCT.holds()
-        keys = F.struct(*[F.col(k) for k in silver.SILVER_KEYS[entity]])
-        frames.append(
-            _metrics(
-                landing[entity],
-                entity,
-                {
-                    "landing_lines": F.count(F.lit(1)),
-                    "blank_lines": F.count_if(is_blank_line(F.col("raw_line"))),
-                },
-            )
-        )
-        frames.append(
-            _metrics(
-                lab,
-                entity,
-                {
-                    "bronze_rows": F.count(F.lit(1)),
-                    "rejected_rows": F.count_if(rejected),
-                    "valid_rows": F.count_if(~rejected),
-                    **({} if silver_tables else {"silver_rows": F.countDistinct(F.when(~rejected, keys))}),
-                },
-            )
-        )
-        if silver_tables:
-            frames.append(_metrics(silver_tables[entity], entity, {"silver_rows": F.count(F.lit(1))}))
+        lines = {
+            "landing_lines": F.count(F.lit(1)),
+            "blank_lines": F.count_if(is_blank_line(F.col("raw_line"))),
+        }
+        checked = {
+            "bronze_rows": F.count(F.lit(1)),
+            "rejected_rows": F.count_if(rejected),
+            "valid_rows": F.count_if(~rejected),
+        }
+        frames.append(_metrics(landing[entity], entity, lines))
+        frames.append(_metrics(labelled[entity], entity, checked))
+        frames.append(_metrics(silver_tables[entity], entity, {"silver_rows": F.count(F.lit(1))}))
     wide = _long_to_wide(_union(frames), BALANCE_METRICS)
     return wide.select(
         "entity",
@@ -381,51 +361,26 @@ def layer_row_balance(
     )
 
 
-def refresh_metrics(
-    landing: dict[str, DataFrame],
-    labelled: dict[str, DataFrame],
-    winners: dict[str, DataFrame],
-) -> DataFrame:
-    """Per landing day (one refresh each) and entity: lines read, bronze rows
-    written, rows rejected by rules, valid rows dropped as duplicates and rows
-    written to silver.
+def refresh_metrics(refresh_log: DataFrame) -> DataFrame:
+    """Every micro-batch's monitoring figures, from the stored log of the refreshes.
 
-    ``winners`` are each entity's silver rows with their ``_arrival``, so the
-    rows a refresh kept are counted on the day their file landed.
+    A row per table, micro-batch and validation rule (null for tables without
+    rules): rows read and written, rows that the rule rejected, and for silver
+    tables the valid rows dropped because their key was stored already.
     """
-    def day(c: Column) -> Column:
-        return utc_date(c).alias("refresh_date")
-
-    frames = []
-    for entity in ENTITIES:
-        read = landing[entity].groupBy(day(F.col("landed_at"))).agg(
-            F.count(F.lit(1)).alias("rows_read")
-        )
-        lab = labelled[entity]
-        rejected = F.col(VALIDATION_ERROR).isNotNull()
-        if entity == "products":
-            rejected = rejected | ~silver.VALID_PRODUCT.holds()
-        checked = lab.groupBy(day(F.col(f"{ARRIVAL}.landed_at"))).agg(
-            F.count(F.lit(1)).alias("bronze_written"),
-            F.count_if(rejected).alias("rows_rejected"),
-            F.count_if(~rejected).alias("rows_valid"),
-        )
-        kept = winners[entity].groupBy(day(F.col(f"{ARRIVAL}.landed_at"))).agg(
-            F.count(F.lit(1)).alias("silver_written")
-        )
-        frames.append(
-            read.join(checked, "refresh_date", "left")
-            .join(kept, "refresh_date", "left")
-            .select(
-                "refresh_date",
-                F.lit(entity).alias("entity"),
-                "rows_read",
-                F.coalesce("bronze_written", F.lit(0)).cast("bigint").alias("bronze_written"),
-                F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
-                (F.coalesce("rows_valid", F.lit(0)) - F.coalesce("silver_written", F.lit(0)))
-                .cast("bigint")
-                .alias("duplicates_dropped"),
-                F.coalesce("silver_written", F.lit(0)).cast("bigint").alias("silver_written"),
-            )
-        )
-    return _union(frames)
+    rejected = F.aggregate("rules", F.lit(0).cast("bigint"), lambda total, r: total + r["failed"])
+    dropped = F.when(F.size("rules") > 0, F.col("input_rows") - rejected - F.col("rows_written"))
+    return refresh_log.select(
+        "table_name", "batch_id", "logged_at", "duration_ms",
+        F.array_min("dates.landing_date").alias("first_date"),
+        F.array_max("dates.landing_date").alias("last_date"),
+        F.col("input_rows").alias("rows_read"),
+        "rows_written",
+        dropped.alias("duplicates_dropped"),
+        F.explode_outer("rules").alias("rule"),
+    ).select(
+        "table_name", "batch_id", "first_date", "last_date", "logged_at", "duration_ms",
+        "rows_read", "rows_written", "duplicates_dropped",
+        F.col("rule.rule").alias("rule"),
+        F.col("rule.failed").alias("rows_rejected"),
+    )

@@ -1,15 +1,21 @@
-"""JSON-lines landing files: writing them from landing tables, reading them as streams.
+"""JSON-lines landing files: writing them from landing tables, announcing and reading them.
 
 Landing files are written by executors, one task per group of files:
 rows are shuffled by file, sorted by line within each task and streamed to
 the file system a batch at a time, so no file is ever held whole in memory
-and nothing passes through the driver. A file is first written under a
+and no line passes through the driver. A file is first written under a
 temporary name and then moved into place, so a reader never sees half a
 file, and an existing file is never rewritten.
+
+Files that have landed are announced in lists, which name each file with its
+landing time and number of lines, so arrival order is data and doesn't hang on
+the file system's clock. A refresh takes one list at a time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
 import os
 import sys
 import uuid
@@ -20,7 +26,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources.landing import ARRIVAL
+from strata.functions.values import utc_date
+from strata.sources.hadoop import exists, make_dirs, write_text_once
 from strata.sources.schemas import ENTITIES
 
 # The file writer runs in Python workers; shipping this module with it by value
@@ -68,21 +75,14 @@ def _file_writer(root: str):
         from pyarrow import fs as pafs
 
         filesystem, base = _filesystem(root)
-        local = isinstance(filesystem, pafs.LocalFileSystem)
-        current = None  # (file_path, stream, tmp, final, landed_at) of the open file
+        current = None  # (file_path, stream, tmp, final) of the open file
         results: list[tuple[str, bool]] = []
 
         def close(entry) -> None:
-            path, stream, tmp, final, landed_at = entry
-            if stream is None:
-                return
-            stream.close()
-            filesystem.move(tmp, final)
-            if local and landed_at is not None:
-                # The landing time becomes the file's modification time, which
-                # orders files for the stream source as arrival would.
-                ts = pd.Timestamp(landed_at).timestamp()
-                os.utime(final, (ts, ts))
+            _, stream, tmp, final = entry
+            if stream is not None:
+                stream.close()
+                filesystem.move(tmp, final)
 
         for pdf in batches:
             for path, group in pdf.groupby("file_path", sort=False):
@@ -92,14 +92,14 @@ def _file_writer(root: str):
                     final = f"{base}/{path}"
                     exists = filesystem.get_file_info(final).type != pafs.FileType.NotFound
                     if exists:
-                        current = (path, None, None, final, None)
+                        current = (path, None, None, final)
                         results.append((path, False))
                     else:
                         filesystem.create_dir(final.rsplit("/", 1)[0], recursive=True)
                         # Spark's readers skip names that begin with an underscore.
                         folder, name = final.rsplit("/", 1)
                         tmp = f"{folder}/_{name}.{uuid.uuid4().hex}"
-                        current = (path, filesystem.open_output_stream(tmp), tmp, final, group["landed_at"].iloc[0])
+                        current = (path, filesystem.open_output_stream(tmp), tmp, final)
                         results.append((path, True))
                 stream = current[1]
                 if stream is not None:
@@ -112,23 +112,76 @@ def _file_writer(root: str):
     return write
 
 
-def write_landing_files(
-    landing: dict[str, DataFrame], landing_root: str, files_per_task: int = 64
-) -> int:
-    """Write the landing files not yet present under ``landing_root``; the
+def write_landing_files(lines: DataFrame, landing_root: str, n_files: int, files_per_task: int = 64) -> int:
+    """Write the lines' files that are not yet present under ``landing_root``; the
     number of files written."""
-    lines = landing_lines(landing)
-    n_files = landed_files(lines).count()
-    tasks = max(1, -(-n_files // files_per_task))
     written = (
-        lines.repartition(tasks, "file_path")
+        lines.repartition(max(1, -(-n_files // files_per_task)), "file_path")
         .sortWithinPartitions("file_path", "line_no")
-        .select("file_path", "landed_at", "raw_line")
+        .select("file_path", "raw_line")
         .mapInPandas(_file_writer(landing_root), _WRITE_RESULT_SCHEMA)
     )
     return written.filter(F.col("written")).count()
 
 
+ARRIVALS_SCHEMA = "file_path string, landed_at timestamp, line_count bigint"
+
+
+def arrivals_dir(landing_root: str, entity: str) -> str:
+    return f"{landing_root}/arrivals/{entity}"
+
+
+def not_announced(files: DataFrame, landing_root: str) -> DataFrame:
+    """Files (by ``file_path``) that no list names yet."""
+    spark = files.sparkSession
+    for entity in ENTITIES:
+        make_dirs(spark, arrivals_dir(landing_root, entity))
+    lists = spark.read.schema("file_path string").json([arrivals_dir(landing_root, e) for e in ENTITIES])
+    return files.join(lists, "file_path", "left_anti")
+
+
+def announce_files(files: DataFrame, landing_root: str, per_date: bool = False) -> int:
+    """Name ``files`` in one new list per feed, or with ``per_date`` one per feed
+    and landing date, oldest date first; the number of lists.
+
+    Names pass through the driver one partition at a time, as they do in any
+    file stream source.
+    """
+    spark = files.sparkSession
+    day = utc_date("landed_at") if per_date else F.lit(f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H%M%S}")
+    entries = files.select(
+        day.cast("string").alias("day"),
+        "entity",
+        F.to_json(F.struct("file_path", "landed_at", "line_count")).alias("entry"),
+    )
+    written = 0
+    rows = entries.orderBy("day", "entity", "entry").toLocalIterator()
+    for (day, entity), group in itertools.groupby(rows, key=lambda r: (r["day"], r["entity"])):
+        text = "".join(r["entry"] + "\n" for r in group)
+        names = (f"{arrivals_dir(landing_root, entity)}/{day}-{n:03d}.json" for n in itertools.count())
+        write_text_once(spark, next(name for name in names if not exists(spark, name)), text)
+        written += 1
+    return written
+
+
+def land_files(landing: dict[str, DataFrame], landing_root: str, per_date: bool = False, files_per_task: int = 64) -> int:
+    """Write and announce all landing files not landed before; the number of new lists
+    (see :func:`announce_files`).
+
+    A run that stopped between the two is completed by the next one.
+    """
+    lines = landing_lines(landing)
+    new = not_announced(landed_files(lines), landing_root).persist()
+    try:
+        n_files = new.count()
+        if not n_files:
+            return 0
+        write_landing_files(lines.join(new.select("file_path"), "file_path", "left_semi"), landing_root, n_files, files_per_task)
+        return announce_files(new, landing_root, per_date)
+    finally:
+        new.unpersist()
+
+
 def land_json_batches(
     landing: dict[str, DataFrame],
     landing_root: str,
@@ -138,58 +191,38 @@ def land_json_batches(
     return one row per file (entity, file_path, landed_at, line_count, bytes).
 
     Files already present are left as they are, so a second run writes
-    nothing and returns the same rows. Run it once per landing wave, in
-    arrival order, to make files available as they would arrive.
+    nothing and returns the same rows. Files become available to a refresh in
+    the order of ``landed_at``.
     """
-    write_landing_files(landing, landing_root, files_per_task)
+    land_files(landing, landing_root, per_date=True, files_per_task=files_per_task)
     files = landed_files(landing_lines(landing))
     return files.select("entity", "file_path", "landed_at", "line_count", "bytes")
 
 
-def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New lines of a feed's landing folder as a stream, with file lineage.
+def read_landed_lines(spark: SparkSession, landing_root: str, arrivals: list[tuple]) -> DataFrame:
+    """All lines of the listed files (``file_path`` and ``landed_at`` of each), with their arrival position.
 
-    Each new file is read whole and split into its lines, so every row knows
-    its exact 1-based ``line_no``; with the file's ``file_path`` and
-    ``landed_at`` (its modification time) that is the arrival order of lines.
-    Landing files are expected to be chunked (one or more files per day and
-    feed), which bounds the size of one file, and so of one row.
+    Large files are read in splits. A line's position is its split's offset in
+    the file and its place in the split, which orders lines as the file does.
     """
-    reader = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(landing_dir).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.split(F.col("value"), "\n").alias("pieces"),
-    )
-    lines = files.select(
-        "file_path", "landed_at", F.size("pieces").alias("n_pieces"),
-        F.element_at("pieces", -1).alias("last_piece"),
-        F.posexplode("pieces").alias("pos", "raw_line"),
-    )
-    # A file ends with a newline, which leaves one empty piece after it.
-    real = (F.col("pos") < F.col("n_pieces") - 1) | (F.col("last_piece") != F.lit(""))
-    return lines.filter(real).select(
-        "raw_line", "file_path", "landed_at", (F.col("pos") + 1).cast("bigint").alias("line_no")
+    raw = spark.read.option("lineSep", "\n").text([f"{landing_root}/{path}" for path, _ in arrivals])
+    # The metadata gives an encoded URI; a plus sign in it is just that.
+    full_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = raw.select(
+        F.col("value").alias("raw_line"),
+        F.concat(F.lit("landing/"), F.element_at(F.split(full_path, "/landing/"), -1)).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("line_no"),
     )
+    times = spark.createDataFrame(arrivals, "file_path string, landed_at timestamp")
+    return lines.join(times, "file_path", "left")
 
 
-def relative_landing_path(file_path: Column, entity: str) -> Column:
-    """``landing/<entity>/…`` part of a full landing file path."""
-    marker = f"/landing/{entity}/"
-    return F.concat(F.lit(marker[1:]), F.substring_index(file_path, marker, -1))
-
-
-def arrival_of_stream_row(entity: str) -> Column:
-    """Arrival position of a streamed line, in the shape of the batch one."""
+def arrival_of_landed_line() -> Column:
+    """Arrival position of a line of a landed file, in the shape of a landing table's."""
     return F.struct(
         F.col("landed_at").alias("landed_at"),
-        relative_landing_path(F.col("file_path"), entity).alias("file"),
-        F.lit(0).cast("bigint").alias("offset"),
-        F.col("line_no").cast("bigint").alias("line"),
-    ).alias(ARRIVAL)
+        F.col("file_path").alias("file"),
+        F.col("offset").alias("offset"),
+        F.col("line_no").alias("line"),
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.sources.schemas import ENTITIES
 
 ARRIVAL = "_arrival"
+ARRIVAL_TYPE = "struct<landed_at: timestamp, file: string, offset: bigint, line: bigint>"
 
 
 def table_path(source_dir: str, name: str) -> str:

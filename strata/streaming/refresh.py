@@ -1,298 +1,319 @@
 """Incremental refresh of the lakehouse with Structured Streaming.
 
-One refresh runs, per feed, three streaming queries with
-``trigger(availableNow=True)`` and then rebuilds the gold tables in batch:
-
-1. **bronze**: new landing files (file stream source) are decoded under the
-   feed's schema and appended with Spark's file sink, whose commit log makes
-   each file's lines land exactly once, also across restarts;
-2. **quarantine**: new bronze rows are standardized and the rejected ones
-   appended, again through the exactly-once file sink;
-3. **silver**: new bronze rows are standardized, and in ``foreachBatch`` the
-   valid ones are reduced to the first row per key in arrival order, then
-   anti-joined (NULL-safe) against the keys already stored. The stored silver
-   table is the dedup state: a micro-batch replayed after a failure finds
-   its own earlier rows and adds nothing twice, and a later record of a key
-   never replaces the first.
-
-Gold tables are pure functions of silver and are rebuilt from it into new
-version folders, so late records restate their days automatically.
+Every bronze, silver and quarantine table has a streaming query of its own with
+its own checkpoint, which runs with ``trigger(availableNow=True)``:
+
+1. **bronze** queries follow the lists of landed files, read those files and
+   decode their lines under the feed's schema;
+2. **silver** and **quarantine** queries follow the log of the bronze table and
+   read the rows of its new micro-batches. Silver rows are reduced to the first
+   row per key in arrival order, then anti-joined (NULL-safe) against the keys
+   already stored, so a later record of a key never replaces the first.
+
+A micro-batch is published as one folder named by its number, and then entered
+in the table's refresh log. A micro-batch that runs again after a stop finds its
+folder or its log entry and repeats neither, so each record and each logged count
+is there exactly once.
+
+Gold tables are pure functions of silver and are rebuilt from it into new version
+folders, so late records restate their days.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import threading
-from collections.abc import Callable
-from contextlib import contextmanager
+import time
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.functions.values import utc_date
 from strata.operators.dedup import first_per_key, latest_per_key
-from strata.operators.rules import rejected_rows, rule_counts
-from strata.plans import gold, silver
+from strata.operators.rules import VALIDATION_ERROR, rejected_rows, rule_counts
+from strata.plans import gold, history, silver
 from strata.plans.bronze import bronze_columns, decode_feed_lines
 from strata.session import ensure_utc
-from strata.sources.files import arrival_of_stream_row, read_feed_stream, relative_landing_path
-from strata.sources.landing import ARRIVAL
+from strata.sources.files import ARRIVALS_SCHEMA, arrival_of_landed_line, read_landed_lines
+from strata.sources.hadoop import exists, make_dirs, write_folder_once, write_text_once
+from strata.sources.landing import ARRIVAL, ARRIVAL_TYPE
 from strata.sources.schemas import ENTITIES, feed
 from strata.streaming import tables
-from strata.streaming.workspace import Workspace, make_dirs
-
-# A fault hook for recovery drills: called with (stage, entity, batch_id);
-# raising from it stops that query the way a crash would.
-FaultHook = Callable[[str, str, int], None]
+from strata.streaming.workspace import Workspace
 
 _REFRESH_LOCK = threading.Lock()
 
+LOG_SCHEMA = (
+    "table_name string, batch_id bigint, folder string, input_rows bigint, rows_written bigint, "
+    "duration_ms bigint, logged_at timestamp, "
+    "dates array<struct<landing_date: date, input_rows: bigint, rows_written: bigint>>, "
+    "rules array<struct<rule: string, evaluated: bigint, failed: bigint>>"
+)
+
+# Settings of a streaming query's private session, in which its micro-batches
+# run: adaptive plans, and no Spark job for listing a few hundred folders.
+_BATCH_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
+
+def _utc_day(instant: dt.datetime) -> str:
+    """The UTC date of an instant, which Python rows hold in the local time zone."""
+    return str(instant.astimezone(dt.timezone.utc).date())
+
 
 class RefreshInProgress(RuntimeError):
     """Another refresh of the same lakehouse is running in this process."""
 
 
-@dataclass
-class RefreshResult:
-    """What one refresh processed: input rows per streaming query."""
+class RefreshStopped(RuntimeError):
+    """The refresh was asked to stop; the next one goes on from its saved progress."""
+
+
+@dataclass(frozen=True)
+class StreamTable:
+    """A table that a streaming query appends to, and the feed it comes from."""
 
-    rows: dict[str, int] = field(default_factory=dict)
+    name: str
+    entity: str
+    layer: str
+    keys: tuple[str, ...] = ()
 
-    @property
-    def changed(self) -> bool:
-        return any(v > 0 for v in self.rows.values())
+
+STREAM_TABLES = (
+    *(StreamTable(f"bronze_{e}", e, "bronze") for e in ENTITIES),
+    *(StreamTable(f"silver_{e}", e, "silver", silver.SILVER_KEYS[e]) for e in ENTITIES),
+    StreamTable("silver_products_versioned", "products", "silver", silver.VERSIONED_PRODUCT_KEYS),
+    *(StreamTable(f"quarantine_{e}", e, "quarantine") for e in ENTITIES if e in silver.QUARANTINE_COLUMNS),
+)
+MERGED_DIMENSION = StreamTable("dim_customer_merged", "customers", "merged", ("customer_id",))
 
 
 class Lakehouse:
-    """A lakehouse stored in a :class:`Workspace`, refreshed incrementally."""
+    """A lakehouse stored in a :class:`Workspace`, refreshed incrementally.
+
+    A micro-batch takes one list of landed files, and its log entry counts the
+    rows of each landing date in it. With ``merge_customer_dimension``, new
+    customer versions are also merged into a stored dimension. ``keep_versions``
+    is the number of versions of each gold table that stay on disk, the current
+    one included.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         ws: Workspace,
-        max_files_per_trigger: int | None = None,
         merge_customer_dimension: bool = False,
+        keep_versions: int = 2,
     ):
         ensure_utc(spark)
         self.spark = spark
         self.ws = ws
-        self.max_files_per_trigger = max_files_per_trigger
-        self.merge_customer_dimension = merge_customer_dimension
-        self.fault: FaultHook | None = None
+        self.stream_tables = STREAM_TABLES + ((MERGED_DIMENSION,) if merge_customer_dimension else ())
+        self.versions = tables.Versions(keep_versions)
         self._lock = threading.Lock()
+        self._stop = threading.Event()
+        self._batches = threading.Condition()
+        self._running = self._published = 0
         tables.ensure_database(spark, ws.database)
         self._schemas = self._static_schemas()
-        for name in self._streaming_tables():
-            self._create_empty(name)
         for e in ENTITIES:
-            make_dirs(spark, ws.landing_dir(e))
+            make_dirs(spark, ws.arrivals_dir(e))
+        for table in self.stream_tables:
+            make_dirs(spark, ws.table_dir(table.name))
+            make_dirs(spark, ws.log_dir(table.name))
 
     # --- schemas and storage ----------------------------------------------
     def _static_schemas(self) -> dict:
-        """Schemas of the streaming tables, derived from the transformations
-        applied to an empty input."""
-        spark = self.spark
-        lines = spark.createDataFrame(
-            [], "raw_line string, file_path string, landed_at timestamp, line_no bigint"
-        )
+        """Schemas of the streaming tables as stored; those of silver and quarantine
+        tables are what the transformations make of an empty bronze table."""
         out = {}
         for e in ENTITIES:
-            bronze = self._decode(lines, e)
-            out[f"bronze_{e}"] = bronze.schema
+            metadata = f"_rescued_data string, _source_file string, _ingested_at timestamp, {ARRIVAL} {ARRIVAL_TYPE}"
+            bronze = self.spark.createDataFrame([], f"{feed(e).ddl}, {metadata}")
             labelled = silver.STANDARDIZERS[e](bronze)
-            out[f"silver_{e}"] = labelled.select(*silver.SILVER_COLUMNS[e]).schema
-            if e in silver.QUARANTINE_COLUMNS:
-                out[f"quarantine_{e}"] = rejected_rows(labelled).select(*silver.QUARANTINE_COLUMNS[e]).schema
+            valid = silver.valid_for_silver(e, labelled)
+            layers = {"bronze": lambda: bronze, "silver": lambda: valid, "merged": lambda: gold.dim_customer(valid)}
+            layers["quarantine"] = lambda: rejected_rows(labelled).select(*silver.QUARANTINE_COLUMNS[e], ARRIVAL)
+            out |= {t.name: layers[t.layer]().schema for t in self.stream_tables if t.entity == e}
         return out
 
-    def _streaming_tables(self) -> list[str]:
-        return [n for n in tables.TABLE_NAMES if n.split("_", 1)[0] in ("bronze", "silver", "quarantine")]
-
-    def _create_empty(self, name: str) -> None:
-        path = self.ws.table_dir(name)
-        schema = self._schemas[name]
-        df = self.spark.createDataFrame([], schema)
-        if name.startswith("silver_"):
-            df.write.mode("ignore").parquet(path)
-        else:
-            # Tables written by the file sink start as an empty folder, so
-            # their readers follow the sink's commit log from the first batch.
-            make_dirs(self.spark, path)
-        if not self.spark.catalog.tableExists(f"{self.ws.database}.{name}"):
-            tables.register_table(self.spark, self.ws, df, name, path)
+    def stored(self, name: str, spark: SparkSession | None = None) -> DataFrame:
+        """All stored rows of a streaming table, with their arrival position in ``_arrival``."""
+        reader = (spark or self.spark).read.schema(self._schemas[name]).option("recursiveFileLookup", "true")
+        return reader.parquet(self.ws.table_dir(name))
 
     def read(self, name: str) -> DataFrame:
-        """A lakehouse table as stored now."""
+        """A lakehouse table as published."""
+        if name == MERGED_DIMENSION.name:
+            return self._merged_dimension(self.spark)
         if name in self._schemas:
-            return self.spark.read.schema(self._schemas[name]).parquet(self.ws.table_dir(name))
+            return self.stored(name).drop(ARRIVAL)
         return self.spark.table(f"`{self.ws.database}`.`{name}`")
 
     def _decode(self, lines: DataFrame, entity: str) -> DataFrame:
         f = feed(entity)
-        decoded = decode_feed_lines(
-            lines,
-            f,
-            source_file=relative_landing_path(F.col("file_path"), entity),
-            arrival=arrival_of_stream_row(entity),
-        )
+        decoded = decode_feed_lines(lines, f, source_file=F.col("file_path"), arrival=arrival_of_landed_line())
         return decoded.select(*bronze_columns(f), ARRIVAL)
 
-    def _bronze_stream(self, entity: str) -> DataFrame:
-        return self.spark.readStream.schema(self._schemas[f"bronze_{entity}"]).parquet(
-            self.ws.table_dir(f"bronze_{entity}")
-        )
-
-    # --- the three streaming queries per feed -----------------------------
-    LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-
-    @contextmanager
-    def _listing_on_driver(self):
-        """List local landing folders on the driver instead of with a Spark job.
-
-        The landing folder holds one sub-folder per day, so the file source
-        would otherwise start a parallel listing job on every trigger; for a
-        local or cluster file system a driver-side listing is far cheaper.
-        Object stores keep the session's setting. The file source's
-        listing reads the session's setting, so it is changed for the bronze
-        stage of a refresh and restored afterwards; it changes how files are
-        listed, never which.
-        """
-        root = self.ws.landing_root
-        if "://" in root and not root.startswith(("file:", "hdfs:")):
-            yield
-            return
-        previous = self.spark.conf.get(self.LISTING_THRESHOLD, None)
-        self.spark.conf.set(self.LISTING_THRESHOLD, "100000")
-        try:
-            yield
-        finally:
-            if previous is None:
-                self.spark.conf.unset(self.LISTING_THRESHOLD)
-            else:
-                self.spark.conf.set(self.LISTING_THRESHOLD, previous)
-
-    def _start_bronze(self, entity: str) -> StreamingQuery:
-        lines = read_feed_stream(self.spark, self.ws.landing_dir(entity), self.max_files_per_trigger)
-        bronze = self._decode(lines, entity)
-        name = f"bronze_{entity}"
-        return (
-            bronze.writeStream.format("parquet")
-            .option("checkpointLocation", self.ws.checkpoint(name))
-            .queryName(f"{self.ws.database}.{name}")
-            .trigger(availableNow=True)
-            .start(self.ws.table_dir(name))
-        )
-
-    def _standardized_view(self, entity: str) -> str:
-        """Register the standardized, labelled bronze stream as a temporary view
-        read by both the quarantine and the silver query of the feed."""
-        name = f"{self.ws.database}_{entity}_standardized"
-        silver.STANDARDIZERS[entity](self._bronze_stream(entity)).createOrReplaceTempView(name)
-        return name
-
-    def _start_quarantine(self, entity: str) -> StreamingQuery:
-        labelled = self.spark.table(self._standardized_view(entity))
-        rejected = rejected_rows(labelled).select(*silver.QUARANTINE_COLUMNS[entity])
-        name = f"quarantine_{entity}"
-        return (
-            rejected.writeStream.format("parquet")
-            .option("checkpointLocation", self.ws.checkpoint(name))
-            .queryName(f"{self.ws.database}.{name}")
-            .trigger(availableNow=True)
-            .start(self.ws.table_dir(name))
-        )
-
-    def _start_silver(self, entity: str) -> StreamingQuery:
-        name = f"silver_{entity}"
+    # --- micro-batches ------------------------------------------------------
+    def _start(self, table: StreamTable) -> StreamingQuery:
+        if table.layer == "bronze":
+            source, schema = self.ws.arrivals_dir(table.entity), ARRIVALS_SCHEMA
+        elif table.layer == "merged":
+            source, schema = self.ws.log_dir(f"silver_{table.entity}"), LOG_SCHEMA
+        else:
+            source, schema = self.ws.log_dir(f"bronze_{table.entity}"), LOG_SCHEMA
         return (
-            self.spark.table(self._standardized_view(entity))
-            .writeStream.foreachBatch(self._silver_writer(entity))
-            .option("checkpointLocation", self.ws.checkpoint(name))
-            .queryName(f"{self.ws.database}.{name}")
+            self.spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").json(source)
+            .writeStream.foreachBatch(lambda batch, batch_id: self._micro_batch(table, batch, batch_id))
+            .option("checkpointLocation", self.ws.checkpoint(table.name))
+            .queryName(f"{self.ws.database}.{table.name}")
             .trigger(availableNow=True)
             .start()
         )
 
-    def _silver_writer(self, entity: str):
-        keys = list(silver.SILVER_KEYS[entity])
-        columns = list(silver.SILVER_COLUMNS[entity])
-        name = f"silver_{entity}"
-        path = self.ws.table_dir(name)
-
-        def write(labelled: DataFrame, batch_id: int) -> None:
-            if self.fault is not None:
-                self.fault("silver_before_write", entity, batch_id)
-            labelled = labelled.persist()
-            self._log_rule_counts(labelled, entity, batch_id)
-            firsts = first_per_key(silver.valid_for_silver(entity, labelled), keys)
-            stored = self.read(name).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
-            cond = None
-            for k in keys:
-                c = firsts[k].eqNullSafe(stored[f"_stored_{k}"])
-                cond = c if cond is None else cond & c
-            new = firsts.join(stored, cond, "left_anti").select(*columns)
-            if self.merge_customer_dimension and entity == "customers":
-                # Merge before the append: afterwards the anti-join would find
-                # these rows stored. A replay re-merges the same versions,
-                # which changes nothing, since an equal version keeps the row.
-                self._merge_customers(new)
-            new.write.mode("append").parquet(path)
-            labelled.unpersist()
-            if self.fault is not None:
-                self.fault("silver_after_write", entity, batch_id)
-
-        return write
-
-    EXPECTATION_LOG = "expectation_log"
-
-    def _log_rule_counts(self, labelled: DataFrame, entity: str, batch_id: int) -> None:
-        """Append the batch's rule counts (rows reaching each rule, rows failing
-        it first) to the expectation log, one row per rule."""
-        rules = silver.RULES[entity]
-        counts = rule_counts(labelled, rules, entity)
-        if entity == "products":
-            passed = labelled.filter(F.col("_validation_error").isNull())
+    def _micro_batch(self, table: StreamTable, batch: DataFrame, batch_id: int) -> None:
+        with self._batches:
+            if self._stop.is_set():
+                raise RefreshStopped(table.name)
+            self._running += 1
+        try:
+            if self._run_batch(table, batch, batch_id):
+                self._published += 1
+        finally:
+            with self._batches:
+                self._running -= 1
+                self._batches.notify_all()
+
+    def _run_batch(self, table: StreamTable, batch: DataFrame, batch_id: int) -> bool:
+        """Publish one micro-batch and log it; False if an earlier attempt had finished it."""
+        started = time.monotonic()
+        entry = f"{self.ws.log_dir(table.name)}/{batch_id:08d}.json"
+        folder = f"{self.ws.table_dir(table.name)}/{batch_id:08d}"
+        spark = batch.sparkSession
+        if exists(spark, entry):
+            return False
+        for key, value in _BATCH_CONF.items():
+            spark.conf.set(key, value)
+        sources = batch.collect()
+        if not sources:
+            return False
+        rules: list[Row] = []
+        if table.layer == "bronze":
+            read = [(_utc_day(s["landed_at"]), s["line_count"]) for s in sources]
+            files = [(s["file_path"], s["landed_at"]) for s in sources]
+            rows = self._decode(read_landed_lines(spark, self.ws.landing_root, files), table.entity)
+        else:
+            read = [(str(d["landing_date"]), d["rows_written"]) for s in sources for d in s["dates"]]
+            origin = f"silver_{table.entity}" if table.layer == "merged" else f"bronze_{table.entity}"
+            new = spark.read.schema(self._schemas[origin]).parquet(*[s["folder"] for s in sources])
+            if table.layer == "merged":
+                rows = self._merged_with(new, batch_id)
+            else:
+                labelled = silver.STANDARDIZERS[table.entity](new)
+                rows = self._new_rows(table, labelled, spark)
+                rules = self._count_rules(table, labelled)
+        write_folder_once(rows, folder)
+        written = self._written_by_date(spark.read.schema(self._schemas[table.name]).parquet(folder))
+        dates: dict[str, list[int]] = {}
+        for day, count in read:
+            dates.setdefault(day, [0, written.get(day, 0)])[0] += count
+        log = {
+            "table_name": table.name,
+            "batch_id": batch_id,
+            "folder": folder,
+            "input_rows": sum(count for _, count in read),
+            "rows_written": sum(written.values()),
+            "duration_ms": int((time.monotonic() - started) * 1000),
+            "logged_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+            "dates": [{"landing_date": day, "input_rows": i, "rows_written": w} for day, (i, w) in sorted(dates.items())],
+            "rules": [r.asDict() for r in rules],
+        }
+        return write_text_once(spark, entry, json.dumps(log))
+
+    @staticmethod
+    def _written_by_date(rows: DataFrame) -> dict[str, int]:
+        """Rows of a micro-batch's folder by landing date; a merged table's have none."""
+        day = utc_date(f"{ARRIVAL}.landed_at").cast("string") if ARRIVAL in rows.columns else F.lit("")
+        return dict(rows.groupBy(day).count().collect())
+
+    def _new_rows(self, table: StreamTable, labelled: DataFrame, spark: SparkSession) -> DataFrame:
+        """Rows of labelled bronze ones that a quarantine or silver table takes."""
+        if table.layer == "quarantine":
+            return rejected_rows(labelled).select(*silver.QUARANTINE_COLUMNS[table.entity], ARRIVAL)
+        firsts = first_per_key(silver.valid_for_silver(table.entity, labelled), table.keys)
+        stored = self.stored(table.name, spark).select(*[F.col(k).alias(f"_stored_{k}") for k in table.keys])
+        same = [firsts[k].eqNullSafe(stored[f"_stored_{k}"]) for k in table.keys]
+        return firsts.join(stored, same, "left_anti").select(*self._schemas[table.name].names)
+
+    def _count_rules(self, table: StreamTable, labelled: DataFrame) -> list[Row]:
+        """Rows reaching and first failing each rule of a feed, logged with its main silver table."""
+        if table.name != f"silver_{table.entity}":
+            return []
+        counts = rule_counts(labelled, silver.RULES[table.entity], table.entity)
+        if table.entity == "products":
+            passed = labelled.filter(F.col(VALIDATION_ERROR).isNull())
             counts = counts.unionByName(
                 passed.agg(
-                    F.lit(entity).alias("entity"),
+                    F.lit(table.entity).alias("entity"),
                     F.lit(silver.VALID_PRODUCT.name).alias("rule"),
                     F.count(F.lit(1)).alias("evaluated"),
                     F.count_if(~silver.VALID_PRODUCT.holds()).alias("failed"),
                 )
             )
-        counts.select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            F.current_timestamp().alias("logged_at"),
-            "entity", "rule", "evaluated", "failed",
-        ).write.mode("append").parquet(f"{self.ws.table_dir(self.EXPECTATION_LOG)}/{entity}")
-
-    def expectation_log(self) -> DataFrame:
-        """Rule counts of every silver micro-batch so far (one folder per feed,
-        since the feeds' micro-batches append concurrently)."""
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(
-            self.ws.table_dir(self.EXPECTATION_LOG)
-        )
+        return counts.select("rule", "evaluated", "failed").collect()
+
+    # --- merged customer dimension -------------------------------------------
+    def _merged_dimension(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The dimension as its last micro-batch (before the given one) left it."""
+        log = self.refresh_log(MERGED_DIMENSION.name, spark)
+        if before is not None:
+            log = log.filter(F.col("batch_id") < before)
+        last = log.orderBy(F.col("batch_id").desc()).select("folder").first()
+        if last is None:
+            return spark.createDataFrame([], self._schemas[MERGED_DIMENSION.name])
+        return spark.read.schema(self._schemas[MERGED_DIMENSION.name]).parquet(last["folder"])
+
+    def _merged_with(self, new_versions: DataFrame, batch_id: int) -> DataFrame:
+        """The stored dimension with new customer versions merged in: a version
+        replaces the stored row only when it is later (NULL is oldest)."""
+        stored = self._merged_dimension(new_versions.sparkSession, batch_id).withColumn("_stored", F.lit(1))
+        candidates = gold.dim_customer(new_versions).withColumn("_stored", F.lit(0))
+        merged = latest_per_key(stored.unionByName(candidates), ["customer_id"], "updated_at", tie_break=["_stored"])
+        return merged.select(*gold.DIM_CUSTOMER_COLUMNS)
 
     # --- refresh -----------------------------------------------------------
-    def _run(self, queries: list[StreamingQuery], result: RefreshResult) -> None:
+    def _run(self, layers: Sequence[str]) -> None:
+        chosen = [t for t in self.stream_tables if t.layer in layers]
+        if not chosen:
+            return
+        with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
+            queries = list(pool.map(self._start, chosen))
         errors = []
         for q in queries:
             try:
-                q.awaitTermination()
+                while not q.awaitTermination(1):
+                    if self._stop.is_set():
+                        q.stop()
             except Exception as exc:
                 errors.append(exc)
-            finally:
-                progress = q.recentProgress or []
-                result.rows[q.name] = result.rows.get(q.name, 0) + sum(p.get("numInputRows", 0) for p in progress)
+        if self._stop.is_set():
+            with self._batches:
+                self._batches.wait_for(lambda: not self._running)
+            raise RefreshStopped(self.ws.root)
         if errors:
-            for q in queries:
-                if q.isActive:
-                    q.stop()
             raise errors[0]
 
-    def refresh(self, rebuild_gold: bool = True) -> RefreshResult:
-        """Process all landed files not seen before, then rebuild gold.
+    def refresh(self, rebuild_gold: bool = True) -> bool:
+        """Process all landed files not seen before, then rebuild gold; whether
+        anything was new.
 
         Only one refresh of a lakehouse runs at a time in a process; starting
         a second raises :class:`RefreshInProgress`.
@@ -300,20 +321,25 @@ class Lakehouse:
         if not self._lock.acquire(blocking=False):
             raise RefreshInProgress(self.ws.root)
         try:
-            result = RefreshResult()
-            with self._listing_on_driver():
-                self._run([self._start_bronze(e) for e in ENTITIES], result)
-            downstream = [self._start_silver(e) for e in ENTITIES]
-            downstream += [self._start_quarantine(e) for e in ENTITIES if e in silver.QUARANTINE_COLUMNS]
-            self._run(downstream, result)
-            for name in self._streaming_tables():
-                self.spark.catalog.refreshTable(f"{self.ws.database}.{name}")
-            if rebuild_gold and (result.changed or not self._gold_present()):
+            self._stop.clear()
+            before = self._published
+            for layers in (("bronze",), ("silver", "quarantine"), ("merged",)):
+                self._run(layers)
+            changed = self._published > before
+            for table in self.stream_tables:
+                if table.layer != "merged":
+                    tables.register_table(self.spark, self.ws, self.read(table.name), table.name, self.ws.table_dir(table.name))
+            if rebuild_gold and (changed or not self._gold_present()):
                 self.rebuild_gold()
-            return result
+            return changed
         finally:
             self._lock.release()
 
+    def stop(self) -> None:
+        """Ask a running refresh to stop now, wherever it is. It then raises
+        :class:`RefreshStopped`; the next refresh goes on from the saved progress."""
+        self._stop.set()
+
     def _gold_present(self) -> bool:
         return all(self.spark.catalog.tableExists(f"{self.ws.database}.{t}") for t in tables.GOLD_TABLES)
 
@@ -331,6 +357,8 @@ class Lakehouse:
             {
                 "dim_customer": lambda: gold.dim_customer(s_customers),
                 "dim_product": lambda: gold.dim_product(s_products),
+                "dim_product_versioned": lambda: gold.dim_product(self.read("silver_products_versioned")),
+                "customer_history_scd2": lambda: history.customer_history_scd2(s_customers),
             }
         )
         dim_c, dim_p = self.read("dim_customer"), self.read("dim_product")
@@ -352,49 +380,18 @@ class Lakehouse:
     def _publish_level(self, builders: dict[str, Callable[[], DataFrame]]) -> None:
         with ThreadPoolExecutor(max_workers=len(builders)) as pool:
             futures = [
-                pool.submit(tables.publish_version, self.spark, self.ws, build(), name)
+                pool.submit(tables.publish_version, self.spark, self.ws, build(), name, self.versions)
                 for name, build in builders.items()
             ]
             for f in futures:
                 f.result()
 
-    # --- merged customer dimension -----------------------------------------
-    MERGED_DIMENSION = "dim_customer_merged"
-
-    def _merged_location(self) -> str | None:
-        key = f"{self.ws.database}.{self.MERGED_DIMENSION}"
-        if not self.spark.catalog.tableExists(f"{self.ws.database}.{self.MERGED_DIMENSION}"):
-            return None
-        return key
-
-    def _merge_customers(self, new_versions: DataFrame) -> None:
-        """Upsert new customer versions into the stored dimension: a version
-        replaces the stored row only when it is later (NULL is oldest)."""
-        candidates = gold.dim_customer(new_versions).withColumn("_stored", F.lit(0))
-        key = self._merged_location()
-        if key is None:
-            merged = candidates
-        else:
-            stored = self.spark.table(key).withColumn("_stored", F.lit(1))
-            merged = stored.unionByName(candidates)
-        current = latest_per_key(merged, ["customer_id"], "updated_at", tie_break=["_stored"]).select(
-            *gold.DIM_CUSTOMER_COLUMNS
-        )
-        location = tables.version_dir(self.ws, self.MERGED_DIMENSION)
-        current.write.mode("errorifexists").parquet(location)
-        df = self.spark.read.parquet(location)
-        if key is None:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-            self.spark.sql(
-                f"CREATE TABLE `{self.ws.database}`.`{self.MERGED_DIMENSION}` ({cols}) USING parquet "
-                f"LOCATION '{location}' COMMENT 'Customer dimension maintained by merging new versions.' "
-                "TBLPROPERTIES ('quality' = 'gold', 'layer' = 'gold')"
-            )
-        else:
-            self.spark.sql(f"ALTER TABLE {key} SET LOCATION '{location}'")
-            self.spark.catalog.refreshTable(key)
-
     # --- reporting -----------------------------------------------------------
+    def refresh_log(self, table: str | None = None, spark: SparkSession | None = None) -> DataFrame:
+        """One row per micro-batch so far, of one streaming table or of all."""
+        folders = [self.ws.log_dir(table)] if table else [self.ws.log_dir(t.name) for t in self.stream_tables]
+        return (spark or self.spark).read.schema(LOG_SCHEMA).json(folders)
+
     def row_counts(self) -> DataFrame:
         """One row per lakehouse table with its current row count."""
         frames = [

@@ -1,20 +1,21 @@
 """The lakehouse tables: names, quality layers, comments and catalog registration.
 
 Every table is a Parquet table in one database. Streaming tables (bronze,
-quarantine, silver) are appended to in place. Gold tables are rebuilt on
+quarantine, silver) gain a folder per micro-batch. Gold tables are rebuilt on
 each refresh into a new version folder, and the catalog entry is then pointed
-at it, so readers switch from one complete version to the next and earlier
-versions stay available for rollback.
+at it, so readers switch from one complete version to the next.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.sources.hadoop import remove_folder
 from strata.streaming.workspace import Workspace
 
 
@@ -45,9 +46,36 @@ LAKEHOUSE_TABLES: tuple[TableSpec, ...] = (
     TableSpec("gold_customer_metrics", "gold", "Orders, lifetime value and latest order date per customer."),
     TableSpec("gold_product_performance", "gold", "Units, orders and revenue per product, cancelled excluded."),
 )
+# Stored beside the lakehouse tables, for queries that need every version.
+HISTORY_TABLES: tuple[TableSpec, ...] = (
+    TableSpec("silver_products_versioned", "silver", "Valid, standardized products, one per product id and update time."),
+    TableSpec("dim_product_versioned", "gold", "Current product dimension from versioned products, so the latest price wins."),
+    TableSpec("customer_history_scd2", "gold", "Every customer version with its validity interval."),
+)
 TABLE_NAMES = tuple(t.name for t in LAKEHOUSE_TABLES)
-SPECS = {t.name: t for t in LAKEHOUSE_TABLES}
-GOLD_TABLES = tuple(t.name for t in LAKEHOUSE_TABLES if t.quality == "gold")
+SPECS = {t.name: t for t in LAKEHOUSE_TABLES + HISTORY_TABLES}
+GOLD_TABLES = tuple(t.name for t in SPECS.values() if t.quality == "gold")
+
+
+@dataclass
+class Versions:
+    """The version folders that this process wrote, of which the newest ``keep`` of each table stay.
+
+    A reader that still holds an older version than that must read the table again.
+    """
+
+    keep: int
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    lock: threading.Lock = field(default_factory=threading.Lock)
+
+    def added(self, spark: SparkSession, name: str, folder: str) -> None:
+        with self.lock:
+            mine = self.folders.setdefault(name, [])
+            mine.append(folder)
+            old = mine[: -max(1, self.keep)]
+            del mine[: len(old)]
+        for one in old:
+            remove_folder(spark, one)
 
 
 def _sql_text(text: str) -> str:
@@ -69,7 +97,7 @@ def register_table(spark: SparkSession, ws: Workspace, df: DataFrame, name: str,
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     spark.sql(
         f"CREATE TABLE {qualified} ({columns}) USING parquet "
-        f"LOCATION '{_sql_text(location)}' "
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION '{_sql_text(location)}' "
         f"COMMENT '{_sql_text(spec.comment)}' "
         f"TBLPROPERTIES ('quality' = '{spec.quality}', 'layer' = '{spec.quality}')"
     )
@@ -81,11 +109,12 @@ def version_dir(ws: Workspace, name: str) -> str:
     return f"{ws.table_dir(name)}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_version(spark: SparkSession, ws: Workspace, df: DataFrame, name: str) -> str:
+def publish_version(spark: SparkSession, ws: Workspace, df: DataFrame, name: str, versions: Versions) -> str:
     """Write ``df`` as a new version of table ``name`` and point the catalog at it."""
     location = version_dir(ws, name)
     df.write.mode("errorifexists").parquet(location)
     register_table(spark, ws, df, name, location)
+    versions.added(spark, name, location)
     return location
 
 

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
+from strata.sources.files import arrivals_dir
+from strata.sources.hadoop import exists
+
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
@@ -23,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not master.startswith("local["):
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_CONF} to a folder on shared storage; lakehouse tables and "
             "streaming progress must survive executor and driver loss"
@@ -40,13 +43,30 @@ class Workspace:
 
     root: str
     database: str
+    generation: int = 0
 
     @classmethod
     def create(cls, spark: SparkSession, name: str | None = None, database: str | None = None) -> Workspace:
         """A workspace under the shared root; a new unique one when ``name`` is None."""
         run = name or f"run-{uuid.uuid4().hex[:12]}"
         db = database or f"lakehouse_{run.replace('-', '_')}"
-        return cls(f"{shared_root(spark)}/strata/{run}", db)
+        ws = cls(f"{shared_root(spark)}/strata/{run}", db)
+        while name and exists(spark, ws.next_generation().marker):
+            ws = ws.next_generation()
+        return ws
+
+    @property
+    def marker(self) -> str:
+        """A file that stands for a finished rebuild, from which later refreshes go on."""
+        return f"{self._generation_root}/rebuilt"
+
+    def next_generation(self) -> Workspace:
+        """The same landing files and database, with new folders for tables and progress."""
+        return replace(self, generation=self.generation + 1)
+
+    @property
+    def _generation_root(self) -> str:
+        return f"{self.root}/generation-{self.generation}"
 
     @property
     def landing_root(self) -> str:
@@ -56,15 +76,16 @@ class Workspace:
     def landing_dir(self, entity: str) -> str:
         return f"{self.root}/landing/{entity}"
 
-    def table_dir(self, table: str) -> str:
-        return f"{self.root}/tables/{table}"
+    def arrivals_dir(self, entity: str) -> str:
+        """Lists of landed files, one list per feed and landing date."""
+        return arrivals_dir(self.root, entity)
 
-    def checkpoint(self, query: str) -> str:
-        return f"{self.root}/checkpoints/{query}"
+    def log_dir(self, table: str) -> str:
+        """One entry per micro-batch of a streaming table."""
+        return f"{self._generation_root}/refresh_log/{table}"
 
+    def table_dir(self, table: str) -> str:
+        return f"{self._generation_root}/tables/{table}"
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    """Create a folder (and its parents) on whatever file system holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+    def checkpoint(self, query: str) -> str:
+        return f"{self._generation_root}/checkpoints/{query}"

@@ -6,21 +6,32 @@ from __future__ import annotations
 import pytest
 
 from strata import jobs
+from strata.plans import history
+from strata.plans.model import LakehouseModel
 
 QUERIES = (
     "silver_orders", "fact_order_items", "gold_daily_sales", "gold_customer_metrics",
     "gold_product_performance", "customer_history_scd2", "top_products_per_category",
-    "late_data_restatement", "layer_row_balance", "dangling_references",
+    "late_data_restatement", "layer_row_balance", "dangling_references", "fact_orders_as_of",
+    "products_bought_together", "sales_dashboard", "order_lifecycle", "customer_cohorts", "recover_rescued_fields",
 )
 
 
+def planned(spark, source_dir, name):
+    """The query, or for a stored table the transformations that a refresh runs to fill it."""
+    model = LakehouseModel.from_source(spark, source_dir)
+    if name == "customer_history_scd2":
+        return history.customer_history_scd2(model.silver_customers)
+    return getattr(model, name) if hasattr(LakehouseModel, name) else getattr(jobs, name)(spark, source_dir)
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_plan_has_no_python_or_cartesian_product(spark, sf0001, name):
-    plan = plan_text(getattr(jobs, name)(spark, sf0001))
+    plan = plan_text(planned(spark, sf0001, name))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name} plan contains {bad}"
 
@@ -41,6 +52,6 @@ def test_windows_are_always_partitioned(spark, sf0001):
 
     for name in ("customer_history_scd2", "product_price_changes", "top_products_per_category",
                  "customer_region_moves", "payment_method_mix"):
-        plan = plan_text(getattr(jobs, name)(spark, sf0001))
+        plan = plan_text(planned(spark, sf0001, name))
         assert "Window [" in plan or "WindowGroupLimit" in plan
         assert not re.search(r"Window \[.*\], \[\], \[", plan), f"{name} has a window without partition key"

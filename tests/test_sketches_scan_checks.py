@@ -9,7 +9,7 @@ from strata import jobs
 from strata.operators import checks, scan
 from strata.plans import privacy
 from strata.plans.model import LakehouseModel
-from strata.streaming.refresh import Lakehouse
+from strata.streaming import tables
 from strata.streaming.workspace import Workspace
 
 
@@ -80,17 +80,16 @@ def test_pii_masking_keeps_no_name_or_address(spark):
 
 def test_checks_fail_on_a_broken_lakehouse(spark):
     ws = Workspace.create(spark)
-    Lakehouse(spark, ws)  # streaming tables exist but are empty; no gold tables
-    results = {(r["check"], r["table_name"]): r for r in checks.validate_lakehouse(spark, ws.database).collect()}
-    assert results[("table_exists", "bronze_orders")]["passed"] is True
-    assert results[("table_exists", "gold_daily_sales")]["passed"] is False
-    assert results[("non_empty", "silver_orders")]["passed"] is False
-    assert results[("unique_key", "silver_orders")]["passed"] is True
-    with pytest.raises(checks.ChecksFailed) as err:
-        checks.raise_if_failed(checks.validate_lakehouse(spark, ws.database))
-    assert "gold_daily_sales" in str(err.value) and "quarantine_orders" in str(err.value)
-
-
-def test_unique_key_check_counts_repeated_keys(spark):
-    df = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), ("c",), ("c",)], "order_id string")
-    assert checks.duplicate_groups(df, ["order_id"]).first()[0] == 2
+    tables.ensure_database(spark, ws.database)
+    orders = spark.createDataFrame([("1",), ("1",), ("2",)], "order_id string")
+    tables.publish_version(spark, ws, orders, "silver_orders", tables.Versions(1))
+    rows = checks.validate_lakehouse(spark, ws.database).collect()
+    results = {(r["check"], r["table_name"]): (r["observed"], r["passed"]) for r in rows}
+    assert len(results) == len(rows) == 18 + 5 + 2 + 1
+    assert results[("table_exists", "silver_orders")] == (1, True)
+    assert results[("non_empty", "silver_orders")] == (3, True)
+    assert results[("unique_key", "silver_orders")] == (1, False)
+    assert results[("quarantine_min_rows", "quarantine_orders")] == (0, False)  # the table is missing
+    with pytest.raises(checks.ChecksFailed, match="unique_key.*") as failed:
+        checks.raise_if_failed(rows)
+    assert all(f"{check}({name})" in str(failed.value) for (check, name), (_, passed) in results.items() if not passed)

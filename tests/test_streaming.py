@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 from decimal import Decimal
+from pathlib import Path
+
+import pytest
 
 import seed
 from strata.plans.model import LakehouseModel
 from strata.sources.files import land_json_batches
-from strata.streaming import runs
+from strata.streaming import refresh, runs
 from strata.streaming.refresh import Lakehouse
 from strata.streaming.tables import TABLE_NAMES
 from strata.streaming.workspace import Workspace
@@ -19,39 +22,82 @@ def counts(lake):
     return {r["table_name"]: r["row_count"] for r in lake.row_counts().collect()}
 
 
-def test_refresh_per_batch_restates_and_reruns_add_nothing(spark):
-    ws = Workspace.create(spark)
-    lake = Lakehouse(spark, ws)
-    for batch in (1, 2):
-        land_json_batches(seed.landing_tables(spark, batches=(batch,)), ws.landing_root)
-        lake.refresh()
+def rows(df):
+    """Published rows without processing times, in a fixed order."""
+    return sorted(map(repr, df.drop("_ingested_at", "_quarantined_at").collect()))
+
+
+def assert_same_tables(lake, expected):
+    for name in TABLE_NAMES:
+        assert rows(lake.read(name)) == rows(expected.table(name)), name
+
+
+@pytest.fixture
+def lake(spark):
+    return Lakehouse(spark, Workspace.create(spark))
+
+
+def test_daily_refreshes_equal_one_over_all_files(spark, lake):
+    landing = seed.landing_tables(spark)
+    runs.refresh_daily(lake, landing, daily=None)
+    assert_same_tables(lake, LakehouseModel(landing))
     daily = {r["order_date"]: r["revenue"] for r in lake.read("gold_daily_sales").collect()}
     assert daily[dt.date(2026, 3, 2)] == Decimal("130.00")  # the late order restated its day
-    before = counts(lake)
-    expected = LakehouseModel(seed.landing_tables(spark, batches=(1, 2)))
-    assert before == {t: expected.table(t).count() for t in TABLE_NAMES}
-    result = lake.refresh()
-    assert not result.changed and counts(lake) == before
-    log = {(r["entity"], r["rule"]): r for r in lake.expectation_log().groupBy("entity", "rule").sum("evaluated", "failed").withColumnsRenamed({"sum(evaluated)": "evaluated", "sum(failed)": "failed"}).collect()}
-    assert log[("orders", "missing_customer_id")]["failed"] == 1
-    assert log[("orders", "missing_order_id")]["evaluated"] == 6
-    land_json_batches(seed.landing_tables(spark, batches=(3,)), ws.landing_root)
+    before = rows(lake.refresh_log())
+    assert lake.refresh() is False and rows(lake.refresh_log()) == before
+    assert runs.land_files(landing, lake.ws.landing_root) == 0
+    log = {(r["table_name"], str(r["landing_date"])): r for r in runs.log_by_date(lake.refresh_log()).collect()}
+    assert len(log) == 11 * 3 - 6  # customers and products land nothing on the third day
+    assert [log["silver_orders", d]["batch_id"] for d in ("2026-03-04", "2026-04-07", "2026-05-03")] == [0, 1, 2]
+    late = log["silver_orders", "2026-04-07"]
+    assert (late["input_rows"], late["rows_written"]) == (3, 2)  # one order was sent twice
+
+
+def test_landing_time_decides_the_winner_not_the_file_clock(spark, lake):
+    landing = seed.landing_tables(spark)
+    runs.land_files(landing, lake.ws.landing_root)
+    # The files' clocks contradict the landing times: the oldest looks newest.
+    for at, path in enumerate(sorted(Path(lake.ws.landing_root.removeprefix("file:")).glob("landing/*/*/*.json"), reverse=True)):
+        os.utime(path, (at * 1000, at * 1000))
     lake.refresh()
-    metrics = {r["customer_id"]: r for r in lake.read("gold_customer_metrics").collect()}
-    assert (metrics["K-2"]["order_count"], metrics["K-2"]["lifetime_value"]) == (1, Decimal("80.25"))
+    assert_same_tables(lake, LakehouseModel(landing))
 
 
-def test_restart_after_a_crash_gives_the_same_tables(spark):
-    ws = Workspace.create(spark)
-    lake = Lakehouse(spark, ws)
-    land_json_batches(seed.landing_tables(spark, batches=(1,)), ws.landing_root)
+@pytest.mark.parametrize(("step", "done_first"), [("write_folder_once", False), ("write_text_once", False), ("write_text_once", True)])
+def test_restart_after_a_crash_gives_the_same_tables_and_log(spark, lake, monkeypatch, step, done_first):
+    landing = seed.landing_tables(spark)
+    runs.land_until(landing, lake.ws, "2026-03-04")
+    lake.refresh()
+    runs.land_until(landing, lake.ws, "2026-05-03")
+    whole = getattr(refresh, step)
+
+    def crash(first, *others):
+        path = next(x for x in (first, *others) if isinstance(x, str))
+        if "silver_orders" in path or "bronze_products" in path:
+            if done_first:
+                whole(first, *others)
+            raise RuntimeError("crash made up by the test")
+        return whole(first, *others)
+
+    monkeypatch.setattr(refresh, step, crash)
+    with pytest.raises(Exception, match="crash made up by the test"):
+        lake.refresh()
+    monkeypatch.undo()
+    again = Lakehouse(spark, lake.ws)
+    again.refresh()
+    assert_same_tables(again, LakehouseModel(landing))
+    written = again.refresh_log().groupBy("table_name").sum("rows_written").collect()
+    assert {r[0]: r[1] for r in written if r[0] in TABLE_NAMES} == {
+        t: n for t, n in counts(again).items() if t.split("_")[0] in ("bronze", "silver", "quarantine")
+    }
+
+
+def test_stopped_refresh_goes_on(spark, lake):
+    landing = seed.landing_tables(spark)
+    runs.land_files(landing, lake.ws.landing_root)
+    runs.stop_part_way(lake, 0.5)
     lake.refresh()
-    land_json_batches(seed.landing_tables(spark, batches=(2, 3)), ws.landing_root)
-    runs._crash_then_resume(lake)
-    expected = LakehouseModel(seed.landing_tables(spark))
-    assert counts(lake) == {t: expected.table(t).count() for t in TABLE_NAMES}
-    silver = {r["order_id"]: r["_source_file"] for r in lake.read("silver_orders").collect()}
-    assert silver["N-3"].endswith("dt=2026-04-06/orders_000.json")
+    assert_same_tables(lake, LakehouseModel(landing))
 
 
 def test_landing_files_are_byte_exact_and_never_rewritten(spark, tmp_path):
@@ -77,18 +123,33 @@ def test_unfinished_landing_files_are_not_read(spark):
     assert lake.read("bronze_orders").count() == 3
 
 
-def test_full_rebuild_matches_batch_model(spark, sf0001):
-    got = {r["table_name"]: r["row_count"] for r in runs.full_rebuild(spark, sf0001).collect()}
-    m = LakehouseModel.from_source(spark, sf0001)
-    assert got == {t: m.table(t).count() for t in TABLE_NAMES}
+def test_full_rebuild_replaces_the_lakehouse_and_its_progress(spark, tmp_path):
+    for entity, table in seed.landing_tables(spark, batches=(1, 2)).items():
+        table.write.parquet(f"{tmp_path}/landing_{entity}.parquet")
+    old = runs.refreshed_lakehouse(spark, str(tmp_path))
+    got = {r["table_name"]: r["row_count"] for r in runs.full_rebuild(spark, str(tmp_path)).collect()}
+    lake = runs.refreshed_lakehouse(spark, str(tmp_path))
+    assert lake is not old and lake.ws.table_dir("x") != old.ws.table_dir("x") and got == counts(old)
+    assert all("generation-1" in path for path in spark.table(f"{lake.ws.database}.silver_orders").inputFiles())
+    for entity, table in seed.landing_tables(spark, batches=(3,)).items():
+        table.write.mode("append").parquet(f"{tmp_path}/landing_{entity}.parquet")
+    lake = runs.refreshed_lakehouse(spark, str(tmp_path))
+    assert_same_tables(lake, LakehouseModel(seed.landing_tables(spark)))
+    last = lake.refresh_log("bronze_orders").orderBy("batch_id").collect()[-1]
+    assert last["batch_id"] == 1 and last["input_rows"] == 1  # only the third day's order was read
 
 
 def test_merged_customer_dimension_equals_rebuilt_one(spark):
-    ws = Workspace.create(spark)
-    lake = Lakehouse(spark, ws, merge_customer_dimension=True)
-    for batch in (1, 2, 3):
-        land_json_batches(seed.landing_tables(spark, batches=(batch,)), ws.landing_root)
-        lake.refresh()
-    merged = spark.table(f"{ws.database}.{Lakehouse.MERGED_DIMENSION}")
-    rebuilt = LakehouseModel(seed.landing_tables(spark)).dim_customer
-    assert sorted(merged.collect()) == sorted(rebuilt.collect())
+    lake = Lakehouse(spark, Workspace.create(spark), merge_customer_dimension=True)
+    landing = seed.landing_tables(spark)
+    runs.refresh_daily(lake, landing, daily=None)
+    assert rows(lake.read("dim_customer_merged")) == rows(LakehouseModel(landing).dim_customer)
+
+
+def test_old_versions_are_removed(spark, lake):
+    runs.land_files(seed.landing_tables(spark), lake.ws.landing_root)
+    lake.refresh()
+    for _ in range(3):
+        lake.rebuild_gold()
+    folder = Path(lake.ws.table_dir("gold_daily_sales").removeprefix("file:"))
+    assert len(list(folder.glob("v*"))) == 2 and lake.read("gold_daily_sales").count() == 3
