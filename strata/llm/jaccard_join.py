@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.membership import bitmap_of, held
+from strata.llm.membership import bitmap_of, held, repeats_of
 from strata.llm.signature_tree import possible_pairs
 from strata.llm.storage import stored
 from strata.llm.text import span_hashes, split_words, text_slices
@@ -131,15 +131,12 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     sets = members.where("size > 0").groupBy("set").agg(*(F.first(name).alias(name) for name in ("size", "bits", "wide")))
     sets = stored(sets)
 
-    def every(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found, counts = np.unique(hashes, return_counts=True)
-        return found.view(np.int64), counts
+    def every(column: pa.Array) -> Iterator[np.ndarray]:
+        for _, data, bounds in text_slices(column):
+            yield shingle_sets(data, bounds, shingle)[0]
 
-    repeated = _read(texts, shingle, every, "shingle long, count long").groupBy("shingle").agg(F.sum("count").alias("count"))
-    repeated = stored(repeated.where("count > 1"))
     context = docs.sparkSession.sparkContext
-    twice = context.broadcast(bitmap_of(repeated, "shingle"))
-    often = context.broadcast(bitmap_of(repeated.where("count > 2"), "shingle"))
+    twice, often = map(context.broadcast, repeats_of(texts, every))
 
     def firsts(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sizes = np.diff(first)

@@ -7,9 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from strata.llm import jaccard_join, substring_dedup
+from strata.llm import jaccard_join, membership, substring_dedup
 from strata.llm.fm_index import FmIndex
 from strata.llm.jaccard_join import similar_groups
+from strata.llm.membership import held
 from strata.llm.substring_dedup import remove_repeats
 from tests.llm.conftest import ODD_ROWS
 
@@ -112,3 +113,17 @@ def test_sets_of_one_shingle_are_searched_in_several_tasks(spark, monkeypatch):
     assert max(map(len, tasks.values())) < 500
     together = {(a, b) for sets in tasks.values() for a in sets for b in sets}
     assert all((a, b) in together for a in sizes for b in sizes if 100 * min(sizes[a], sizes[b]) >= 80 * max(sizes[a], sizes[b]))
+
+
+def test_bitmaps_mark_every_repeated_hash(spark, monkeypatch):
+    monkeypatch.setattr(membership, "_GATHERED", 50)
+    chance = np.random.default_rng(3)
+    hashes = chance.integers(0, 2**63, 3000, dtype=np.uint64)
+    times = chance.integers(1, 5, len(hashes))
+    rows = chance.permutation(np.repeat(hashes, times).view(np.int64)).tolist()
+    table = spark.createDataFrame([(row,) for row in rows], "hash long").repartition(7)
+    twice, often = membership.repeats_of(table, lambda column: iter([column.to_numpy().view(np.uint64)]), bits=24)
+    assert held(twice, hashes)[times >= 2].all() and held(often, hashes)[times >= 3].all()
+    # Slots of other hashes are shared by chance only.
+    assert held(twice, hashes)[times < 2].mean() < 0.01 and held(often, hashes)[times < 3].mean() < 0.01
+    assert not any(map(any, membership.repeats_of(table.limit(0), lambda column: iter([]), bits=20)))
