@@ -13,13 +13,14 @@ from __future__ import annotations
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import checks, scan
 from strata.plans import analytics, audit, gold, history, insights, privacy, silver
 from strata.plans.model import LakehouseModel
 from strata.session import ensure_utc
 from strata.sources import files
-from strata.sources.landing import read_table
+from strata.sources.landing import ARRIVAL, read_table
 from strata.sources.schemas import ENTITIES
 from strata.streaming import runs, tables
 from strata.streaming.workspace import Workspace
@@ -173,9 +174,11 @@ DEFAULT_RESTATEMENT_CUTOFF = "2026-07-01T00:00:00Z"
 def late_data_restatement(
     spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_RESTATEMENT_CUTOFF
 ) -> DataFrame:
-    before = model(spark, source_dir, cutoff).gold_daily_sales
-    after = model(spark, source_dir).gold_daily_sales
-    return analytics.late_data_restatement(before, after)
+    """Silver keeps the first record of an order, so its rows of files that landed by
+    the cutoff are just those that it held then."""
+    orders = runs.refreshed_lakehouse(spark, source_dir).stored("silver_orders")
+    before = orders.where(F.col(f"{ARRIVAL}.landed_at") <= F.lit(cutoff).cast("timestamp"))
+    return analytics.late_data_restatement(gold.gold_daily_sales(before), gold.gold_daily_sales(orders))
 
 
 def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
