@@ -37,6 +37,7 @@ def test_plan_has_no_python_or_cartesian_product(spark, sf0001, name):
 
 
 def test_cutoff_filter_reaches_the_scan(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")  # else filters are cut off in the plan's text
     plan = plan_text(jobs.late_data_restatement(spark, sf0001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert any("<= 2026-07-01 00:00:00" in line and "landed_at" in line for line in scans)
