@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from strata.llm.fm_index import FmIndex
 from strata.llm.membership import bitmap_of, held
 from strata.llm.storage import stored
-from strata.llm.text import span_hashes, split_words, text_slices
+from strata.llm.text import release_memory, span_hashes, split_words, text_slices
 
 #: Segments that an index holds, of less than twice a window's words each. An anchor
 #: that has more of them is too common for one task: its windows are counted instead.
@@ -130,7 +130,9 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         return pa.RecordBatch.from_pydict(columns)
 
     def search(shard: pa.Table) -> pa.Table:
-        return _recurring(shard, window)
+        found = _recurring(shard, window)
+        release_memory()
+        return found
 
     spans = _read(docs, same, f"{span}, anchor long").join(common.where("same").select("anchor"), "anchor", "left_semi")
     edges = _read(docs, different, f"{span}, anchor long, words binary")

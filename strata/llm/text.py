@@ -7,6 +7,7 @@ bytes other than ASCII white space, and each gets a 64-bit hash of its bytes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -62,6 +63,20 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((total[ends] - total[starts]) * down[starts])
 
 
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+
+
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    A worker process lives on for later tasks, and its allocators would keep the
+    most that any task before them has needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if _TRIM is not None:
+        _TRIM(0)
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string array into slices of about ``limit`` bytes.
 
@@ -83,6 +98,8 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, side="right")) - 1)
         yield first, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
         first = last
+    if bounds[-1] - bounds[0] > limit:  # small batches leave little behind
+        release_memory()
 
 
 class Words(NamedTuple):
