@@ -807,3 +807,29 @@ SELECT order_id, r ->> '$.channel' AS channel, r ->> '$.coupon_code' AS coupon_c
   CASE WHEN json_type(r, '$.shipping') = 'OBJECT' THEN r ->> '$.shipping.zip' END AS shipping_zip
 FROM (SELECT order_id, _rescued_data::JSON AS r FROM kept)""",
 )
+
+_RESCUED = "CASE WHEN json_valid(_rescued_data) THEN _rescued_data::JSON END"
+
+
+def _sent_as_text(field: str) -> str:
+    """A rescued JSON string that is a plain decimal number, as the money it stands for."""
+    text = f"trim({_RESCUED} ->> '$.{field}', ' ')"
+    number = f"CASE WHEN regexp_matches({text}, '^-?[0-9]+(\\.[0-9]+)?$') THEN TRY_CAST({text} AS DOUBLE) END"
+    return f"CASE WHEN json_type({_RESCUED}, '$.{field}') = 'VARCHAR' THEN {_money(number)} END"
+
+
+REPROCESS_QUARANTINE_SQL = with_steps(
+    ["silver_orders", "silver_products"],
+    f""", repaired AS (
+  SELECT 'orders' AS entity, order_id AS record_id, {_sent_as_text("order_total")} AS amount,
+    _source_file, landed_at, file_path, line_no
+  FROM std_orders WHERE NOT {_blank("order_id")} AND NOT {_blank("customer_id")}
+    AND status IN ('PROCESSING','SHIPPED','DELIVERED','CANCELLED')
+    AND order_id NOT IN (SELECT order_id FROM silver_orders)
+  UNION ALL
+  SELECT 'products', product_id, {_sent_as_text("unit_price")}, _source_file, landed_at, file_path, line_no
+  FROM std_products WHERE NOT {_blank("product_id")} AND NOT {_blank("product_name")} AND active IS NOT NULL
+    AND product_id NOT IN (SELECT product_id FROM silver_products))
+SELECT entity, record_id, CAST(amount AS DECIMAL(19,2)) AS amount, _source_file FROM repaired WHERE amount >= 0
+QUALIFY ROW_NUMBER() OVER (PARTITION BY entity, record_id ORDER BY landed_at, file_path, line_no) = 1""",
+)

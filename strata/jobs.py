@@ -304,6 +304,19 @@ def full_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs.full_rebuild(spark, source_dir)
 
 
+def compact_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite the small files of the stored bronze, silver and quarantine tables; their row and file counts."""
+    counts = runs.refreshed_lakehouse(spark, source_dir).compact()
+    return counts.where(F.col("table_name").isin(*tables.TABLE_NAMES))
+
+
+def reprocess_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected orders and products that pass once an amount sent as text is read as a number."""
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    read = lambda layer: {e: lake.read(f"{layer}_{e}") for e in silver.REPAIRED_AMOUNTS}
+    return silver.repaired_amounts(read("repaired"), read("silver"))
+
+
 def dim_customer_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs.dim_customer_merge(spark, source_dir)
 

@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(found)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under a folder."""
+    files, found = _located(spark, path)
+    return files.getContentSummary(found).getLength()
+
+
 def _hidden(path: str) -> str:
     folder, name = path.rsplit("/", 1)
     return f"{folder}/_{name}.{uuid.uuid4().hex[:12]}"

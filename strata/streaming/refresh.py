@@ -8,13 +8,18 @@ its own checkpoint, which runs with ``trigger(availableNow=True)``:
 2. **silver** and **quarantine** queries follow the log of the bronze table and
    read the rows of its new micro-batches. Silver rows are reduced to the first
    row per key in arrival order, then anti-joined (NULL-safe) against the keys
-   already stored, so a later record of a key never replaces the first.
+   already stored, so a later record of a key never replaces the first;
+3. **repaired** queries follow the log of a quarantine table and keep the rejected
+   records that pass all rules once an amount sent as text is read as a number.
 
 A micro-batch is published as one folder named by its number, and then entered
 in the table's refresh log. A micro-batch that runs again after a stop finds its
 folder or its log entry and repeats neither, so each record and each logged count
 is there exactly once.
 
+Micro-batches leave many small files. :meth:`Lakehouse.compact` writes a table's rows
+into few files in a new folder, which takes the old one's place when it is complete.
+
 Gold tables are pure functions of silver and are rebuilt from it into new version
 folders, so late records restate their days.
 """
@@ -23,6 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import threading
 import time
 from collections.abc import Callable, Sequence
@@ -40,7 +46,7 @@ from strata.plans import gold, history, silver
 from strata.plans.bronze import bronze_columns, decode_feed_lines
 from strata.session import ensure_utc
 from strata.sources.files import ARRIVALS_SCHEMA, arrival_of_landed_line, read_landed_lines
-from strata.sources.hadoop import exists, make_dirs, write_folder_once, write_text_once
+from strata.sources.hadoop import exists, folder_bytes, make_dirs, remove_folder, write_folder_once, write_text_once
 from strata.sources.landing import ARRIVAL, ARRIVAL_TYPE
 from strata.sources.schemas import ENTITIES, feed
 from strata.streaming import tables
@@ -48,6 +54,9 @@ from strata.streaming.workspace import Workspace
 
 _REFRESH_LOCK = threading.Lock()
 
+# Size of the files that a compaction aims at.
+COMPACT_FILE_BYTES = 256 * 1024 * 1024
+
 LOG_SCHEMA = (
     "table_name string, batch_id bigint, folder string, input_rows bigint, rows_written bigint, "
     "duration_ms bigint, logged_at timestamp, "
@@ -91,10 +100,20 @@ STREAM_TABLES = (
     *(StreamTable(f"silver_{e}", e, "silver", silver.SILVER_KEYS[e]) for e in ENTITIES),
     StreamTable("silver_products_versioned", "products", "silver", silver.VERSIONED_PRODUCT_KEYS),
     *(StreamTable(f"quarantine_{e}", e, "quarantine") for e in ENTITIES if e in silver.QUARANTINE_COLUMNS),
+    *(StreamTable(f"repaired_{e}", e, "repaired", silver.SILVER_KEYS[e]) for e in silver.REPAIRED_AMOUNTS),
 )
 MERGED_DIMENSION = StreamTable("dim_customer_merged", "customers", "merged", ("customer_id",))
 
 
+# The layer whose log the tables of a layer follow.
+_ORIGINS = {"silver": "bronze", "quarantine": "bronze", "merged": "silver", "repaired": "quarantine"}
+
+
+def _rewritten(table_dir: str) -> str:
+    """Where a rewritten table keeps the rows it started with; later micro-batches stand beside it."""
+    return f"{table_dir}/rewritten"
+
+
 class Lakehouse:
     """A lakehouse stored in a :class:`Workspace`, refreshed incrementally.
 
@@ -117,10 +136,12 @@ class Lakehouse:
         self.ws = ws
         self.stream_tables = STREAM_TABLES + ((MERGED_DIMENSION,) if merge_customer_dimension else ())
         self.versions = tables.Versions(keep_versions)
-        self._lock = threading.Lock()
+        self._lock = threading.RLock()
         self._stop = threading.Event()
         self._batches = threading.Condition()
         self._running = self._published = 0
+        self._rewrites: dict[str, int] = {}
+        self._folders: dict[str, list[str]] = {}  # published by this object, by table
         tables.ensure_database(spark, ws.database)
         self._schemas = self._static_schemas()
         for e in ENTITIES:
@@ -140,14 +161,23 @@ class Lakehouse:
             labelled = silver.STANDARDIZERS[e](bronze)
             valid = silver.valid_for_silver(e, labelled)
             layers = {"bronze": lambda: bronze, "silver": lambda: valid, "merged": lambda: gold.dim_customer(valid)}
+            layers["repaired"] = layers["silver"]
             layers["quarantine"] = lambda: rejected_rows(labelled).select(*silver.QUARANTINE_COLUMNS[e], ARRIVAL)
             out |= {t.name: layers[t.layer]().schema for t in self.stream_tables if t.entity == e}
         return out
 
+    def _table_dir(self, name: str) -> str:
+        """The folder that holds a streaming table's rows since its last complete rewrite."""
+        rewrites = self._rewrites.get(name, 0)
+        while exists(self.spark, _rewritten(self.ws.table_dir(name, rewrites + 1))):
+            rewrites += 1
+        self._rewrites[name] = rewrites
+        return self.ws.table_dir(name, rewrites)
+
     def stored(self, name: str, spark: SparkSession | None = None) -> DataFrame:
         """All stored rows of a streaming table, with their arrival position in ``_arrival``."""
         reader = (spark or self.spark).read.schema(self._schemas[name]).option("recursiveFileLookup", "true")
-        return reader.parquet(self.ws.table_dir(name))
+        return reader.parquet(self._table_dir(name))
 
     def read(self, name: str) -> DataFrame:
         """A lakehouse table as published."""
@@ -166,10 +196,8 @@ class Lakehouse:
     def _start(self, table: StreamTable) -> StreamingQuery:
         if table.layer == "bronze":
             source, schema = self.ws.arrivals_dir(table.entity), ARRIVALS_SCHEMA
-        elif table.layer == "merged":
-            source, schema = self.ws.log_dir(f"silver_{table.entity}"), LOG_SCHEMA
         else:
-            source, schema = self.ws.log_dir(f"bronze_{table.entity}"), LOG_SCHEMA
+            source, schema = self.ws.log_dir(f"{_ORIGINS[table.layer]}_{table.entity}"), LOG_SCHEMA
         return (
             self.spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").json(source)
             .writeStream.foreachBatch(lambda batch, batch_id: self._micro_batch(table, batch, batch_id))
@@ -196,7 +224,7 @@ class Lakehouse:
         """Publish one micro-batch and log it; False if an earlier attempt had finished it."""
         started = time.monotonic()
         entry = f"{self.ws.log_dir(table.name)}/{batch_id:08d}.json"
-        folder = f"{self.ws.table_dir(table.name)}/{batch_id:08d}"
+        folder = f"{self._table_dir(table.name)}/{batch_id:08d}"
         spark = batch.sparkSession
         if exists(spark, entry):
             return False
@@ -212,15 +240,18 @@ class Lakehouse:
             rows = self._decode(read_landed_lines(spark, self.ws.landing_root, files), table.entity)
         else:
             read = [(str(d["landing_date"]), d["rows_written"]) for s in sources for d in s["dates"]]
-            origin = f"silver_{table.entity}" if table.layer == "merged" else f"bronze_{table.entity}"
+            origin = f"{_ORIGINS[table.layer]}_{table.entity}"
             new = spark.read.schema(self._schemas[origin]).parquet(*[s["folder"] for s in sources])
             if table.layer == "merged":
                 rows = self._merged_with(new, batch_id)
+            elif table.layer == "repaired":
+                rows = self._first_of_new_keys(table, silver.repaired(table.entity, new), spark)
             else:
                 labelled = silver.STANDARDIZERS[table.entity](new)
                 rows = self._new_rows(table, labelled, spark)
                 rules = self._count_rules(table, labelled)
-        write_folder_once(rows, folder)
+        if write_folder_once(rows, folder):
+            self._folders.setdefault(table.name, []).append(folder)
         written = self._written_by_date(spark.read.schema(self._schemas[table.name]).parquet(folder))
         dates: dict[str, list[int]] = {}
         for day, count in read:
@@ -248,7 +279,11 @@ class Lakehouse:
         """Rows of labelled bronze ones that a quarantine or silver table takes."""
         if table.layer == "quarantine":
             return rejected_rows(labelled).select(*silver.QUARANTINE_COLUMNS[table.entity], ARRIVAL)
-        firsts = first_per_key(silver.valid_for_silver(table.entity, labelled), table.keys)
+        return self._first_of_new_keys(table, silver.valid_for_silver(table.entity, labelled), spark)
+
+    def _first_of_new_keys(self, table: StreamTable, valid: DataFrame, spark: SparkSession) -> DataFrame:
+        """The first row of each key that the table doesn't hold yet."""
+        firsts = first_per_key(valid, table.keys)
         stored = self.stored(table.name, spark).select(*[F.col(k).alias(f"_stored_{k}") for k in table.keys])
         same = [firsts[k].eqNullSafe(stored[f"_stored_{k}"]) for k in table.keys]
         return firsts.join(stored, same, "left_anti").select(*self._schemas[table.name].names)
@@ -323,18 +358,59 @@ class Lakehouse:
         try:
             self._stop.clear()
             before = self._published
-            for layers in (("bronze",), ("silver", "quarantine"), ("merged",)):
+            for layers in (("bronze",), ("silver", "quarantine"), ("merged", "repaired")):
                 self._run(layers)
             changed = self._published > before
             for table in self.stream_tables:
                 if table.layer != "merged":
-                    tables.register_table(self.spark, self.ws, self.read(table.name), table.name, self.ws.table_dir(table.name))
+                    self._register(table.name)
             if rebuild_gold and (changed or not self._gold_present()):
                 self.rebuild_gold()
             return changed
         finally:
             self._lock.release()
 
+    def _register(self, name: str) -> None:
+        tables.register_table(self.spark, self.ws, self.read(name), name, self._table_dir(name))
+
+    def compact(self, file_bytes: int = COMPACT_FILE_BYTES) -> DataFrame:
+        """Rewrite each streaming table that has more files than its size needs; row and
+        file counts of every table.
+
+        Refreshes first, so that no micro-batch is still to be read from its own
+        folder. A table changes place in one step: until its new folder is complete,
+        readers and later refreshes use the old one. Replaced files that this object
+        wrote are then removed, so DataFrames read before must be read again; those
+        of earlier runs stay on disk, unread. Logs and progress don't change. Every
+        table is written without a shuffle.
+        """
+        if not self._lock.acquire(blocking=False):
+            raise RefreshInProgress(self.ws.root)
+        try:
+            self.refresh()
+            names = [t.name for t in self.stream_tables if t.layer != "merged"]
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                counts = list(pool.map(lambda name: self._compact_table(name, file_bytes), names))
+            return self.spark.createDataFrame(
+                counts, "table_name string, row_count bigint, files_before bigint, files_after bigint"
+            )
+        finally:
+            self._lock.release()
+
+    def _compact_table(self, name: str, file_bytes: int) -> tuple[str, int, int, int]:
+        rows = self.stored(name)
+        before = len(rows.inputFiles())
+        needed = max(1, math.ceil(folder_bytes(self.spark, self._table_dir(name)) / file_bytes))
+        if needed < before:
+            folder = _rewritten(self.ws.table_dir(name, self._rewrites[name] + 1))
+            write_folder_once(rows.coalesce(needed), folder)
+            self._register(name)
+            replaced, self._folders[name] = self._folders.get(name, []), [folder]
+            for old in replaced:
+                remove_folder(self.spark, old)
+        now = self.stored(name)
+        return name, now.count(), before, len(now.inputFiles())
+
     def stop(self) -> None:
         """Ask a running refresh to stop now, wherever it is. It then raises
         :class:`RefreshStopped`; the next refresh goes on from the saved progress."""

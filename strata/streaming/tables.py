@@ -46,11 +46,13 @@ LAKEHOUSE_TABLES: tuple[TableSpec, ...] = (
     TableSpec("gold_customer_metrics", "gold", "Orders, lifetime value and latest order date per customer."),
     TableSpec("gold_product_performance", "gold", "Units, orders and revenue per product, cancelled excluded."),
 )
-# Stored beside the lakehouse tables, for queries that need every version.
+# Stored beside the lakehouse tables: every version of a record, and repaired ones.
 HISTORY_TABLES: tuple[TableSpec, ...] = (
     TableSpec("silver_products_versioned", "silver", "Valid, standardized products, one per product id and update time."),
     TableSpec("dim_product_versioned", "gold", "Current product dimension from versioned products, so the latest price wins."),
     TableSpec("customer_history_scd2", "gold", "Every customer version with its validity interval."),
+    TableSpec("repaired_orders", "silver", "Rejected orders that pass once a total sent as text is read as a number."),
+    TableSpec("repaired_products", "silver", "Rejected products that pass once a price sent as text is read as a number."),
 )
 TABLE_NAMES = tuple(t.name for t in LAKEHOUSE_TABLES)
 SPECS = {t.name: t for t in LAKEHOUSE_TABLES + HISTORY_TABLES}

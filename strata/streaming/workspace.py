@@ -84,8 +84,9 @@ class Workspace:
         """One entry per micro-batch of a streaming table."""
         return f"{self._generation_root}/refresh_log/{table}"
 
-    def table_dir(self, table: str) -> str:
-        return f"{self._generation_root}/tables/{table}"
+    def table_dir(self, table: str, rewrites: int = 0) -> str:
+        """Folder of a table's rows, after it was rewritten that many times."""
+        return f"{self._generation_root}/tables/{table}" + (f".{rewrites}" if rewrites else "")
 
     def checkpoint(self, query: str) -> str:
         return f"{self._generation_root}/checkpoints/{query}"

@@ -16,7 +16,7 @@ from strata.plans.model import LakehouseModel
 
 NAMES = (
     "fact_orders_as_of", "products_bought_together", "sales_dashboard", "order_lifecycle", "customer_cohorts",
-    "recover_rescued_fields",
+    "recover_rescued_fields", "reprocess_quarantine",
 )
 
 

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 import seed
+from strata.plans import silver
 from strata.plans.model import LakehouseModel
 from strata.sources.files import land_json_batches
 from strata.streaming import refresh, runs
@@ -139,6 +140,70 @@ def test_full_rebuild_replaces_the_lakehouse_and_its_progress(spark, tmp_path):
     assert last["batch_id"] == 1 and last["input_rows"] == 1  # only the third day's order was read
 
 
+def files(lake, name):
+    return set(lake.stored(name).inputFiles())
+
+
+def test_compaction_keeps_rows_and_progress(spark, lake, monkeypatch):
+    landing = seed.landing_tables(spark)
+    runs.land_until(landing, lake.ws, "2026-03-04")
+    lake.refresh()
+    runs.land_until(landing, lake.ws, "2026-04-07")
+    lake.refresh()
+    whole = {name: sorted(map(repr, lake.stored(name).collect())) for name in ("bronze_orders", "silver_orders", "quarantine_orders")}
+    old = files(lake, "bronze_orders")
+
+    def crash(rows, path):
+        raise RuntimeError("crash made up by the test")
+
+    monkeypatch.setattr(refresh, "write_folder_once", crash)
+    with pytest.raises(RuntimeError, match="crash made up by the test"):
+        lake.compact()
+    monkeypatch.undo()
+    assert files(lake, "bronze_orders") == old
+    first = {r["table_name"]: r for r in lake.compact().collect()}
+    assert first["bronze_orders"]["files_before"] > 1 and {r["files_after"] for r in first.values()} == {1}
+    assert {t: r["row_count"] for t, r in first.items() if t in TABLE_NAMES} == {
+        t: n for t, n in counts(lake).items() if t in first
+    }
+    for name, before in whole.items():
+        assert sorted(map(repr, lake.stored(name).collect())) == before
+        assert sorted(map(repr, spark.table(f"{lake.ws.database}.{name}").collect())) == rows_with_times(lake, name)
+    assert not any(os.path.exists(path.removeprefix("file://")) for path in old)
+    kept = files(lake, "bronze_orders")
+    assert all(r["files_before"] == r["files_after"] == 1 for r in lake.compact().collect()) and files(lake, "bronze_orders") == kept
+    # A new object finds the rewritten tables, and reads only what has landed since.
+    runs.land_until(landing, lake.ws, "2026-05-03")
+    again = Lakehouse(spark, lake.ws)
+    again.refresh()
+    assert_same_tables(again, LakehouseModel(landing))
+    assert again.refresh_log("bronze_orders").orderBy("batch_id").collect()[-1]["input_rows"] == 1
+    assert kept < files(again, "bronze_orders")
+
+
+def rows_with_times(lake, name):
+    return sorted(map(repr, lake.read(name).collect()))
+
+
+def test_amounts_sent_as_text_are_repaired_once(spark, lake):
+    order = seed.SEED["orders"][1][0]
+    # Orders made up for the test, with totals sent as text.
+    sent = [("R-1", " 12.345 "), ("R-1", "9"), ("R-2", "$12.99"), ("R-3", "1e3"), ("R-4", "-1"), ("R-5", "7\n"), ("R-6", "8"), ("R-7", 12.0)]
+    made = [order | {"order_id": i, "order_total": total} for i, total in sent]
+    late = [order | {"order_id": "R-6", "order_total": 8.0}, order | {"order_id": "R-1", "order_total": "10"}]
+    price = seed.SEED["products"][1][0] | {"product_id": " P-1", "unit_price": "3.5"}
+    landing = seed.landing_tables(spark, data=seed.SEED | {"orders": {1: made, 2: late}, "products": {1: [price]}})
+    found = []
+    for day in ("2026-03-04", "2026-04-07", "2026-04-07"):
+        runs.land_until(landing, lake.ws, day)
+        lake.refresh()
+        read = lambda layer: {e: lake.read(f"{layer}_{e}") for e in ("orders", "products")}
+        table = silver.repaired_amounts(read("repaired"), read("silver"))
+        found.append(sorted((r["record_id"], str(r["amount"])) for r in table.collect()))
+    assert found == [[("P-1", "3.50"), ("R-1", "12.35"), ("R-6", "8.00")]] + 2 * [[("P-1", "3.50"), ("R-1", "12.35")]]
+    assert lake.read("quarantine_orders").count() == 8 and lake.read("repaired_orders").count() == 2
+
+
 def test_merged_customer_dimension_equals_rebuilt_one(spark):
     lake = Lakehouse(spark, Workspace.create(spark), merge_customer_dimension=True)
     landing = seed.landing_tables(spark)
