@@ -833,3 +833,19 @@ REPROCESS_QUARANTINE_SQL = with_steps(
 SELECT entity, record_id, CAST(amount AS DECIMAL(19,2)) AS amount, _source_file FROM repaired WHERE amount >= 0
 QUALIFY ROW_NUMBER() OVER (PARTITION BY entity, record_id ORDER BY landed_at, file_path, line_no) = 1""",
 )
+
+PRODUCT_DISCOUNTS_SQL = with_steps(
+    ["fact_order_items", "silver_products_versioned"],
+    """, lines AS (SELECT i.*, o.order_timestamp FROM fact_order_items i LEFT JOIN silver_orders o USING (order_id)
+  WHERE i.status <> 'CANCELLED'),
+priced AS (SELECT l.*, p.unit_price AS list_price
+  FROM lines l ASOF LEFT JOIN (SELECT * FROM silver_products_versioned WHERE updated_at IS NOT NULL) p
+    ON l.product_id = p.product_id AND l.order_timestamp >= p.updated_at),
+sums AS (SELECT product_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+    CAST(sum(quantity) AS BIGINT) AS units_sold,
+    CAST(coalesce(sum(quantity) FILTER (list_price IS NULL), 0) AS BIGINT) AS unpriced_units,
+    CAST(coalesce(sum(quantity * list_price) FILTER (list_price IS NOT NULL), 0) AS DECIMAL(38,2)) AS list_value,
+    CAST(coalesce(sum(quantity * sale_unit_price) FILTER (list_price IS NOT NULL), 0) AS DECIMAL(38,2)) AS sale_value
+  FROM priced GROUP BY ALL)
+SELECT *, CAST(list_value - sale_value AS DECIMAL(38,2)) AS discount FROM sums""",
+)

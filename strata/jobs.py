@@ -389,3 +389,10 @@ def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 def recover_rescued_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = runs.refreshed_lakehouse(spark, source_dir)
     return insights.recover_rescued_fields(lake.stored("silver_orders"), lake.stored("bronze_orders"))
+
+
+def product_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = runs.refreshed_lakehouse(spark, source_dir)
+    return insights.product_discounts(
+        *map(lake.read, ("fact_order_items", "silver_orders", "silver_products_versioned"))
+    )

@@ -21,21 +21,25 @@ def month_of(date: str):
     return F.trunc(date, "month")
 
 
-def fact_orders_as_of(silver_orders: DataFrame, customer_history: DataFrame) -> DataFrame:
-    """Every valid order with its customer as of the order's time; NULLs where the
-    customer had no version then.
+def in_each_month(versions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Versions of a record, listed in each month (``in_month``) that they were valid in and that has orders.
 
-    Versions and orders meet by customer and month: a version is listed in each
-    month that it was valid in and that has orders. So the orders of a customer
-    with a large share of them are spread over many join keys.
+    Orders then meet them by record and month, so that the orders of a customer or
+    product with a large share of them are spread over many join keys.
     """
-    first, last = silver_orders.agg(F.min("order_timestamp"), F.max("order_timestamp")).first()
+    first, last = orders.agg(F.min("order_timestamp"), F.max("order_timestamp")).first()
     start = F.greatest("valid_from", F.lit(first).cast("timestamp"))
     end = F.least("valid_to", F.lit(last).cast("timestamp"))
     months = F.sequence(month_of(start), month_of(end), F.expr("INTERVAL 1 MONTH"))
-    versions = customer_history.where(start <= end).select(
+    return versions.where(start <= end).withColumn("in_month", F.explode(months))
+
+
+def fact_orders_as_of(silver_orders: DataFrame, customer_history: DataFrame) -> DataFrame:
+    """Every valid order with its customer as of the order's time; NULLs where the
+    customer had no version then."""
+    versions = in_each_month(customer_history, silver_orders).select(
         F.col("customer_id").alias("of_customer"),
-        F.explode(months).alias("in_month"),
+        "in_month",
         F.col("full_name").alias("customer_name"),
         F.col("city").alias("customer_city"),
         F.col("state").alias("customer_state"),
@@ -182,3 +186,45 @@ def recover_rescued_fields(silver_orders: DataFrame, bronze_orders: DataFrame) -
         text("shipping", "city", "shipping_city"),
         text("shipping", "zip", "shipping_zip"),
     )
+
+
+def product_discounts(
+    fact_order_items: DataFrame, silver_orders: DataFrame, silver_products_versioned: DataFrame
+) -> DataFrame:
+    """Units, list value, sale value and discount per product and month, cancelled orders excluded.
+
+    A line's list price is that of its product's version at the order's time.
+    Lines without one count as unpriced units and are left out of the values.
+    """
+    of_product = Window.partitionBy("product_id").orderBy("updated_at")
+    prices = silver_products_versioned.where(F.col("updated_at").isNotNull()).select(
+        F.col("product_id").alias("of_product"),
+        F.col("unit_price").alias("list_price"),
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(of_product).alias("valid_to"),
+    )
+    lines = not_cancelled(fact_order_items).select("order_id", "product_id", "order_date", "quantity", "sale_unit_price")
+    lines = lines.join(silver_orders.select("order_id", "order_timestamp"), "order_id", "left")
+    at = F.col("order_timestamp")
+    same = (
+        (F.col("product_id") == F.col("of_product"))
+        & (month_of("order_timestamp") == F.col("in_month"))
+        & (F.col("valid_from") <= at)
+        & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    )
+    priced = F.col("list_price").isNotNull()
+    units = F.col("quantity").cast("bigint")
+
+    def value(price: str):
+        total = F.sum(F.when(priced, F.col("quantity").cast("decimal(10,0)") * F.col(price)))
+        return F.coalesce(total, F.lit(0)).cast("decimal(38,2)")
+
+    sums = lines.join(in_each_month(prices, silver_orders), same, "left").groupBy(
+        "product_id", month_of("order_date").alias("order_month")
+    ).agg(
+        F.sum(units).alias("units_sold"),
+        F.sum(F.when(priced, 0).otherwise(units)).alias("unpriced_units"),
+        value("list_price").alias("list_value"),
+        value("sale_unit_price").alias("sale_value"),
+    )
+    return sums.withColumn("discount", (F.col("list_value") - F.col("sale_value")).cast("decimal(38,2)"))

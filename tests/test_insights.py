@@ -16,7 +16,7 @@ from strata.plans.model import LakehouseModel
 
 NAMES = (
     "fact_orders_as_of", "products_bought_together", "sales_dashboard", "order_lifecycle", "customer_cohorts",
-    "recover_rescued_fields", "reprocess_quarantine",
+    "recover_rescued_fields", "reprocess_quarantine", "product_discounts",
 )
 
 
@@ -41,6 +41,27 @@ def test_orders_keep_the_customer_of_their_time(spark):
     assert insights.fact_orders_as_of(orders.limit(0), history).count() == 0
 
 
+def test_repricing_changes_no_earlier_discount(spark):
+    day = lambda month, d=1: dt.datetime(2026, month, d, tzinfo=dt.timezone.utc)
+    placed = [("1", day(1)), ("2", day(2, 2)), ("3", day(2, 3)), ("4", None), ("5", day(2, 4))]
+    orders = spark.createDataFrame(placed, "order_id string, order_timestamp timestamp")
+    status = {"5": "CANCELLED"}
+    lines = spark.createDataFrame(
+        [(o, "A", at and at.date(), 2, Decimal("9.00"), status.get(o, "SHIPPED")) for o, at in placed],
+        "order_id string, product_id string, order_date date, quantity int, sale_unit_price decimal(18,2), status string",
+    )
+    prices = [("A", Decimal("10.00"), day(1, 2)), ("A", Decimal("8.00"), day(2, 3)), ("A", Decimal("1.00"), None)]
+    versions = spark.createDataFrame(prices, "product_id string, unit_price decimal(19,2), updated_at timestamp")
+    found = {r["order_month"]: tuple(r)[2:] for r in insights.product_discounts(lines, orders, versions).collect()}
+    none = (2, 2, Decimal("0.00"), Decimal("0.00"), Decimal("0.00"))
+    assert found == {
+        None: none,
+        dt.date(2026, 1, 1): none,
+        dt.date(2026, 2, 1): (4, 0, Decimal("36.00"), Decimal("36.00"), Decimal("0.00")),
+    }
+    assert insights.product_discounts(lines.limit(0), orders.limit(0), versions).count() == 0
+
+
 def test_pairs_count_baskets_not_lines(spark):
     lines = [("1", "A"), ("1", "B"), ("1", "B"), ("2", "A"), ("2", "B"), ("3", "A"), ("4", "C"), ("5", "B")]
     table = spark.createDataFrame([(*line, "SHIPPED") for line in lines] + [("6", "A", None), ("6", "C", "CANCELLED")],
