@@ -849,3 +849,46 @@ sums AS (SELECT product_id, CAST(date_trunc('month', order_date) AS DATE) AS ord
   FROM priced GROUP BY ALL)
 SELECT *, CAST(list_value - sale_value AS DECIMAL(38,2)) AS discount FROM sums""",
 )
+
+ORDER_COMPLETION_SQL = with_steps(
+    ["std_orders", "std_order_items"],
+    """, orders AS (SELECT * FROM std_orders WHERE _validation_error IS NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY landed_at, file_path, line_no) = 1),
+lines AS (SELECT * FROM std_order_items WHERE NOT _dropped
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY order_item_id ORDER BY landed_at, file_path, line_no) = 1),
+times AS (SELECT order_id, landed_at AS time FROM orders UNION SELECT order_id, landed_at FROM lines),
+states AS (SELECT o.order_id, t.time, min(least(o.landed_at, l.landed_at)) AS first_seen_at, count(*) AS line_count
+  FROM orders o JOIN times t ON t.order_id = o.order_id AND t.time >= o.landed_at
+  JOIN lines l ON l.order_id = o.order_id AND l.landed_at <= t.time
+  GROUP BY o.order_id, t.time, o.order_total HAVING sum(l.line_total) = o.order_total)
+SELECT order_id, first_seen_at, time AS completed_at, line_count FROM states
+QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY time) = 1""",
+)
+
+
+def _changes_since(table: str, after: str, key: str, columns: str, cutoff: str) -> str:
+    """Rows of a table that differ from the same table over landing rows landed by ``cutoff``."""
+    before = after
+    for e in FEEDS:
+        before = before.replace(
+            f"FROM landing_{e} WHERE",
+            f"FROM (SELECT * FROM landing_{e} WHERE landed_at <= TIMESTAMPTZ '{cutoff}') WHERE",
+        )
+    names = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in columns.split())
+    return (
+        f"SELECT '{table}' AS table_name, a.{key} AS record_key, "
+        f"CASE WHEN b.{key} IS NULL THEN 'insert' ELSE 'update' END AS change, "
+        f"CASE WHEN b.{key} IS NOT NULL THEN concat_ws(',', {names}) END AS changed_columns "
+        f"FROM ({after}) a LEFT JOIN ({before}) b ON a.{key} = b.{key} WHERE changed_columns IS DISTINCT FROM ''"
+    )
+
+
+CHANGE_FEED_SQL = " UNION ALL ".join(
+    _changes_since(*table, "2026-07-01 00:00:00+00")
+    for table in (
+        ("dim_customer", DIM_CUSTOMER_SQL, "customer_id", "customer_id full_name email city state region created_at updated_at"),
+        ("dim_product_versioned", DIM_PRODUCT_VERSIONED_SQL, "product_id", "product_id product_name category unit_price active updated_at"),
+        ("fact_orders", FACT_ORDERS_SQL, "order_id", "order_id customer_id customer_name customer_region order_timestamp order_date "
+         "status payment_method order_total"),
+    )
+)

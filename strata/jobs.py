@@ -10,13 +10,14 @@ that have landed since; audits of raw lines read the landing tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import checks, scan
-from strata.plans import analytics, audit, gold, history, insights, privacy, silver
+from strata.plans import analytics, audit, forecast, gold, history, insights, privacy, silver
 from strata.plans.model import LakehouseModel
 from strata.session import ensure_utc
 from strata.sources import files
@@ -396,3 +397,26 @@ def product_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.product_discounts(
         *map(lake.read, ("fact_order_items", "silver_orders", "silver_products_versioned"))
     )
+
+
+def order_completion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order whose header and lines have all arrived, as the refreshes stored it."""
+    return stored(spark, source_dir, "completed_orders")
+
+
+# Changes after this instant are delivered unless another is given.
+DEFAULT_DELIVERY = "2026-07-01T00:00:00Z"
+
+
+def change_feed(spark: SparkSession, source_dir: str, since: str = DEFAULT_DELIVERY) -> DataFrame:
+    """Customers, products and orders that are new or changed since the last delivery."""
+    return runs.refreshed_lakehouse(spark, source_dir).publish_changes(since)
+
+
+# The first of the days forecast unless another is given.
+DEFAULT_FORECAST_DAY = dt.date(2026, 12, 4)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str, first_day: dt.date = DEFAULT_FORECAST_DAY) -> DataFrame:
+    """Units that each product will sell on each of the next 28 days, beside those really sold."""
+    return forecast.demand_forecast(stored(spark, source_dir, "fact_order_items"), first_day)

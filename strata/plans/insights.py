@@ -146,6 +146,37 @@ def order_lifecycle(labelled_orders: DataFrame) -> DataFrame:
     )
 
 
+def order_completion(silver_orders: DataFrame, silver_order_items: DataFrame) -> DataFrame:
+    """Orders that were complete at some time, with the earliest such time.
+
+    An order is complete when it has landed and its lines so far, at least one, sum
+    up to its total. Lines that land together count together. Later ones change nothing.
+    """
+    landed = F.col(f"{ARRIVAL}.landed_at")
+    orders = silver_orders.select("order_id", "order_total", landed.alias("order_at"))
+    lines = silver_order_items.groupBy("order_id", landed.alias("lines_at")).agg(
+        exact_sum("line_total").alias("amount"), F.count(F.lit(1)).alias("lines")
+    )
+    by_time = Window.partitionBy("order_id").orderBy("lines_at")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    states = lines.select(
+        "order_id",
+        "lines_at",
+        F.lead("lines_at").over(by_time).alias("until"),
+        F.sum("amount").over(so_far).alias("amount"),
+        F.sum("lines").over(so_far).alias("line_count"),
+        F.min("lines_at").over(so_far).alias("first_lines_at"),
+    )
+    complete = (F.col("amount") == F.col("order_total")) & (F.col("until").isNull() | (F.col("order_at") < F.col("until")))
+    first = F.min(F.struct(F.greatest("lines_at", "order_at").alias("at"), "line_count", F.least("first_lines_at", "order_at").alias("seen")))
+    return states.join(orders, "order_id").where(complete).groupBy("order_id").agg(first.alias("first")).select(
+        "order_id",
+        F.col("first.seen").alias("first_seen_at"),
+        F.col("first.at").alias("completed_at"),
+        F.col("first.line_count").alias("line_count"),
+    )
+
+
 def customer_cohorts(fact_orders: DataFrame) -> DataFrame:
     """Per month of first order and months since: customers who ordered, and their revenue."""
     kept = not_cancelled(fact_orders).where(F.col("order_date").isNotNull())

@@ -10,7 +10,10 @@ its own checkpoint, which runs with ``trigger(availableNow=True)``:
    row per key in arrival order, then anti-joined (NULL-safe) against the keys
    already stored, so a later record of a key never replaces the first;
 3. **repaired** queries follow the log of a quarantine table and keep the rejected
-   records that pass all rules once an amount sent as text is read as a number.
+   records that pass all rules once an amount sent as text is read as a number;
+4. the **completed** query follows the logs of silver orders and order lines and
+   appends each order once, as soon as its lines sum up to its total. Orders and
+   lines that still wait for others do so in their silver tables.
 
 A micro-batch is published as one folder named by its number, and then entered
 in the table's refresh log. A micro-batch that runs again after a stop finds its
@@ -27,6 +30,7 @@ folders, so late records restate their days.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 import math
 import threading
@@ -42,7 +46,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.functions.values import utc_date
 from strata.operators.dedup import first_per_key, latest_per_key
 from strata.operators.rules import VALIDATION_ERROR, rejected_rows, rule_counts
-from strata.plans import gold, history, silver
+from strata.plans import changes, gold, history, insights, silver
 from strata.plans.bronze import bronze_columns, decode_feed_lines
 from strata.session import ensure_utc
 from strata.sources.files import ARRIVALS_SCHEMA, arrival_of_landed_line, read_landed_lines
@@ -101,6 +105,7 @@ STREAM_TABLES = (
     StreamTable("silver_products_versioned", "products", "silver", silver.VERSIONED_PRODUCT_KEYS),
     *(StreamTable(f"quarantine_{e}", e, "quarantine") for e in ENTITIES if e in silver.QUARANTINE_COLUMNS),
     *(StreamTable(f"repaired_{e}", e, "repaired", silver.SILVER_KEYS[e]) for e in silver.REPAIRED_AMOUNTS),
+    StreamTable("completed_orders", "orders", "completed", ("order_id",)),
 )
 MERGED_DIMENSION = StreamTable("dim_customer_merged", "customers", "merged", ("customer_id",))
 
@@ -108,6 +113,10 @@ MERGED_DIMENSION = StreamTable("dim_customer_merged", "customers", "merged", ("c
 # The layer whose log the tables of a layer follow.
 _ORIGINS = {"silver": "bronze", "quarantine": "bronze", "merged": "silver", "repaired": "quarantine"}
 
+# Completed orders follow two logs; the name is a pattern for both.
+_ORDERS_AND_LINES = "{silver_orders,silver_order_items}"
+COMPLETED_SCHEMA = "order_id string, first_seen_at timestamp, completed_at timestamp, line_count bigint"
+
 
 def _rewritten(table_dir: str) -> str:
     """Where a rewritten table keeps the rows it started with; later micro-batches stand beside it."""
@@ -162,6 +171,7 @@ class Lakehouse:
             valid = silver.valid_for_silver(e, labelled)
             layers = {"bronze": lambda: bronze, "silver": lambda: valid, "merged": lambda: gold.dim_customer(valid)}
             layers["repaired"] = layers["silver"]
+            layers["completed"] = lambda: self.spark.createDataFrame([], COMPLETED_SCHEMA)
             layers["quarantine"] = lambda: rejected_rows(labelled).select(*silver.QUARANTINE_COLUMNS[e], ARRIVAL)
             out |= {t.name: layers[t.layer]().schema for t in self.stream_tables if t.entity == e}
         return out
@@ -196,10 +206,14 @@ class Lakehouse:
     def _start(self, table: StreamTable) -> StreamingQuery:
         if table.layer == "bronze":
             source, schema = self.ws.arrivals_dir(table.entity), ARRIVALS_SCHEMA
+        elif table.layer == "completed":
+            source, schema = self.ws.log_dir(_ORDERS_AND_LINES), LOG_SCHEMA
         else:
             source, schema = self.ws.log_dir(f"{_ORIGINS[table.layer]}_{table.entity}"), LOG_SCHEMA
+        # What landed of orders and lines since the last refresh is looked at together.
+        entries = "1000" if table.layer == "completed" else "1"
         return (
-            self.spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").json(source)
+            self.spark.readStream.schema(schema).option("maxFilesPerTrigger", entries).json(source)
             .writeStream.foreachBatch(lambda batch, batch_id: self._micro_batch(table, batch, batch_id))
             .option("checkpointLocation", self.ws.checkpoint(table.name))
             .queryName(f"{self.ws.database}.{table.name}")
@@ -240,9 +254,12 @@ class Lakehouse:
             rows = self._decode(read_landed_lines(spark, self.ws.landing_root, files), table.entity)
         else:
             read = [(str(d["landing_date"]), d["rows_written"]) for s in sources for d in s["dates"]]
-            origin = f"{_ORIGINS[table.layer]}_{table.entity}"
-            new = spark.read.schema(self._schemas[origin]).parquet(*[s["folder"] for s in sources])
-            if table.layer == "merged":
+            folders = [s["folder"] for s in sources]
+            if table.layer != "completed":
+                new = spark.read.schema(self._schemas[f"{_ORIGINS[table.layer]}_{table.entity}"]).parquet(*folders)
+            if table.layer == "completed":
+                rows = self._newly_completed(spark.read.schema("order_id string").parquet(*folders), spark)
+            elif table.layer == "merged":
                 rows = self._merged_with(new, batch_id)
             elif table.layer == "repaired":
                 rows = self._first_of_new_keys(table, silver.repaired(table.entity, new), spark)
@@ -288,6 +305,12 @@ class Lakehouse:
         same = [firsts[k].eqNullSafe(stored[f"_stored_{k}"]) for k in table.keys]
         return firsts.join(stored, same, "left_anti").select(*self._schemas[table.name].names)
 
+    def _newly_completed(self, touched: DataFrame, spark: SparkSession) -> DataFrame:
+        """Those of the orders with new rows that are complete and weren't before."""
+        open_orders = touched.distinct().join(self.stored("completed_orders", spark), "order_id", "left_anti")
+        stored = [self.stored(name, spark) for name in ("silver_orders", "silver_order_items")]
+        return insights.order_completion(*[rows.join(open_orders, "order_id", "left_semi") for rows in stored])
+
     def _count_rules(self, table: StreamTable, labelled: DataFrame) -> list[Row]:
         """Rows reaching and first failing each rule of a feed, logged with its main silver table."""
         if table.name != f"silver_{table.entity}":
@@ -358,7 +381,7 @@ class Lakehouse:
         try:
             self._stop.clear()
             before = self._published
-            for layers in (("bronze",), ("silver", "quarantine"), ("merged", "repaired")):
+            for layers in (("bronze",), ("silver", "quarantine"), ("merged", "repaired", "completed")):
                 self._run(layers)
             changed = self._published > before
             for table in self.stream_tables:
@@ -462,6 +485,30 @@ class Lakehouse:
             for f in futures:
                 f.result()
 
+    def publish_changes(self, since: str) -> DataFrame:
+        """Store the full rows that are new or changed since an instant, one table for each
+        delivered one; table, key and changed columns of them all.
+
+        Written over the rows of that time by key, they give the current tables.
+        """
+        customers, orders = self.stored("silver_customers"), self.stored("silver_orders")
+        self._publish_level(
+            {
+                "changed_dim_customer": lambda: changes.dim_customer_changes(customers, since),
+                "changed_dim_product_versioned": lambda: changes.dim_product_changes(
+                    self.stored("silver_products_versioned"), since
+                ),
+                "changed_fact_orders": lambda: changes.fact_orders_changes(orders, customers, since),
+            }
+        )
+        found = [
+            self.read(f"changed_{name}").select(
+                F.lit(name).alias("table_name"), F.col(key).alias("record_key"), "change", "changed_columns"
+            )
+            for name, key in changes.DELIVERED_KEYS.items()
+        ]
+        return functools.reduce(DataFrame.unionByName, found)
+
     # --- reporting -----------------------------------------------------------
     def refresh_log(self, table: str | None = None, spark: SparkSession | None = None) -> DataFrame:
         """One row per micro-batch so far, of one streaming table or of all."""

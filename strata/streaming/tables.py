@@ -53,9 +53,16 @@ HISTORY_TABLES: tuple[TableSpec, ...] = (
     TableSpec("customer_history_scd2", "gold", "Every customer version with its validity interval."),
     TableSpec("repaired_orders", "silver", "Rejected orders that pass once a total sent as text is read as a number."),
     TableSpec("repaired_products", "silver", "Rejected products that pass once a price sent as text is read as a number."),
+    TableSpec("completed_orders", "silver", "Orders whose lines have all arrived, with the time of completion."),
+)
+# Written on request for downstream systems.
+CHANGE_TABLES: tuple[TableSpec, ...] = (
+    TableSpec("changed_dim_customer", "delivery", "Customer dimension rows that are new or changed since the last delivery."),
+    TableSpec("changed_dim_product_versioned", "delivery", "Product dimension rows that are new or changed since the last delivery."),
+    TableSpec("changed_fact_orders", "delivery", "Order facts that are new or changed since the last delivery."),
 )
 TABLE_NAMES = tuple(t.name for t in LAKEHOUSE_TABLES)
-SPECS = {t.name: t for t in LAKEHOUSE_TABLES + HISTORY_TABLES}
+SPECS = {t.name: t for t in LAKEHOUSE_TABLES + HISTORY_TABLES + CHANGE_TABLES}
 GOLD_TABLES = tuple(t.name for t in SPECS.values() if t.quality == "gold")
 
 

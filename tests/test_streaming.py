@@ -204,6 +204,33 @@ def test_amounts_sent_as_text_are_repaired_once(spark, lake):
     assert lake.read("quarantine_orders").count() == 8 and lake.read("repaired_orders").count() == 2
 
 
+def test_orders_complete_once_over_refreshes_and_changes_lead_to_the_new_tables(spark, lake):
+    item = lambda line, order, price: seed.SEED["order_items"][1][0] | {"order_item_id": line, "order_id": order, "unit_price": price, "line_total": price}
+    # N-1 lacks a line until the second day, the line of N-5 is early, and N-1 gets one more line at last.
+    lines = {1: [item("L-1", "N-1", 24.0), item("L-6", "N-5", 80.25)], 2: [item("L-2", "N-1", 80.25)], 3: [item("L-9", "N-1", 1.0)]}
+    landing = seed.landing_tables(spark, data=seed.SEED | {"order_items": lines})
+    runs.land_until(landing, lake.ws, "2026-03-04")
+    lake.refresh()
+    assert lake.read("completed_orders").count() == 0
+    keys = {"dim_customer": "customer_id", "dim_product_versioned": "product_id", "fact_orders": "order_id"}
+    by_key = lambda name, table: {r[keys[name]]: tuple(r[c] for c in table.columns) for r in lake.read(name).collect()}
+    then = {name: by_key(name, lake.read(name)) for name in keys}
+    runs.land_until(landing, lake.ws, "2026-04-07")
+    lake.refresh()
+    lake.compact()
+    runs.land_until(landing, lake.ws, "2026-05-03")
+    lake.refresh()
+    found = {r["order_id"]: (r["first_seen_at"].month, r["completed_at"].month, r["line_count"]) for r in lake.read("completed_orders").collect()}
+    assert found == {"N-1": (3, 4, 2), "N-5": (3, 5, 1)} and lake.read("completed_orders").count() == 2
+
+    feed = {(r["table_name"], r["record_key"]): (r["change"], r["changed_columns"]) for r in lake.publish_changes("2026-03-04T02:00:00Z").collect()}
+    assert feed["dim_customer", "K-1"] == ("update", "city,state,updated_at") and feed["fact_orders", "N-5"] == ("insert", None)
+    assert ("fact_orders", "N-1") not in feed  # the move changed neither name nor region
+    for name, old in then.items():
+        now = lake.read(name)
+        assert old | {r[keys[name]]: tuple(r[c] for c in now.columns) for r in lake.read(f"changed_{name}").collect()} == by_key(name, now)
+
+
 def test_merged_customer_dimension_equals_rebuilt_one(spark):
     lake = Lakehouse(spark, Workspace.create(spark), merge_customer_dimension=True)
     landing = seed.landing_tables(spark)
