@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text import release_memory
+from strata.llm.text import KEPT, release_memory
 
 #: How the rank files' vocabularies cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -146,16 +146,13 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, array("I", ids)))
 
 
-_ENCODERS: dict[str, ByteBpe] = {}
-
-
 def _encoder(key: str, ranks: dict[bytes, int], pattern: str) -> ByteBpe:
     """One encoder for each vocabulary and process, so that tasks share what it remembers."""
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
+    if key not in KEPT:
+        KEPT.clear()
         release_memory()  # what it remembers takes the place of what earlier tasks left
-        _ENCODERS[key] = ByteBpe(ranks, pattern)
-    return _ENCODERS[key]
+        KEPT[key] = ByteBpe(ranks, pattern)
+    return KEPT[key]
 
 
 def encode_texts(

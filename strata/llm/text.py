@@ -66,6 +66,10 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 _TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
 
 
+#: What an operator remembers in a worker process from task to task. It goes when another one reads texts there.
+KEPT: dict[str, object] = {}
+
+
 def release_memory() -> None:
     """Return freed memory to the system.
 
@@ -93,6 +97,9 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
+    if KEPT:
+        KEPT.clear()
+        release_memory()
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, side="right")) - 1)

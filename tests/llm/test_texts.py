@@ -6,14 +6,17 @@ import re
 from array import array
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from strata.llm import byte_bpe
 from strata.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, default_ranks, encode_texts
 from strata.llm.decontamination import find_leaks, without_leaks
 from strata.llm.license_scan import PHRASES, WORD, scan_licenses, summarise_licenses
 from strata.llm.quality_rules import measure_quality
+from strata.llm.text import text_slices
 from tests.llm.conftest import ODD_ROWS
 
 HARD = ["", " ", "\n\n a  b\t", "it's we'll 'S", "ab" * 3000, "ñandú ½²٣ 文字🙂", "<|endoftext|> x", " a\x1cb\x85c\n\nd \n"]
@@ -40,6 +43,13 @@ def test_encoding_a_column_and_back(spark, documents, ranks):
         assert row.back == (row.text or "").encode()
 
 
+def test_other_readers_free_what_an_encoder_remembers(ranks):
+    encoder = byte_bpe._encoder("key", ranks, SPLIT_PATTERN)
+    assert byte_bpe._encoder("key", ranks, SPLIT_PATTERN) is encoder
+    list(text_slices(pa.array(["some words"])))
+    assert byte_bpe._encoder("key", ranks, SPLIT_PATTERN) is not encoder
+
+
 def test_licence_phrases_at_every_place(documents):
     filler = "word " * 70
     rows = [(1, f"MIT License {filler}mit-license, Apache license"), (2, "license mit"), (3, f"{filler} CC BY-NC"), *ODD_ROWS]
