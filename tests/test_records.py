@@ -8,7 +8,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from strata.functions.records import JSON_OBJECT_FLAG, RESCUED_KEYS, decode_json_lines
+from pyspark.sql import functions as F
+
+from strata.functions.records import JSON_OBJECT_FLAG, RESCUED_KEYS, decode_json_lines, plain_line_pattern
 
 FIELDS = (("s", "string"), ("d", "double"), ("i", "int"), ("b", "boolean"), ("t", "timestamp"))
 
@@ -68,3 +70,26 @@ def test_white_space_around_an_object_is_fine(spark):
     rows = decode(spark, ['  {"s":" padded "}  ', "{}"])
     assert rows[0][JSON_OBJECT_FLAG] is True and rows[0]["s"] == " padded "
     assert rows[1][JSON_OBJECT_FLAG] is True and rows[1]["_rescued_data"] is None
+
+
+def test_plain_lines_are_read_as_all_others_are(spark):
+    """A sign, an escape or a space before the colon makes a line take the longer way."""
+    plain = [
+        '{"s":"x","d":12.5,"i":3,"b":true,"t":"2026-01-01T00:00:00Z","u":"é","v":{"k":"1","l":"{"}}',
+        '{"s":"x","t":"2026-13-01T00:00:00Z","u":"y"}',
+        '{"s":"x","s":"y","u":"1","u":"2","d":null}',
+        '{"s":"x","u":{"k":"1","k":"2"}}',
+        '{"s":"x","u":"{\'k\'"}',
+    ]
+    other = [line.replace('{"s":', '{"s" :', 1) for line in plain]
+    pattern = F.col("raw_line").rlike(plain_line_pattern(FIELDS))
+    df = spark.createDataFrame([(line,) for line in plain + other], "raw_line string")
+    assert [r[0] for r in df.select(pattern).collect()] == [True, True, True, False, False] + [False] * 5
+    rows = decode(spark, plain + other)
+    for n in range(len(plain)):
+        a, b = rows[n].asDict(), rows[n + len(plain)].asDict()
+        if a["_rescued_data"] == a["raw_line"]:
+            assert b.pop("_rescued_data") == b["raw_line"] and a.pop("_rescued_data")
+        assert {k: v for k, v in a.items() if k not in ("n", "raw_line")} == {
+            k: v for k, v in b.items() if k not in ("n", "raw_line")
+        }
