@@ -4,9 +4,10 @@ filters, and windows always partitioned."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata import jobs
-from strata.plans import history
+from strata.plans import audit, history
 from strata.plans.model import LakehouseModel
 
 QUERIES = (
@@ -56,3 +57,14 @@ def test_windows_are_always_partitioned(spark, sf0001):
         plan = plan_text(planned(spark, sf0001, name))
         assert "Window [" in plan or "WindowGroupLimit" in plan
         assert not re.search(r"Window \[.*\], \[\], \[", plan), f"{name} has a window without partition key"
+
+
+def test_duplicate_events_hold_each_record_once(spark):
+    """A plan that expands rows for distinct counts keeps every record several times in memory."""
+    rows = [("A", "f1", "shipped", 1), ("A", "f2", " SHIPPED", 2), ("A", "f2", None, 3), ("B", "f1", "shipped", 1)]
+    bronze = spark.createDataFrame(rows, "order_id string, _source_file string, status string, at int").select(
+        "order_id", "_source_file", "status", F.struct(F.timestamp_seconds("at").alias("landed_at")).alias("_arrival")
+    )
+    found = audit.duplicate_order_events(bronze)
+    assert [r[:4] for r in found.collect()] == [("A", 3, 2, 1)]
+    assert "Expand" not in found._jdf.queryExecution().toString()
