@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.membership import bitmap_of, held
+from strata.llm.membership import bitmap_of, held, split_rows
+from strata.llm.storage import stored
 from strata.llm.text import mix, span_hashes, split_words, text_slices
 
 UNITS = (
@@ -220,6 +221,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverage:
 
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of ``docs`` for which ``find_leaks`` has no row, with all their columns."""
-    leaked = leaks.select(F.col("doc_id").alias("leaked_id"), F.col("copy").alias("leaked_copy")).distinct()
-    same = docs["doc_id"].eqNullSafe(leaked["leaked_id"]) & (F.xxhash64(docs["text"]) == leaked["leaked_copy"])
-    return docs.join(leaked, same, "left_anti")
+    leaked = stored(leaks.select(F.col("doc_id").alias("leaked_id"), F.col("copy").alias("leaked_copy")).distinct())
+    key = F.xxhash64("doc_id", F.xxhash64("text"))
+    clean, rest = split_rows(docs, key, leaked.select(F.xxhash64("leaked_id", "leaked_copy").alias("key")), "key")
+    same = rest["doc_id"].eqNullSafe(leaked["leaked_id"]) & (F.xxhash64(rest["text"]) == leaked["leaked_copy"])
+    return clean.unionAll(rest.join(leaked, same, "left_anti"))

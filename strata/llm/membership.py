@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: 2**27 bits are 16 MB, whatever the number of hashes.
@@ -41,6 +41,21 @@ def held(bitmap: bytes, hashes: np.ndarray) -> np.ndarray:
     return (marks >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def split_rows(rows: DataFrame, key: Column, hashes: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key``, a hash, is surely not in ``hashes``, and those where it may be.
+
+    An exact join of the second part with few keys then spares a shuffle of all texts.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap_of(hashes, column, 25))
+
+    def may(keys: pa.Array) -> pa.Array:
+        return pa.array(held(shared.value, keys.to_numpy()))
+
+    may.__annotations__ = {"keys": pa.Array, "return": pa.Array}
+    found = F.arrow_udf(may, "boolean")(key)
+    return rows.where(~found), rows.where(found)
+
+
 #: Hashes that a task gathers before it sends them on.
 _GATHERED = 4_000_000
 

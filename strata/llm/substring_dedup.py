@@ -219,6 +219,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     cut.__annotations__ = {"columns": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
     same = docs["doc_id"].eqNullSafe(spans["span_id"]) & (F.xxhash64(docs["text"]) == spans["span_copy"])
     joined = docs.join(spans, same, "left")
-    parts = F.arrow_udf(cut, "struct<n_words:long,n_removed:long,kept:string>")(docs["text"], F.col("span_list"))
+    # A filter on what it returns would else run it a second time, in processes of its own.
+    parts = F.arrow_udf(cut, "struct<n_words:long,n_removed:long,kept:string>").asNondeterministic()
+    parts = parts(docs["text"], F.col("span_list"))
     joined = joined.select(*(docs[name] for name in docs.columns), parts.alias("span_parts"))
     return joined.withColumns({name: F.col(f"span_parts.{name}") for name in ("n_words", "n_removed", "kept")}).drop("span_parts")
