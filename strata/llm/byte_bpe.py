@@ -35,6 +35,9 @@ _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=\S\n)(?=\S)")
 #: ones. Pieces are short, so that both together take about 200 MB at most.
 REMEMBERED = 500_000
 
+#: Texts whose ids a task holds at a time. Spark sends ten times as many at once.
+RETURNED = 1000
+
 
 def load_ranks(path: str) -> dict[bytes, int]:
     """Read a rank file: a line for each token, its bytes in base64 and its rank."""
@@ -125,7 +128,7 @@ class ByteBpe:
 
     def _chunk(self, chunk: str) -> bytes:
         """The ids of a part of a text that the pattern cuts alike when it stands alone."""
-        ids = self.older.get(chunk)
+        ids = self.known.get(chunk) or self.older.pop(chunk, None)
         if ids is None:
             pieces = self.pieces(chunk)
             if len(pieces) > 1:
@@ -170,12 +173,15 @@ def encode_texts(
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(key, shared.value, pattern)
         for column in texts:
-            ids = [encoder.encode(value.as_py() or "") for value in column]
-            if decoded:
-                back = pa.array(map(encoder.decode, ids), pa.binary())
-                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), back], ["ids", "decoded"])
-            else:
-                yield pa.array(ids, pa.binary())
+            for first in range(0, len(column), RETURNED):
+                ids = [encoder.encode(value.as_py() or "") for value in column.slice(first, RETURNED)]
+                if decoded:
+                    back = pa.array(map(encoder.decode, ids), pa.binary())
+                    yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), back], ["ids", "decoded"])
+                else:
+                    yield pa.array(ids, pa.binary())
+                del ids
+                release_memory()
 
     encode.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(encode, "struct<ids:binary,decoded:binary>" if decoded else "binary")(text)
