@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text import KEPT, release_memory
+from strata.llm.text import KEPT, limit_batches, release_memory
 
 #: How the rank files' vocabularies cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,7 +35,7 @@ _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=\S\n)(?=\S)")
 #: ones. Pieces are short, so that both together take about 200 MB at most.
 REMEMBERED = 500_000
 
-#: Texts whose ids a task holds at a time. Spark sends ten times as many at once.
+#: Texts whose ids a task holds at a time. A batch of short ones has up to ten times as many.
 RETURNED = 1000
 
 
@@ -167,6 +167,7 @@ def encode_texts(
     ordinary text. With ``decoded`` the result is a struct of ``ids`` and the
     bytes decoded from them again.
     """
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(ranks)
     key = hashlib.sha256(repr((sorted(ranks.items()), pattern)).encode()).hexdigest()
 

@@ -13,9 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1_000_000
 
+#: Size of the batches in which Spark hands texts to a task's process.
+BATCH_BYTES = 4_000_000
+
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _FACTOR = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -81,6 +85,15 @@ def release_memory() -> None:
         _TRIM(0)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have this session's tasks exchange batches of a few megabytes.
+
+    Counted by rows alone, 10,000 documents meet in a batch however long they
+    are, and both Spark and the worker process hold it in memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string array into slices of about ``limit`` bytes.
 

@@ -43,6 +43,13 @@ def test_encoding_a_column_and_back(spark, documents, ranks):
         assert row.back == (row.text or "").encode()
 
 
+def test_long_texts_are_encoded_in_small_batches(spark, ranks):
+    encode_texts(spark, F.lit(""), ranks)
+    texts = spark.range(0, 2000, numPartitions=1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long")
+    assert 0 < sizes.agg(F.max("size")).first()[0] < 5_000_000
+
+
 def test_other_readers_free_what_an_encoder_remembers(ranks):
     encoder = byte_bpe._encoder("key", ranks, SPLIT_PATTERN)
     assert byte_bpe._encoder("key", ranks, SPLIT_PATTERN) is encoder
