@@ -22,7 +22,7 @@ from strata.llm.components import connected_components
 from strata.llm.membership import bitmap_of, held, repeats_of
 from strata.llm.signature_tree import possible_pairs
 from strata.llm.storage import stored
-from strata.llm.text import span_hashes, split_words, text_slices
+from strata.llm.text import release_memory, span_hashes, split_words, text_slices
 
 #: Rows of shared shingles in a block. A task searches one block, or one against another.
 SHARD_ROWS = 100_000
@@ -137,6 +137,7 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
 
     context = docs.sparkSession.sparkContext
     twice, often = map(context.broadcast, repeats_of(texts, every))
+    release_memory()
 
     def firsts(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sizes = np.diff(first)
@@ -237,6 +238,7 @@ def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int,
     likely = stored(pairs.join(bits("a"), "a").join(bits("b"), "b").mapInArrow(may, "a long, b long"))
     ids = likely.select(F.explode(F.array("a", "b")).alias("set"))
     wanted = texts.sparkSession.sparkContext.broadcast(bitmap_of(ids, "set"))
+    release_memory()
 
     def whole(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         own = set_ids(hashes, first)

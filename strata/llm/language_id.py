@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.sampling import sample_per_label
-from strata.llm.text import text_slices
+from strata.llm.text import release_memory, text_slices
 
 UNDETERMINED = "und"
 
@@ -49,19 +49,39 @@ def trigram_features(texts: pa.Array) -> Iterator[np.ndarray]:
         yield rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+#: Rows, and columns of a product, that a fit works on at a time in double precision.
+_BLOCK = 256
+
+
 def fit_svm(rows: np.ndarray, positive: np.ndarray, penalty: float = 0.1) -> np.ndarray:
-    """Weights and bias of a linear machine with squared hinge loss, by Newton steps."""
-    x = np.hstack([rows, np.ones((len(rows), 1), dtype=rows.dtype)]).astype(np.float64)
+    """Weights and bias of a linear machine with squared hinge loss, by Newton steps.
+
+    Beside ``rows`` it holds one matrix of the features' products and the solver's copy of it.
+    """
     y = np.where(positive, 1.0, -1.0)
-    weights, inside = np.zeros(x.shape[1]), None
-    ridge = penalty * np.eye(x.shape[1])
-    ridge[-1, -1] = 1e-6
+    size = rows.shape[1] + 1
+    weights, inside = np.zeros(size), None
+
+    def blocks() -> Iterator[tuple[slice, np.ndarray]]:
+        for first in range(0, len(rows), _BLOCK):
+            part = rows[first : first + _BLOCK]
+            yield slice(first, first + len(part)), np.hstack([part, np.ones((len(part), 1))])
+
     for _ in range(20):
-        violated = y * (x @ weights) < 1
+        violated = np.concatenate([y[at] * (x @ weights) < 1 for at, x in blocks()])
         if inside is not None and (violated == inside).all():
             break
         inside = violated
-        weights = np.linalg.solve(ridge + x[inside].T @ x[inside], x[inside].T @ y[inside])
+        products, target = np.zeros((size, size)), np.zeros(size)
+        np.fill_diagonal(products, penalty)
+        products[-1, -1] = 1e-6
+        for at, x in blocks():
+            x = x[inside[at]]
+            target += x.T @ y[at][inside[at]]
+            for first in range(0, size, _BLOCK):
+                products[:, first : first + _BLOCK] += x.T @ x[:, first : first + _BLOCK]
+        weights = np.linalg.solve(products, target)
+        del products
     return weights
 
 
@@ -135,11 +155,17 @@ def fit_language_model(
     labels = np.array(features["lang"].to_pylist(), dtype=object)
     if not len(labels):
         return LanguageModel(None, {})
-    rows = np.frombuffer(b"".join(features["features"].to_pylist()), dtype=np.float32).reshape(len(labels), FEATURES)
+    rows = np.empty((len(labels), FEATURES), dtype=np.float32)
+    for row, packed in zip(rows, features["features"], strict=True):
+        row[:] = np.frombuffer(packed.as_buffer(), dtype=np.float32)
+    del features
     group = np.array([family_of.get(x, x) for x in labels], dtype=object)
-    return LanguageModel(
+    model = LanguageModel(
         Vote.fit(rows, group), {name: Vote.fit(rows[group == name], labels[group == name]) for name in set(group)}
     )
+    del rows
+    release_memory()
+    return model
 
 
 def _trigrams(text: str) -> Column:

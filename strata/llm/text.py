@@ -78,7 +78,8 @@ def release_memory() -> None:
     """Return freed memory to the system.
 
     A worker process lives on for later tasks, and its allocators would keep the
-    most that any task before them has needed.
+    most that any task before them has needed. The same holds for the driver's
+    process after it has put a model or a bitmap together.
     """
     pa.default_memory_pool().release_unused()
     if _TRIM is not None:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import lm_score
-from strata.llm.language_id import fit_language_model, predict_language
+from strata.llm.language_id import fit_language_model, fit_svm, predict_language
 from strata.llm.lm_score import score_texts
 from strata.llm.toxicity import fit_on_texts, fit_toxicity, maximal_segments, toxic_passages
 from strata.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -31,6 +33,17 @@ def test_texts_without_letters_have_no_language(documents):
     assert fit_language_model(documents([])).families is None
 
 
+def test_a_fit_holds_no_second_copy_of_its_rows():
+    rows = np.random.default_rng(1).random((4000, 500), dtype=np.float32)
+    positive = rows[:, 0] > rows[:, 1]
+    tracemalloc.start()
+    weights = fit_svm(rows, positive)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < rows.nbytes
+    assert ((rows @ weights[:-1] + weights[-1] > 0) == positive).mean() > 0.95
+
+
 def test_segments_cannot_be_made_better():
     assert maximal_segments([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5]) == [(0, 1, 4), (2, 3, 3), (4, 11, 7)]
     assert maximal_segments([-1, -2]) == []
